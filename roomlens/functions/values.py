@@ -44,7 +44,7 @@ def parse_money(c: str | Column) -> Column:
 def bad_money(c: str | Column) -> Column:
     """True when the money text is non-empty but not a number."""
     stripped = money_text(c)
-    return (stripped != F.lit("")) & stripped.try_cast(MONEY_TYPE).isNull()
+    return F.coalesce((stripped != F.lit("")) & stripped.try_cast(MONEY_TYPE).isNull(), F.lit(False))
 
 
 def flag_text(c: str | Column) -> Column:
@@ -64,7 +64,7 @@ def parse_flag(c: str | Column) -> Column:
 def bad_flag(c: str | Column) -> Column:
     """True when a flag holds non-empty text that is not t, f, true or false."""
     raw = _col(c)
-    return raw.isNotNull() & (raw != F.lit("")) & ~flag_text(c).isin("t", "f", "true", "false")
+    return F.coalesce(raw.isNotNull() & (raw != F.lit("")) & ~flag_text(c).isin("t", "f", "true", "false"), F.lit(False))
 
 
 def zip5(c: str | Column) -> Column:

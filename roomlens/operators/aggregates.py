@@ -52,3 +52,9 @@ def measure_rows(df: DataFrame, measures: Sequence[tuple[str, Column]], value_ty
         for i, (name, _) in enumerate(measures)
     ]
     return wide.select(F.explode(F.array(*pairs)).alias("m")).select("m.measure", "m.value", "m.position")
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Mean as double from an exact sum (decimal ``avg`` would round to its result scale first)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.sum(col).cast("double") / F.count(col)

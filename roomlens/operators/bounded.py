@@ -34,3 +34,15 @@ def collect_small(df: DataFrame, max_rows: int, what: str) -> list:
     if len(rows) > max_rows:
         raise TableTooLarge(f"{what} has more than {max_rows} rows")
     return rows
+
+
+def local_copy(df: DataFrame, max_rows: int) -> DataFrame | None:
+    """A driver-built copy of a table proven to hold at most ``max_rows`` rows, else None.
+
+    The copy is a local relation: its size is known exactly to the optimizer, it is
+    broadcast without another scan, and tables derived from it stay bounded too.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return None
+    return df.sparkSession.createDataFrame(rows, df.schema)

@@ -31,12 +31,12 @@ def salted_join(
 ) -> DataFrame:
     """Equi-join on ``on`` with the fact side spread over ``salts`` buckets per key.
 
-    ``how`` is 'inner' or 'left' (fact side preserved).  ``salt_source`` picks the
+    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti' (the fact side is the left).  ``salt_source`` picks the
     bucket of a fact row (default: a hash of all its columns), so the result does
     not depend on task order.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("salted_join supports 'inner' and 'left'")
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError("salted_join supports 'inner', 'left', 'left_semi' and 'left_anti'")
     source = salt_source if salt_source is not None else F.xxhash64(*[F.col(c) for c in fact.columns])
     salted_fact = fact.withColumn("_salt", F.pmod(source, F.lit(salts)).cast("int"))
     salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

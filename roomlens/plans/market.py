@@ -28,8 +28,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomlens.functions.values import parse_money
-from roomlens.operators.aggregates import measure_rows, sole, sole_value
-from roomlens.operators.joins import join_dimension
+from roomlens.operators.aggregates import exact_mean, measure_rows, sole, sole_value
+from roomlens.operators.bounded import local_copy
+from roomlens.operators.joins import join_dimension, salted_join
 from roomlens.plans.listings import current_listings
 
 VERTEX_KEY = ["polygon_id", "sub_polygon_id", "point_id"]
@@ -86,6 +87,10 @@ JOIN_VERTEX_COLUMNS = [
 ]
 
 
+MAX_RECODES = 100_000
+MAX_OUTLINE_ROWS = 500_000
+
+
 def _recode_table(recodes: DataFrame, side: str, column: str) -> DataFrame:
     return (
         recodes.filter(F.col("side") == F.lit(side))
@@ -95,8 +100,26 @@ def _recode_table(recodes: DataFrame, side: str, column: str) -> DataFrame:
 
 
 def recode(df: DataFrame, recodes: DataFrame, side: str, column: str, key: str) -> DataFrame:
-    """Adds ``key``: ``column`` replaced by its recode of ``side`` (one pass, null stays null)."""
-    joined = join_dimension(df, _recode_table(recodes, side, column), [column], how="left")
+    """Adds ``key``: ``column`` replaced by its recode of ``side`` (one pass, null stays null).
+
+    A recode table within its bound becomes a map literal, so recoding is a plain
+    projection; a larger one is joined as a dimension.
+    """
+    pairs = recodes.filter(F.col("side") == F.lit(side)).select("from_name", "to_name")
+    rows = pairs.limit(MAX_RECODES + 1).collect()
+    if len(rows) <= MAX_RECODES:
+        mapping = {}
+        for r in sorted(rows, key=lambda r: (r["from_name"] is None, r["from_name"] or "", r["to_name"] or "")):
+            if r["from_name"] is not None:
+                mapping.setdefault(r["from_name"], r["to_name"])
+        if not mapping:
+            return df.withColumn(key, F.col(column))
+        literal = F.map_from_arrays(
+            F.array(*[F.lit(k) for k in mapping]), F.array(*[F.lit(v) for v in mapping.values()])
+        )
+        return df.withColumn(key, F.coalesce(F.try_element_at(literal, F.col(column)), F.col(column)))
+    table = _recode_table(recodes, side, column)
+    joined = join_dimension(df, table, [column], how="left")
     return joined.withColumn(key, F.coalesce(F.col("_to_name"), F.col(column))).drop("_to_name")
 
 
@@ -109,9 +132,32 @@ def market_listings(listings: DataFrame, recodes: DataFrame, columns: Sequence[s
 
 
 def market_vertices(vertices: DataFrame, recodes: DataFrame) -> DataFrame:
-    """Outline vertices with ``vertex_lat``/``vertex_lon`` and the recoded ``area_key``."""
+    """Outline vertices with ``vertex_lat``/``vertex_lon`` and the recoded ``area_key``.
+
+    Within ``MAX_OUTLINE_ROWS`` the table is returned as a local copy, so every later
+    broadcast of it, or of a table derived from it, has a proven size.
+    """
     renamed = vertices.withColumnsRenamed({"latitude": "vertex_lat", "longitude": "vertex_lon"})
-    return recode(renamed, recodes, "polygon", "pri_neigh", "area_key")
+    keyed = recode(renamed, recodes, "polygon", "pri_neigh", "area_key")
+    local = local_copy(keyed, MAX_OUTLINE_ROWS)
+    return local if local is not None else keyed
+
+
+def _bounded(vtx: DataFrame) -> bool:
+    """True when the outline table is the proven-small local copy (it then reads no files)."""
+    return not vtx.inputFiles()
+
+
+def _bc(df: DataFrame, vtx: DataFrame) -> DataFrame:
+    """Broadcast hint for a table derived from the outline table, when that table is a proven-small local copy."""
+    return F.broadcast(df) if _bounded(vtx) else df
+
+
+def _fact_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str, vtx: DataFrame) -> DataFrame:
+    """Joins listing-sized rows to an outline-derived table without shuffling them on the skewed key."""
+    if _bounded(vtx):
+        return fact.join(F.broadcast(dim), list(on), how)
+    return salted_join(fact, dim, on, how=how)
 
 
 def _vertex_side(vertices: DataFrame, on: str) -> DataFrame:
@@ -123,9 +169,9 @@ def area_listing_join(listings: DataFrame, vertices: DataFrame, recodes: DataFra
     """The joined market table ``j`` (full outer join on recoded area names)."""
     lst = market_listings(listings, recodes).select(*JOIN_LISTING_COLUMNS)
     vtx = market_vertices(vertices, recodes)
-    matched = join_dimension(lst, _vertex_side(vtx, "listing_key"), ["listing_key"], how="left")
+    matched = _fact_join(lst, _vertex_side(vtx, "listing_key"), ["listing_key"], "left", vtx)
     used_keys = keys_with_listings(lst, vtx)
-    lonely = vtx.join(F.broadcast(used_keys), "area_key", "left_anti").select(*JOIN_VERTEX_COLUMNS)
+    lonely = vtx.join(_bc(used_keys, vtx), "area_key", "left_anti").select(*JOIN_VERTEX_COLUMNS)
     columns = [*JOIN_VERTEX_COLUMNS[:7], "area_key", *[c for c in JOIN_LISTING_COLUMNS if c != "listing_key"], "listing_key"]
     order = [
         "polygon_id", "sub_polygon_id", "point_id", "vertex_lat", "vertex_lon", "number_of_records",
@@ -140,7 +186,7 @@ def keys_with_listings(lst: DataFrame, vtx: DataFrame) -> DataFrame:
     """Outline keys that at least one current listing matches (bounded by the outline keys)."""
     area_keys = vtx.select(F.col("area_key").alias("listing_key")).distinct()
     return (
-        join_dimension(lst.select("listing_key"), area_keys, ["listing_key"], how="inner")
+        _fact_join(lst.select("listing_key"), area_keys, ["listing_key"], "inner", vtx)
         .distinct()
         .withColumnRenamed("listing_key", "area_key")
     )
@@ -153,7 +199,7 @@ def vertex_weights(vtx: DataFrame) -> DataFrame:
 
 def weighted_listings(lst: DataFrame, vtx: DataFrame) -> DataFrame:
     """Current listings with ``weight`` (rows in ``j``) and ``matched``; one row per listing."""
-    joined = join_dimension(lst, vertex_weights(vtx), ["listing_key"], how="left")
+    joined = _fact_join(lst, vertex_weights(vtx), ["listing_key"], "left", vtx)
     return joined.withColumns(
         {"matched": F.col("weight").isNotNull(), "weight": F.coalesce(F.col("weight"), F.lit(1))}
     )
@@ -162,7 +208,7 @@ def weighted_listings(lst: DataFrame, vtx: DataFrame) -> DataFrame:
 def lonely_vertex_count(lst: DataFrame, vtx: DataFrame) -> DataFrame:
     """One row holding the number of vertices whose key no listing matches."""
     used = keys_with_listings(lst, vtx)
-    return vtx.join(F.broadcast(used), "area_key", "left_anti").agg(F.count(F.lit(1)).alias("n"))
+    return vtx.join(_bc(used, vtx), "area_key", "left_anti").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _with_lonely_group(result: DataFrame, lst: DataFrame, vtx: DataFrame, keys: Sequence[str], zero: dict) -> DataFrame:
@@ -176,10 +222,10 @@ def _with_lonely_group(result: DataFrame, lst: DataFrame, vtx: DataFrame, keys:
 def _money_mean(c: str, weight: Column | None = None) -> Column:
     value = F.col(c)
     if weight is None:
-        return F.avg(value).cast("double")
-    total = F.sum(value * weight)
+        return exact_mean(value)
+    total = F.sum(value * weight).cast("double")
     count = F.sum(F.when(value.isNotNull(), weight))
-    return (total / count).cast("double")
+    return total / count
 
 
 # ---------------------------------------------------------------- per-vertex maps
@@ -199,7 +245,8 @@ def _key_stats(lst: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
 def _vertex_groups(vtx: DataFrame, stats: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Per-vertex rows of ``j`` reduced: vertex columns plus the stats of its key (n = 0 if none)."""
     side = stats.withColumnRenamed("listing_key", "area_key")
-    return vtx.join(F.broadcast(side), "area_key", "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
+    # the stats cover matched keys only, so they are bounded by the outline keys
+    return vtx.join(_bc(side, vtx), "area_key", "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
 
 
 def price_map(listings: DataFrame, vertices: DataFrame, recodes: DataFrame) -> DataFrame:
@@ -216,7 +263,7 @@ def price_map(listings: DataFrame, vertices: DataFrame, recodes: DataFrame) -> D
     vertex_rows = per_vertex.groupBy(*VERTEX_KEY).agg(
         F.avg("vertex_lat").alias("lat"),
         F.avg("vertex_lon").alias("lon"),
-        (F.sum("price_sum") / F.sum("price_n")).cast("double").alias("mean_price"),
+        (F.sum("price_sum").cast("double") / F.sum("price_n")).alias("mean_price"),
         *sole_value("pri_neigh", "pri_neigh"),
         F.min("nb_min").alias("_nb_min"),
         F.max("nb_max").alias("_nb_max"),
@@ -230,7 +277,7 @@ def price_map(listings: DataFrame, vertices: DataFrame, recodes: DataFrame) -> D
     )
     unmatched = wl.filter(~F.col("matched")).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.avg("price").cast("double").alias("mean_price"),
+        exact_mean("price").alias("mean_price"),
         *sole_value("neighbourhood", "neighbourhood"),
     ).filter("_n > 0").select(
         *[F.lit(None).cast("bigint").alias(k) for k in VERTEX_KEY],
@@ -257,7 +304,7 @@ def area_price_map(listings: DataFrame, vertices: DataFrame, recodes: DataFrame,
     return per_vertex.groupBy(*VERTEX_KEY).agg(
         F.avg("vertex_lat").alias("lat"),
         F.avg("vertex_lon").alias("lon"),
-        (F.sum("price_sum") / F.sum("price_n")).cast("double").alias("mean_price"),
+        (F.sum("price_sum").cast("double") / F.sum("price_n")).alias("mean_price"),
         *sole_value("pri_neigh", "pri_neigh"),
         F.min("nb_min").alias("_nb_min"),
         F.max("nb_max").alias("_nb_max"),
@@ -338,7 +385,7 @@ def _listing_points(listings, vertices, recodes, area, room_types):
     if room_types is not None:
         lst = lst.filter(F.col("room_type").isin(list(room_types)))
     keys = vtx.select(F.col("area_key").alias("listing_key")).distinct()
-    lst = lst.join(F.broadcast(keys), "listing_key", "left_semi")
+    lst = _fact_join(lst, keys, ["listing_key"], "left_semi", vtx)
     stats = lst.groupBy("listing_key", *POINT_KEY).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("price").alias("price_sum"),
@@ -356,10 +403,10 @@ def _listing_points(listings, vertices, recodes, area, room_types):
         sole("price", "price_value"),
     ).withColumnRenamed("listing_key", "area_key")
     vertex_cols = [*VERTEX_KEY, "number_of_records", "pri_neigh", "area_key"]
-    matched = stats.join(F.broadcast(vtx.select(*vertex_cols)), "area_key", "inner").select(
+    matched = _fact_join(stats, vtx.select(*vertex_cols), ["area_key"], "inner", vtx).select(
         *POINT_KEY,
         *VERTEX_KEY,
-        (F.col("price_sum") / F.col("price_n")).cast("double").alias("mean_price"),
+        (F.col("price_sum").cast("double") / F.col("price_n")).alias("mean_price"),
         (F.col("number_of_records") * F.col("n")).alias("records"),
         "bathrooms",
         "bedrooms",
@@ -375,7 +422,7 @@ def _listing_points(listings, vertices, recodes, area, room_types):
         "price_value",
     )
     used = stats.select("area_key").distinct()
-    empty = vtx.join(F.broadcast(used), "area_key", "left_anti").select(
+    empty = vtx.join(_bc(used, vtx), "area_key", "left_anti").select(
         *[F.lit(None).cast(matched.schema[c].dataType).alias(c) for c in POINT_KEY],
         *VERTEX_KEY,
         F.lit(None).cast("double").alias("mean_price"),
@@ -446,18 +493,18 @@ def profiled_price_map(
     if name_hi is not None:
         in_range = in_range & (F.col("pri_neigh") <= F.lit(name_hi))
     vtx_kept = vtx.filter(in_range)
-    per = vtx_kept.join(F.broadcast(side), "area_key", "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
+    per = vtx_kept.join(_bc(side, vtx), "area_key", "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
     mult = F.greatest(F.col("n"), F.lit(1))
     vertex_rows = per.groupBy(*VERTEX_KEY, "neighbourhood").agg(
         F.avg("vertex_lat").alias("lat"),
         F.avg("vertex_lon").alias("lon"),
-        (F.sum("price_sum") / F.sum("price_n")).cast("double").alias("mean_price"),
+        (F.sum("price_sum").cast("double") / F.sum("price_n")).alias("mean_price"),
         sole("pri_neigh", "pri_neigh"),
         F.sum(F.col("number_of_records") * mult).alias("records"),
         F.sum((F.col("number_of_records") - F.lit(1)) * mult).alias("excess_records"),
     )
     unmatched = wl.filter(~F.col("matched")).groupBy("neighbourhood").agg(
-        F.avg("price").cast("double").alias("mean_price")
+        exact_mean("price").alias("mean_price")
     ).select(
         *[F.lit(None).cast("bigint").alias(k) for k in VERTEX_KEY],
         "neighbourhood",
@@ -567,7 +614,7 @@ def _area_listings(listings, vertices, recodes, area: str, columns: Sequence[str
     """Listings of one original outline name (via its key) and whether the name exists."""
     vtx = market_vertices(vertices, recodes).filter(F.col("pri_neigh") == F.lit(area))
     keys = vtx.select(F.col("area_key").alias("listing_key")).distinct()
-    lst = market_listings(listings, recodes, columns).join(F.broadcast(keys), "listing_key", "left_semi")
+    lst = _fact_join(market_listings(listings, recodes, columns), keys, ["listing_key"], "left_semi", vtx)
     return lst, vtx
 
 
@@ -632,7 +679,7 @@ def comparable_prices(
     ).filter("_records > 1").select("listing_key")
     vtx = vtx_all.filter(F.col("pri_neigh") == F.lit(area))
     keys = vtx.select(F.col("area_key").alias("listing_key")).distinct().join(key_records, "listing_key", "left_semi")
-    lst = market_listings(listings, recodes).join(F.broadcast(keys), "listing_key", "left_semi")
+    lst = _fact_join(market_listings(listings, recodes), keys, ["listing_key"], "left_semi", vtx)
     cond = (F.col("bedrooms") == F.lit(bedrooms)) & (F.col("accommodates") >= F.lit(guests_min))
     if property_types is not None:
         cond = cond & F.col("property_type").isin(list(property_types))
@@ -658,14 +705,13 @@ def area_match_audit(listings: DataFrame, vertices: DataFrame, recodes: DataFram
     vtx = market_vertices(vertices, recodes)
     names = lst.select("listing_key", "neighbourhood").distinct()
     outlines = vtx.select("area_key", "polygon_id", "pri_neigh").distinct()
-    matched = names.join(F.broadcast(outlines.withColumnRenamed("area_key", "listing_key")), "listing_key", "inner")
+    matched = _fact_join(names, outlines.withColumnRenamed("area_key", "listing_key"), ["listing_key"], "inner", vtx)
     matched = matched.select("polygon_id", "pri_neigh", "neighbourhood")
-    used = names.select("listing_key").withColumnRenamed("listing_key", "area_key")
     outline_keys = outlines.select(F.col("area_key").alias("listing_key")).distinct()
-    unmatched = names.join(F.broadcast(outline_keys), "listing_key", "left_anti").select(
+    unmatched = _fact_join(names, outline_keys, ["listing_key"], "left_anti", vtx).select(
         F.lit(None).cast("bigint").alias("polygon_id"), F.lit(None).cast("string").alias("pri_neigh"), "neighbourhood"
     )
-    lonely = outlines.join(used.filter(F.col("area_key").isNotNull()).distinct(), "area_key", "left_anti").select(
+    lonely = outlines.join(_bc(keys_with_listings(lst, vtx), vtx), "area_key", "left_anti").select(
         "polygon_id", "pri_neigh", F.lit(None).cast("string").alias("neighbourhood")
     )
     return matched.unionByName(unmatched).unionByName(lonely).distinct()
@@ -678,17 +724,28 @@ def _area_names(vtx: DataFrame) -> DataFrame:
     return vtx.select("pri_neigh", F.col("area_key").alias("listing_key")).distinct()
 
 
+def _per_area(per_key: DataFrame, vtx: DataFrame, how: str) -> DataFrame:
+    """Attaches listing aggregates per key to the original outline names.
+
+    The aggregates are first cut to outline keys (a broadcast semi-join), which
+    bounds them by the outline table, and then broadcast to the names.
+    """
+    keys = vtx.select(F.col("area_key").alias("listing_key")).distinct()
+    matched = _fact_join(per_key, keys, ["listing_key"], "left_semi", vtx)
+    return _area_names(vtx).join(_bc(matched, vtx), "listing_key", how)
+
+
 def all_area_stats(listings: DataFrame, vertices: DataFrame, recodes: DataFrame) -> DataFrame:
     lst = market_listings(listings, recodes)
     vtx = market_vertices(vertices, recodes)
     per_key = lst.groupBy("listing_key").agg(
         F.count("id").alias("listings"),
         F.count_distinct("host_id").alias("hosts"),
-        F.avg("price").cast("double").alias("mean_price"),
-        F.avg("weekly_price").cast("double").alias("mean_weekly_price"),
-        F.avg("monthly_price").cast("double").alias("mean_monthly_price"),
+        exact_mean("price").alias("mean_price"),
+        exact_mean("weekly_price").alias("mean_weekly_price"),
+        exact_mean("monthly_price").alias("mean_monthly_price"),
     )
-    out = _area_names(vtx).join(per_key, "listing_key", "left")
+    out = _per_area(per_key, vtx, "left")
     return out.select(
         "pri_neigh",
         F.coalesce(F.col("listings"), F.lit(0)).cast("bigint").alias("listings"),
@@ -703,7 +760,7 @@ def all_area_room_mix(listings: DataFrame, vertices: DataFrame, recodes: DataFra
     lst = market_listings(listings, recodes, ["id", "neighbourhood", "room_type"])
     vtx = market_vertices(vertices, recodes)
     per_key = lst.groupBy("listing_key", "room_type").agg(F.count("id").alias("listings"))
-    joined = _area_names(vtx).join(per_key, "listing_key", "inner")
+    joined = _per_area(per_key, vtx, "inner")
     total = F.sum("listings").over(Window.partitionBy("pri_neigh"))
     return joined.select("pri_neigh", "room_type", "listings", (F.col("listings") / total).cast("double").alias("share"))
 
@@ -712,7 +769,7 @@ def all_area_beds(listings: DataFrame, vertices: DataFrame, recodes: DataFrame)
     lst = market_listings(listings, recodes, ["id", "neighbourhood", "beds"])
     vtx = market_vertices(vertices, recodes)
     per_key = lst.groupBy("listing_key", "beds").agg(F.count("id").alias("listings"))
-    return _area_names(vtx).join(per_key, "listing_key", "inner").select("pri_neigh", "beds", "listings")
+    return _per_area(per_key, vtx, "inner").select("pri_neigh", "beds", "listings")
 
 
 def unmatched_listing_areas(listings: DataFrame, vertices: DataFrame, recodes: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomlens.functions.values import parse_money
-from roomlens.operators.aggregates import minmax_scale
+from roomlens.operators.aggregates import exact_mean, minmax_scale
 from roomlens.operators.sentiment import lexicon_map
 from roomlens.plans import text as T
 
@@ -89,7 +89,7 @@ def profile_features(
 def area_means(features: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per-neighbourhood means (nulls skipped) and listing counts."""
     return features.groupBy(F.col("neighbourhood_cleansed").alias("neighbourhood")).agg(
-        F.count(F.lit(1)).alias("listings"), *[F.avg(c).cast("double").alias(c) for c in columns]
+        F.count(F.lit(1)).alias("listings"), *[exact_mean(c).alias(c) for c in columns]
     )
 
 
