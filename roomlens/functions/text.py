@@ -88,13 +88,39 @@ def readability(chars: Column, words: Column, sentences: Column) -> Column:
     return F.when(ok, F.lit(4.71) * c / w + F.lit(0.5) * w / s - F.lit(21.43))
 
 
+def _trie_regex(words: list[str]) -> str:
+    """A regular expression matching exactly ``words``, factored by common prefixes.
+
+    At each position the engine then dispatches on one character instead of trying
+    every word in turn.  An alternative that is a prefix of another comes after it
+    (longer entries such as "it's" are tried before "it").
+    """
+    trie: dict = {}
+    for w in words:
+        node = trie
+        for ch in w:
+            node = node.setdefault(ch, {})
+        node[""] = {}
+
+    def build(node: dict) -> str:
+        branches = []
+        for ch in sorted(k for k in node if k):
+            branches.append(re.escape(ch) + build(node[ch]))
+        ends_here = "" in node
+        if not branches:
+            return ""
+        body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
+        return f"(?:{body})?" if ends_here else body
+
+    return build(trie)
+
+
 def stop_word_pattern(words: Iterable[str]) -> str:
-    """A regular expression deleting whole stop words; longer entries are tried first."""
-    unique = sorted({w for w in words if w}, key=lambda w: (-len(w), w))
+    """A regular expression deleting whole stop words (not inside a run of letters, digits or underscores)."""
+    unique = sorted({w for w in words if w})
     if not unique:
         return ""
-    alternation = "|".join(re.escape(w) for w in unique)
-    return f"(?<!{WORD_CHAR_CLASS})(?:{alternation})(?!{WORD_CHAR_CLASS})"
+    return f"(?<!{WORD_CHAR_CLASS}){_trie_regex(unique)}(?!{WORD_CHAR_CLASS})"
 
 
 def clean_text(c: str | Column, stop_pattern: str) -> Column:

@@ -1,9 +1,11 @@
-"""Lexicon sentiment of whitespace-tokenised text, computed inside one projection.
+"""Lexicon sentiment of whitespace-tokenised text.
 
-The lexicon is a small reference table.  It is reduced to one entry per word
-(means over the word's rows with a polarity), checked for size and folded into
-a map literal, so scoring is a per-row array expression with no shuffle: a
-listing's tokens never leave the task that holds the listing.
+The lexicon is reduced to one entry per word (means over the word's rows with a
+polarity).  Tokens are exploded together with their two predecessors, which are
+read from the token array inside the same generated code, so no token is
+shuffled.  The lexicon, once proven small, is broadcast to find the matches and
+the modifiers before them; only the matches, few and partially aggregated, are
+shuffled to average them per listing.
 
 Scoring rules, per token position i of a field:
 
@@ -17,13 +19,16 @@ Scoring rules, per token position i of a field:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomlens.operators.bounded import collect_small
+from roomlens.operators.bounded import local_copy
+from roomlens.operators.joins import salted_join
 
 NEGATORS = ("no", "not", "never")
-MAX_LEXICON_WORDS = 200_000
+MAX_LEXICON_WORDS = 1_000_000
 
 
 def lexicon_entries(lexicon: DataFrame) -> DataFrame:
@@ -37,90 +42,66 @@ def lexicon_entries(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def lexicon_map(lexicon: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> Column:
-    """The reduced lexicon as a map literal word -> struct(polarity, subjectivity, intensity, is_modifier)."""
-    rows = collect_small(lexicon_entries(lexicon), max_words, "lexicon")
-    if not rows:
-        return F.create_map().cast(
-            "map<string,struct<polarity:double,subjectivity:double,intensity:double,is_modifier:boolean>>"
-        )
-    rows = sorted(rows, key=lambda r: r["word"])
-    keys = F.array(*[F.lit(r["word"]) for r in rows])
-    values = F.array(
-        *[
-            F.struct(
-                F.lit(r["polarity"]).cast("double").alias("polarity"),
-                F.lit(r["subjectivity"]).cast("double").alias("subjectivity"),
-                F.lit(r["intensity"]).cast("double").alias("intensity"),
-                F.lit(bool(r["is_modifier"])).alias("is_modifier"),
-            )
-            for r in rows
-        ]
-    )
-    return F.map_from_arrays(keys, values)
-
-
-def _clamp(x: Column, lo: float, hi: float) -> Column:
-    return F.least(F.greatest(x, F.lit(lo)), F.lit(hi))
-
-
-def _mean(values: Column) -> Column:
-    """Mean of the non-null doubles of an array, 0 when there are none (one pass)."""
-    zero = F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("n"))
+def bounded_lexicon(lexicon: DataFrame, max_words: int = MAX_LEXICON_WORDS) -> tuple[DataFrame, bool]:
+    """The reduced lexicon, as a local copy when proven within its bound (then safe to broadcast)."""
+    entries = lexicon_entries(lexicon)
+    local = local_copy(entries, max_words)
+    return (local, True) if local is not None else (entries, False)
 
-    def step(acc: Column, v: Column) -> Column:
-        return F.when(v.isNull(), acc).otherwise(
-            F.struct((acc.getField("s") + v).alias("s"), (acc.getField("n") + 1).alias("n"))
-        )
 
-    def finish(acc: Column) -> Column:
-        return F.when(acc.getField("n") > 0, acc.getField("s") / acc.getField("n")).otherwise(F.lit(0.0))
+def token_rows(docs: DataFrame) -> DataFrame:
+    """(id, field, tok, prev, prev2) for every token of (id, field, tokens) rows.
 
-    return F.aggregate(values, zero, step, finish)
-
-
-def _matches(tokens: Column, lex: Column) -> Column:
-    """Array of struct(p, s) for the matches of a token array (``tokens`` and ``lex`` are column refs)."""
-    negators = F.array(*[F.lit(w) for w in NEGATORS])
+    The predecessors come from the token array shifted by one and two places and
+    zipped with it, so each exploded row carries three strings, not the array.
+    """
+    tokens = F.col("tokens")
+    n = F.size(tokens)
+    none = F.array(F.lit(None).cast("string"))
+    prev = F.concat(none, F.slice(tokens, 1, F.greatest(n - 1, F.lit(0))))
+    prev2 = F.concat(none, none, F.slice(tokens, 1, F.greatest(n - 2, F.lit(0))))
+    zipped = F.arrays_zip(tokens.alias("tok"), prev.alias("prev"), prev2.alias("prev2"))
+    return docs.select("id", "field", F.inline(zipped))
 
-    def score(tok: Column, i: Column) -> Column:
-        entry = F.try_element_at(lex, tok)
-        prev = F.get(tokens, i - 1)
-        prev_entry = F.try_element_at(lex, prev)
-        after_modifier = F.coalesce(prev_entry.getField("is_modifier"), F.lit(False))
-        negated = F.coalesce(F.array_contains(negators, prev), F.lit(False)) | (
-            after_modifier & F.coalesce(F.array_contains(negators, F.get(tokens, i - 2)), F.lit(False))
-        )
-        intensity = prev_entry.getField("intensity")
-        pol = F.when(
-            after_modifier, _clamp(entry.getField("polarity") * intensity, -1.0, 1.0)
-        ).otherwise(entry.getField("polarity"))
-        subj = F.when(
-            after_modifier, _clamp(entry.getField("subjectivity") * intensity, 0.0, 1.0)
-        ).otherwise(entry.getField("subjectivity"))
-        pol = F.when(negated, pol * F.lit(-0.5)).otherwise(pol)
-        is_match = entry.isNotNull() & ~entry.getField("is_modifier")
-        return F.when(is_match, F.struct(pol.alias("p"), subj.alias("s")))
 
-    return F.filter(F.transform(tokens, score), lambda m: m.isNotNull())
+def _clamp(x: Column, lo: float, hi: float) -> Column:
+    """Clamps to [lo, hi]; null stays null (``greatest`` alone would turn it into ``lo``)."""
+    return F.when(x.isNotNull(), F.least(F.greatest(x, F.lit(lo)), F.lit(hi)))
 
 
-def add_sentiment(df: DataFrame, token_columns: dict[str, str], lex: Column) -> DataFrame:
-    """Adds ``<field>_polarity`` and ``<field>_subjectivity`` for each token-array column.
+def sentiment_scores(docs: DataFrame, lexicon: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """(id, <field>_polarity, <field>_subjectivity) for ids with at least one match.
 
-    Works in separate projections (lexicon, matches, means) so every expression
-    refers to columns of the previous step instead of repeating their trees.
+    ``docs`` holds (id, field, tokens).  Ids without matches are absent (and a field
+    without matches is null); callers left-join and default to 0.
     """
-    staged = df.withColumn("_lex", lex)
-    staged = staged.withColumns(
-        {
-            f"_m_{f}": _matches(F.coalesce(F.col(c), F.array().cast("array<string>")), F.col("_lex"))
-            for f, c in token_columns.items()
-        }
-    ).drop("_lex")
-    out = {}
-    for f in token_columns:
-        m = F.col(f"_m_{f}")
-        out[f"{f}_polarity"] = _mean(F.transform(m, lambda x: x.getField("p")))
-        out[f"{f}_subjectivity"] = _mean(F.transform(m, lambda x: x.getField("s")))
-    return staged.withColumns(out).drop(*[f"_m_{f}" for f in token_columns])
+    entries, small = bounded_lexicon(lexicon)
+    words = entries.filter(~F.col("is_modifier")).select(
+        F.col("word").alias("tok"), F.col("polarity").alias("_p"), F.col("subjectivity").alias("_s")
+    )
+    modifiers = entries.filter(F.col("is_modifier")).select(
+        F.col("word").alias("prev"), F.col("intensity").alias("_intensity"), F.lit(True).alias("_is_mod")
+    )
+    rows = token_rows(docs)
+    if small:
+        matches = rows.join(F.broadcast(words), "tok").join(F.broadcast(modifiers), "prev", "left")
+    else:
+        # a very common word must not land in one task: spread each word over salts
+        salt = F.xxhash64("id", "field", "tok", "prev", "prev2")
+        matches = salted_join(rows, words, ["tok"], "inner", salt_source=salt)
+        matches = salted_join(matches, modifiers, ["prev"], "left", salt_source=F.xxhash64("id", "field", "tok", "prev"))
+
+    modified = F.coalesce(F.col("_is_mod"), F.lit(False))
+    negated = F.coalesce(F.col("prev").isin(*NEGATORS), F.lit(False)) | (
+        modified & F.coalesce(F.col("prev2").isin(*NEGATORS), F.lit(False))
+    )
+    pol = F.when(modified, _clamp(F.col("_p") * F.col("_intensity"), -1.0, 1.0)).otherwise(F.col("_p"))
+    subj = F.when(modified, _clamp(F.col("_s") * F.col("_intensity"), 0.0, 1.0)).otherwise(F.col("_s"))
+    pol = F.when(negated, pol * F.lit(-0.5)).otherwise(pol)
+    scored = matches.select("id", "field", pol.alias("_pol"), subj.alias("_subj"))
+    aggs = []
+    for f in fields:
+        in_field = F.col("field") == F.lit(f)
+        aggs.append(F.avg(F.when(in_field, F.col("_pol"))).alias(f"{f}_polarity"))
+        aggs.append(F.avg(F.when(in_field, F.col("_subj"))).alias(f"{f}_subjectivity"))
+    return scored.groupBy("id").agg(*aggs)

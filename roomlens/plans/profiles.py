@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from roomlens.functions.values import parse_money
 from roomlens.operators.aggregates import exact_mean, minmax_scale
-from roomlens.operators.sentiment import lexicon_map
 from roomlens.plans import text as T
 
 PROFILE_FIELDS = ("name", "summary", "description")
@@ -59,7 +58,6 @@ def profile_features(
     (None: every area).
     """
     pattern = T.stop_pattern(stop_words)
-    lex = lexicon_map(lexicon)
     mine = current.select("id", "neighbourhood_cleansed", *PROFILE_FIELDS, *OUTCOMES)
     if chosen is not None:
         names = chosen.select(F.col("neighbourhood").alias("neighbourhood_cleansed")).distinct()
@@ -75,7 +73,8 @@ def profile_features(
         *lengths,
         *T.readability_columns(PROFILE_FIELDS),
     )
-    row = T.with_sentiment(row, pattern, lex, PROFILE_FIELDS)
+    scores = T.sentiment_table(mine, pattern, lexicon, PROFILE_FIELDS)
+    row = T.with_sentiment_defaults(row.join(scores, "id", "left"), PROFILE_FIELDS)
     # document frequencies over every current listing; sums only for the chosen ones
     sums = T.tfidf_sum_table(current.select("id", *PROFILE_FIELDS), pattern, PROFILE_FIELDS)
     if chosen is not None:

@@ -30,7 +30,7 @@ from roomlens.functions.text import (
 )
 from roomlens.operators.bounded import collect_small
 from roomlens.operators.joins import DEFAULT_SALTS
-from roomlens.operators.sentiment import add_sentiment, lexicon_map
+from roomlens.operators.sentiment import sentiment_scores
 from roomlens.operators.tfidf import term_weights, weight_sums
 
 MAX_STOP_WORDS = 100_000
@@ -111,17 +111,31 @@ def area_flags(current: DataFrame, names: Sequence[str]) -> DataFrame:
 SENTIMENT_COLUMNS = [f"{f}_polarity" for f in PROSE_FIELDS] + [f"{f}_subjectivity" for f in PROSE_FIELDS]
 
 
-def with_sentiment(df: DataFrame, pattern: str, lex: Column, fields: Sequence[str] = PROSE_FIELDS) -> DataFrame:
-    """Adds polarity and subjectivity of the cleaned raw fields of ``df``."""
-    tokens = df.withColumns({f"_tok_{f}": whitespace_tokens(clean_text(f, pattern)) for f in fields})
-    scored = add_sentiment(tokens, {f: f"_tok_{f}" for f in fields}, lex)
-    return scored.drop(*[f"_tok_{f}" for f in fields])
+def token_documents(df: DataFrame, pattern: str, fields: Sequence[str] = PROSE_FIELDS) -> DataFrame:
+    """Long (id, field, tokens) table of cleaned, whitespace-split fields."""
+    docs = F.array(
+        *[F.struct(F.lit(f).alias("field"), whitespace_tokens(clean_text(f, pattern)).alias("tokens")) for f in fields]
+    )
+    return df.select("id", F.inline(docs)).filter(F.col("tokens").isNotNull())
+
+
+def sentiment_table(
+    df: DataFrame, pattern: str, lexicon: DataFrame, fields: Sequence[str] = PROSE_FIELDS
+) -> DataFrame:
+    """id and polarity/subjectivity per field for listings with matches (others absent)."""
+    return sentiment_scores(token_documents(df.select("id", *fields), pattern, fields), lexicon, list(fields))
+
+
+def with_sentiment_defaults(df: DataFrame, fields: Sequence[str] = PROSE_FIELDS) -> DataFrame:
+    names = [f"{f}_polarity" for f in fields] + [f"{f}_subjectivity" for f in fields]
+    return df.withColumns({n: F.coalesce(F.col(n), F.lit(0.0)) for n in names})
 
 
 def listing_sentiment(current: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
-    pattern = stop_pattern(stop_words)
-    scored = with_sentiment(current.select("id", *PROSE_FIELDS), pattern, lexicon_map(lexicon))
-    return scored.select("id", *SENTIMENT_COLUMNS)
+    """Polarity and subjectivity of the seven cleaned fields, 0 without lexicon matches."""
+    scores = sentiment_table(current, stop_pattern(stop_words), lexicon)
+    joined = current.select("id").join(scores, "id", "left")
+    return with_sentiment_defaults(joined).select("id", *SENTIMENT_COLUMNS)
 
 
 def cleaned_documents(current: DataFrame, pattern: str, fields: Sequence[str] = PROSE_FIELDS) -> DataFrame:
@@ -177,25 +191,24 @@ def listing_text_features(
 ) -> DataFrame:
     """The 45-feature table, one row per current listing (``keep`` adds listing columns).
 
-    The row-level features come from one projection of each listing; the TF-IDF
-    sums are joined back by id, where both sides are already hash-partitioned.
+    Counts and readability come from one projection of each listing; sentiment
+    and TF-IDF sums are aggregates by id joined back by id, where every side is
+    already hash-partitioned by id.
     """
     pattern = stop_pattern(stop_words)
-    lex = lexicon_map(lexicon)
     base = current.select("id", *PROSE_FIELDS, *keep)
-    counted = base.select(
+    row_features = base.select(
         "id",
-        *PROSE_FIELDS,
         *keep,
         *length_columns(),
         *word_columns(),
         *sentence_columns(),
         *readability_columns(),
     )
-    row_features = with_sentiment(counted, pattern, lex).drop(*[f for f in PROSE_FIELDS if f not in keep])
+    scores = sentiment_table(base, pattern, lexicon)
     sums = tfidf_sum_table(base, pattern, PROSE_FIELDS, salts)
     tfidf_names = [f"{f}_tf_idf_sum" for f in PROSE_FIELDS]
-    joined = row_features.join(sums, "id", "left").withColumns(
+    joined = with_sentiment_defaults(row_features.join(scores, "id", "left").join(sums, "id", "left")).withColumns(
         {n: F.coalesce(F.col(n), F.lit(0.0)) for n in tfidf_names}
     )
     return joined.select("id", *FEATURE_COLUMNS, *keep)
