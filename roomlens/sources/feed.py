@@ -158,3 +158,42 @@ def with_row_index(df: DataFrame, order_by: str, partitions: int | None = None)
     return indexed.select(
         (F.col("_offset") + F.col("_in_part")).cast("bigint").alias("row_index"), *df.columns
     )
+
+
+def read_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Reads an intermediate headed CSV with inferred types (for exploration, not for jobs)."""
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .csv(path)
+    )
+
+
+# Characters 0x80-0x9F where Windows-1252 differs from ISO-8859-1, in code order
+# (unassigned positions map to themselves).
+CP1252_HIGH = "€\x81‚ƒ„…†‡ˆ‰Š‹Œ\x8dŽ\x8f\x90‘’“”•–—˜™š›œ\x9džŸ"
+
+
+def read_encoded(spark: SparkSession, path: str, schema: T.StructType, encoding: str) -> DataFrame:
+    """Reads headed CSV in a single-byte encoding with a declared schema.
+
+    'windows-1252' is read as ISO-8859-1 and its 0x80-0x9F range translated, since
+    the CSV reader does not accept that encoding name.
+    """
+    cp1252 = encoding.lower().replace("_", "-") in ("windows-1252", "cp1252")
+    df = (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("encoding", "ISO-8859-1" if cp1252 else encoding)
+        .csv(path)
+    )
+    if not cp1252:
+        return df
+    latin = "".join(chr(c) for c in range(0x80, 0xA0))
+    return df.withColumns(
+        {f.name: F.translate(F.col(f.name), latin, CP1252_HIGH) for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    )
