@@ -58,25 +58,26 @@ def profile_features(
     (None: every area).
     """
     pattern = T.stop_pattern(stop_words)
-    mine = current.select("id", "neighbourhood_cleansed", *PROFILE_FIELDS, *OUTCOMES)
+    # every current listing is needed for document frequencies; clean them once
+    prepared = T.cleaned_text_checkpoint(
+        current, pattern, PROFILE_FIELDS, ["neighbourhood_cleansed", *OUTCOMES]
+    )
+    mine = prepared
     if chosen is not None:
         names = chosen.select(F.col("neighbourhood").alias("neighbourhood_cleansed")).distinct()
-        mine = mine.join(F.broadcast(names), "neighbourhood_cleansed", "left_semi")
-    lengths = [c for c in T.length_columns(PROFILE_FIELDS)]
+        mine = prepared.join(F.broadcast(names), "neighbourhood_cleansed", "left_semi")
     row = mine.select(
         "id",
         "neighbourhood_cleansed",
-        *PROFILE_FIELDS,
         parse_money("price").alias("price"),
         "review_scores_rating",
         "reviews_per_month",
-        *lengths,
+        *T.length_columns(PROFILE_FIELDS),
         *T.readability_columns(PROFILE_FIELDS),
     )
-    scores = T.sentiment_table(mine, pattern, lexicon, PROFILE_FIELDS)
+    scores = T.sentiment_table(mine, None, lexicon, PROFILE_FIELDS)
     row = T.with_sentiment_defaults(row.join(scores, "id", "left"), PROFILE_FIELDS)
-    # document frequencies over every current listing; sums only for the chosen ones
-    sums = T.tfidf_sum_table(current.select("id", *PROFILE_FIELDS), pattern, PROFILE_FIELDS)
+    sums = T.tfidf_sum_table(prepared, None, PROFILE_FIELDS)
     if chosen is not None:
         sums = sums.join(mine.select("id"), "id", "left_semi")
     joined = row.join(sums, "id", "left").withColumns(

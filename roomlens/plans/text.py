@@ -111,19 +111,27 @@ def area_flags(current: DataFrame, names: Sequence[str]) -> DataFrame:
 SENTIMENT_COLUMNS = [f"{f}_polarity" for f in PROSE_FIELDS] + [f"{f}_subjectivity" for f in PROSE_FIELDS]
 
 
-def token_documents(df: DataFrame, pattern: str, fields: Sequence[str] = PROSE_FIELDS) -> DataFrame:
+def _cleaned(f: str, pattern: str | None) -> Column:
+    """The cleaned field: cleaned here, or (``pattern`` None) already cleaned in column ``_clean_<f>``."""
+    return F.col(f"_clean_{f}") if pattern is None else clean_text(f, pattern)
+
+
+def token_documents(df: DataFrame, pattern: str | None, fields: Sequence[str] = PROSE_FIELDS) -> DataFrame:
     """Long (id, field, tokens) table of cleaned, whitespace-split fields."""
     docs = F.array(
-        *[F.struct(F.lit(f).alias("field"), whitespace_tokens(clean_text(f, pattern)).alias("tokens")) for f in fields]
+        *[F.struct(F.lit(f).alias("field"), whitespace_tokens(_cleaned(f, pattern)).alias("tokens")) for f in fields]
     )
     return df.select("id", F.inline(docs)).filter(F.col("tokens").isNotNull())
 
 
 def sentiment_table(
-    df: DataFrame, pattern: str, lexicon: DataFrame, fields: Sequence[str] = PROSE_FIELDS
+    df: DataFrame, pattern: str | None, lexicon: DataFrame, fields: Sequence[str] = PROSE_FIELDS
 ) -> DataFrame:
-    """id and polarity/subjectivity per field for listings with matches (others absent)."""
-    return sentiment_scores(token_documents(df.select("id", *fields), pattern, fields), lexicon, list(fields))
+    """id and polarity/subjectivity per field for listings with matches (others absent).
+
+    ``pattern`` None means ``df`` already holds the cleaned fields as ``_clean_<field>``.
+    """
+    return sentiment_scores(token_documents(df, pattern, fields), lexicon, list(fields))
 
 
 def with_sentiment_defaults(df: DataFrame, fields: Sequence[str] = PROSE_FIELDS) -> DataFrame:
@@ -138,12 +146,24 @@ def listing_sentiment(current: DataFrame, lexicon: DataFrame, stop_words: DataFr
     return with_sentiment_defaults(joined).select("id", *SENTIMENT_COLUMNS)
 
 
-def cleaned_documents(current: DataFrame, pattern: str, fields: Sequence[str] = PROSE_FIELDS) -> DataFrame:
+def cleaned_documents(current: DataFrame, pattern: str | None, fields: Sequence[str] = PROSE_FIELDS) -> DataFrame:
     """Long (id, field, text) table of cleaned fields, one row per listing and field."""
-    docs = F.array(*[F.struct(F.lit(f).alias("field"), clean_text(f, pattern).alias("text")) for f in fields])
+    docs = F.array(*[F.struct(F.lit(f).alias("field"), _cleaned(f, pattern).alias("text")) for f in fields])
     return current.select("id", F.inline(docs))
 
 
+def cleaned_text_checkpoint(current: DataFrame, pattern: str, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Current listings with raw and cleaned (``_clean_<field>``) text, checkpointed once.
+
+    Several branches (row counts, sentiment, term and document frequencies) read
+    the same deduplicated, cleaned text; cutting the lineage here means the feed is
+    scanned, deduplicated and cleaned once instead of once per branch.  The
+    checkpoint lands in the session's checkpoint folder.
+    """
+    prepared = current.select("id", *fields, *keep, *[clean_text(f, pattern).alias(f"_clean_{f}") for f in fields])
+    return prepared.checkpoint(eager=True)
+
+
 def listing_tfidf_weights(
     current: DataFrame, stop_words: DataFrame, fields: Sequence[str] = PROSE_FIELDS, salts: int = DEFAULT_SALTS
 ) -> DataFrame:
@@ -152,10 +172,13 @@ def listing_tfidf_weights(
 
 
 def tfidf_sum_table(
-    current: DataFrame, pattern: str, fields: Sequence[str] = PROSE_FIELDS, salts: int = DEFAULT_SALTS
+    current: DataFrame, pattern: str | None, fields: Sequence[str] = PROSE_FIELDS, salts: int = DEFAULT_SALTS
 ) -> DataFrame:
-    """id and ``<field>_tf_idf_sum`` for listings with at least one term (others are absent)."""
-    docs = cleaned_documents(current.select("id", *fields), pattern, fields)
+    """id and ``<field>_tf_idf_sum`` for listings with at least one term (others are absent).
+
+    ``pattern`` None means ``current`` already holds the cleaned fields as ``_clean_<field>``.
+    """
+    docs = cleaned_documents(current, pattern, fields)
     return weight_sums(docs, list(fields), salts)
 
 
@@ -196,7 +219,7 @@ def listing_text_features(
     already hash-partitioned by id.
     """
     pattern = stop_pattern(stop_words)
-    base = current.select("id", *PROSE_FIELDS, *keep)
+    base = cleaned_text_checkpoint(current, pattern, PROSE_FIELDS, keep)
     row_features = base.select(
         "id",
         *keep,
@@ -205,8 +228,8 @@ def listing_text_features(
         *sentence_columns(),
         *readability_columns(),
     )
-    scores = sentiment_table(base, pattern, lexicon)
-    sums = tfidf_sum_table(base, pattern, PROSE_FIELDS, salts)
+    scores = sentiment_table(base, None, lexicon)
+    sums = tfidf_sum_table(base, None, PROSE_FIELDS, salts)
     tfidf_names = [f"{f}_tf_idf_sum" for f in PROSE_FIELDS]
     joined = with_sentiment_defaults(row_features.join(scores, "id", "left").join(sums, "id", "left")).withColumns(
         {n: F.coalesce(F.col(n), F.lit(0.0)) for n in tfidf_names}
