@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomlens.jobs.common import current, tables
 from roomlens.plans import feed as FP
+from roomlens.plans import trends
 from roomlens.plans.listings import current_listings as current_plan
 from roomlens.plans.model import price_model as price_model_plan
 from roomlens.session import new_output_dir
@@ -100,3 +101,15 @@ def price_model(spark: SparkSession, data_dir: str, output: str | None = None) -
     path = output or new_output_dir(spark, "price_model")
     write_table(model, path)
     return spark.read.parquet(path)
+
+
+def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly price change of each listing between consecutive scrapes."""
+    return trends.listing_price_changes(_feed(spark, data_dir))
+
+
+def review_score_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean review sub-scores of current listings per neighbourhood."""
+    return trends.review_score_profile(
+        current(spark, data_dir, ["id", "neighbourhood_cleansed", "review_scores_rating", *trends.REVIEW_SCORES])
+    )

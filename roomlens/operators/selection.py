@@ -107,3 +107,22 @@ def excess_records(df: DataFrame, keys: Sequence[str], weight: str = "number_of_
 def distinct_members(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """The combinations of ``cols`` that occur."""
     return df.select(*cols).distinct()
+
+
+def select_text(df: DataFrame, fields: Sequence[str], key: str = "id") -> DataFrame:
+    """The key and the chosen text columns."""
+    return df.select(key, *fields)
+
+
+def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Drops the listed columns; names that are absent are ignored."""
+    return df.drop(*[c for c in cols if c in df.columns])
+
+
+def stringify(df: DataFrame, cols: Sequence[str], missing: str | None = None) -> DataFrame:
+    """Casts columns to text; a null becomes ``missing`` when one is given."""
+    def text(c):
+        as_text = F.col(c).cast("string")
+        return as_text if missing is None else F.coalesce(as_text, F.lit(missing))
+
+    return df.withColumns({c: text(c) for c in cols})

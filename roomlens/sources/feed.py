@@ -197,3 +197,32 @@ def read_encoded(spark: SparkSession, path: str, schema: T.StructType, encoding:
     return df.withColumns(
         {f.name: F.translate(F.col(f.name), latin, CP1252_HIGH) for f in schema.fields if isinstance(f.dataType, T.StringType)}
     )
+
+
+# Fixed schemas of the report tables the dashboards read.
+REPORT_SCHEMAS = {
+    "wide_profile": "Neighborhood string, "
+    + ", ".join(
+        f"{c} double"
+        for c in [
+            "length_of_listing_name", "length_of_summary", "length_of_description",
+            "name_tf_idf_sum", "summary_tf_idf_sum", "description_tf_idf_sum",
+            "name_ARI", "summary_ARI", "description_ARI",
+            "name_polarity", "summary_polarity", "description_polarity",
+            "name_subjectivity", "summary_subjectivity", "description_subjectivity",
+            "price", "review_scores_rating", "reviews_per_month",
+        ]
+    ),
+    "long_profile": "Neighborhood string, Metric string, Value double, price double, "
+    "review_scores_rating double, reviews_per_month double",
+    "summary_word_counts": "Word string, Count long, Neighborhood string",
+    "combined_word_counts": "Word string, Neighborhood string, Count long",
+}
+
+
+def read_report(spark: SparkSession, path: str, kind: str, encoding: str = "UTF-8") -> DataFrame:
+    """Reads a headed report CSV of a known kind with its fixed schema."""
+    schema = T.StructType.fromDDL(REPORT_SCHEMAS[kind])
+    if encoding.lower().replace("_", "-") in ("windows-1252", "cp1252"):
+        return read_encoded(spark, path, schema, encoding)
+    return spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"').csv(path)

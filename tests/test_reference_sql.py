@@ -7,7 +7,7 @@ import os
 import pytest
 
 from roomlens.jobs import feed, market, text
-from roomlens.plans import feed_sql, market_sql, text_sql
+from roomlens.plans import feed_sql, market_sql, text_sql, trends_sql
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -48,6 +48,8 @@ CASES = {
     "overlong_names": (text.overlong_names, text_sql.OVERLONG_NAMES_SQL),
     "amenity_flags": (text.amenity_flags, text_sql.AMENITY_FLAGS_SQL),
     "area_flags": (text.area_flags, text_sql.AREA_FLAGS_SQL),
+    "listing_price_changes": (feed.listing_price_changes, trends_sql.LISTING_PRICE_CHANGES_SQL),
+    "review_score_profile": (feed.review_score_profile, trends_sql.REVIEW_SCORE_PROFILE_SQL),
 }
 
 

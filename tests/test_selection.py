@@ -64,3 +64,21 @@ def test_read_encoded_windows_1252(spark, tmp_path):
                            T.StructField("Count", T.LongType())])
     df = read_encoded(spark, str(path), schema, "windows-1252")
     assert df.collect()[0].asDict() == {"Word": "café", "Neighborhood": "Lake ’n Park", "Count": 3}
+
+
+def test_drop_columns_and_stringify(spark):
+    df = spark.createDataFrame([(1, None, 2.5)], "id long, a string, b double")
+    assert S.drop_columns(df, ["a", "not_there"]).columns == ["id", "b"]
+    row = S.stringify(df, ["a", "b"], missing="nan").first()
+    assert (row["a"], row["b"]) == ("nan", "2.5")
+    assert S.select_text(df, ["a"]).columns == ["id", "a"]
+
+
+def test_read_report_kinds(spark, tmp_path):
+    from roomlens.sources.feed import read_report
+
+    path = tmp_path / "counts.csv"
+    # made-up word-count report with a quoted comma and a newline inside a value
+    path.write_text('Word,Count,Neighborhood\n"cozy",3,"North, ""Old""\nTown"\n', encoding="utf-8")
+    row = read_report(spark, str(path), "summary_word_counts").first()
+    assert row.asDict() == {"Word": "cozy", "Count": 3, "Neighborhood": 'North, "Old"\nTown'}
