@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,24 +24,17 @@ def sole(c: str | Column, name: str) -> Column:
 
 
 def minmax_scale(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Scales each column to (v - min) / (max - min) across all rows.
+    """Scales each column to (v - min) / (max - min) across all rows of a small table.
 
-    The min and max form one small aggregate row that is broadcast back; a
-    constant column scales to null and a null value stays null.
+    Meant for per-area tables (one row per area): the min and max are windows over
+    the whole table.  A constant column scales to null and a null value stays null.
     """
-    bounds = df.agg(
-        *[F.min(c).alias(f"_min_{c}") for c in columns],
-        *[F.max(c).alias(f"_max_{c}") for c in columns],
-    )
-    joined = df.crossJoin(F.broadcast(bounds))
-    scaled = {
-        c: F.when(
-            F.col(f"_max_{c}") != F.col(f"_min_{c}"),
-            (F.col(c) - F.col(f"_min_{c}")) / (F.col(f"_max_{c}") - F.col(f"_min_{c}")),
-        ).cast("double")
-        for c in columns
-    }
-    return joined.withColumns(scaled).select(*df.columns)
+    everything = Window.partitionBy()
+    scaled = {}
+    for c in columns:
+        lo, hi = F.min(c).over(everything), F.max(c).over(everything)
+        scaled[c] = F.when(hi != lo, (F.col(c) - lo) / (hi - lo)).cast("double")
+    return df.withColumns(scaled)
 
 
 def measure_rows(df: DataFrame, measures: Sequence[tuple[str, Column]], value_type: str = "double") -> DataFrame:

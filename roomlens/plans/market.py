@@ -622,9 +622,9 @@ def _area_distinct_by(listings, vertices, recodes, area: str, key: str) -> DataF
     lst, vtx = _area_listings(listings, vertices, recodes, area, ["id", "neighbourhood", key])
     counted = lst.groupBy(key).agg(F.count("id").alias("listings"))
     # an existing area without listings shows one all-null group of 0
-    empty = vtx.agg(F.count(F.lit(1)).alias("_v")).crossJoin(lst.agg(F.count(F.lit(1)).alias("_l"))).filter(
-        "_v > 0 AND _l = 0"
-    ).select(F.lit(None).cast(counted.schema[key].dataType).alias(key), F.lit(0).cast("bigint").alias("listings"))
+    exists = vtx.select(F.lit(1).alias("_k")).limit(1)
+    none_listed = lst.agg(F.count(F.lit(1)).alias("_l")).filter("_l = 0").withColumn("_k", F.lit(1))
+    empty = exists.join(none_listed, "_k").select(F.lit(None).cast(counted.schema[key].dataType).alias(key), F.lit(0).cast("bigint").alias("listings"))
     return counted.unionByName(empty)
 
 

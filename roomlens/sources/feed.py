@@ -142,7 +142,7 @@ def with_row_index(df: DataFrame, order_by: str, partitions: int | None = None)
     offsets from a cumulative sum over one row per partition.  The ordered rows are
     checkpointed first so both passes see the same partitioning.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ordered = (
         df.repartitionByRange(n, F.col(order_by))
         .sortWithinPartitions(order_by)
