@@ -31,6 +31,7 @@ from roomlens.functions.text import (
 from roomlens.operators.bounded import collect_small
 from roomlens.operators.joins import DEFAULT_SALTS
 from roomlens.operators.sentiment import sentiment_scores
+from roomlens.session import materialize
 from roomlens.operators.tfidf import term_weights, weight_sums
 
 MAX_STOP_WORDS = 100_000
@@ -153,15 +154,14 @@ def cleaned_documents(current: DataFrame, pattern: str | None, fields: Sequence[
 
 
 def cleaned_text_checkpoint(current: DataFrame, pattern: str, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Current listings with raw and cleaned (``_clean_<field>``) text, checkpointed once.
+    """Current listings with raw and cleaned (``_clean_<field>``) text, written once.
 
     Several branches (row counts, sentiment, term and document frequencies) read
-    the same deduplicated, cleaned text; cutting the lineage here means the feed is
-    scanned, deduplicated and cleaned once instead of once per branch.  The
-    checkpoint lands in the session's checkpoint folder.
+    the same deduplicated, cleaned text; writing it to the shared work folder means
+    the feed is scanned, deduplicated and cleaned once instead of once per branch.
     """
     prepared = current.select("id", *fields, *keep, *[clean_text(f, pattern).alias(f"_clean_{f}") for f in fields])
-    return prepared.checkpoint(eager=True)
+    return materialize(prepared, "cleaned_text")
 
 
 def listing_tfidf_weights(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "roomlens.output.dir"
 
@@ -46,3 +46,15 @@ def use_checkpoint_dir_if_unset(spark: SparkSession, folder: str) -> str:
         return current
     spark.sparkContext.setCheckpointDir(folder)
     return checkpoint_dir(spark) or folder
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as Parquet to a fresh folder under the shared work folder and reads it back.
+
+    This cuts the lineage in one pass (a reliable ``checkpoint()`` computes its
+    input twice unless it is cached) and stores the rows columnar.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, f"_intermediate/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

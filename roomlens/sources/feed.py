@@ -120,7 +120,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Writes headed CSV with quoted text; null becomes an empty field and edge blanks are kept."""
+    """Writes headed CSV with quoted text; null becomes an empty field, edge blanks are kept and
+    timestamps keep microseconds and their offset."""
     (
         df.write.mode("overwrite")
         .option("header", True)
@@ -128,6 +129,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
