@@ -80,6 +80,9 @@ def read_listing_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> D
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        # an unquoted empty field is null, a quoted one ("") is the empty string
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -120,12 +123,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Writes headed CSV with quoted text; null becomes an empty field, edge blanks are kept and
+    """Writes headed CSV: text holding separators, quotes or newlines is quoted, an empty
+    string is written as "" and null as an empty field, edge blanks are kept and
     timestamps keep microseconds and their offset."""
     (
         df.write.mode("overwrite")
         .option("header", True)
-        .option("quoteAll", True)
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
