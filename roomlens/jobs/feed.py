@@ -113,3 +113,11 @@ def review_score_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.review_score_profile(
         current(spark, data_dir, ["id", "neighbourhood_cleansed", "review_scores_rating", *trends.REVIEW_SCORES])
     )
+
+
+def host_response_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of current listings with hosts answering within an hour, and mean rates, per neighbourhood."""
+    return trends.host_response_stats(
+        current(spark, data_dir, ["id", "neighbourhood_cleansed", "host_response_time", "host_response_rate",
+                                  "host_acceptance_rate"])
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomlens.functions.values import parse_money
@@ -49,3 +49,19 @@ def review_score_profile(current: DataFrame) -> DataFrame:
         exact_mean("review_scores_rating").alias("review_scores_rating"),
         *[exact_mean(c).alias(c) for c in REVIEW_SCORES],
     )
+
+
+def rate(c: str) -> Column:
+    """A rate text such as '96%' as a number of percent; 'N/A', empty or null give null."""
+    return F.regexp_replace(F.trim(F.col(c)), "%$", "").try_cast("double")
+
+
+def host_response_stats(current: DataFrame) -> DataFrame:
+    """Per neighbourhood: share of current listings whose host answers within an hour, and mean rates."""
+    fast = F.when(F.col("host_response_time") == F.lit("within an hour"), 1).otherwise(0)
+    return current.groupBy(F.col("neighbourhood_cleansed").alias("neighbourhood")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        (F.sum(fast) / F.count(F.lit(1))).cast("double").alias("within_hour_share"),
+        F.avg(rate("host_response_rate")).alias("mean_response_rate"),
+        F.avg(rate("host_acceptance_rate")).alias("mean_acceptance_rate"),
+    )

@@ -29,3 +29,12 @@ SELECT neighbourhood_cleansed AS neighbourhood, count(*) AS listings, count(revi
        avg(review_scores_value) AS review_scores_value
 FROM cur GROUP BY neighbourhood_cleansed
 """
+
+HOST_RESPONSE_STATS_SQL = r"""
+WITH cur AS (SELECT * FROM listings QUALIFY row_number() OVER (PARTITION BY id ORDER BY scrape_id DESC) = 1)
+SELECT neighbourhood_cleansed AS neighbourhood, count(*) AS listings,
+       CAST(count(CASE WHEN host_response_time = 'within an hour' THEN 1 END) AS DOUBLE) / count(*) AS within_hour_share,
+       avg(TRY_CAST(regexp_replace(trim(host_response_rate), '%$', '') AS DOUBLE)) AS mean_response_rate,
+       avg(TRY_CAST(regexp_replace(trim(host_acceptance_rate), '%$', '') AS DOUBLE)) AS mean_acceptance_rate
+FROM cur GROUP BY neighbourhood_cleansed
+"""

@@ -50,6 +50,7 @@ CASES = {
     "area_flags": (text.area_flags, text_sql.AREA_FLAGS_SQL),
     "listing_price_changes": (feed.listing_price_changes, trends_sql.LISTING_PRICE_CHANGES_SQL),
     "review_score_profile": (feed.review_score_profile, trends_sql.REVIEW_SCORE_PROFILE_SQL),
+    "host_response_stats": (feed.host_response_stats, trends_sql.HOST_RESPONSE_STATS_SQL),
 }
 
 
