@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roomlens.session import materialize
+
 LISTING_FIELDS = [
     ("id", T.LongType()), ("listing_url", T.StringType()), ("scrape_id", T.LongType()),
     ("last_scraped", T.DateType()), ("ingested_at", T.TimestampType()), ("name", T.StringType()),
@@ -144,15 +146,15 @@ def with_row_index(df: DataFrame, order_by: str, partitions: int | None = None)
 
     Rows are range-partitioned and sorted; each row's position inside its
     partition comes from ``monotonically_increasing_id`` and the per-partition
-    offsets from a cumulative sum over one row per partition.  The ordered rows are
-    checkpointed first so both passes see the same partitioning.
+    offsets from a cumulative sum over one row per partition.  The positions are
+    written once to the shared work folder, so both passes see the same values.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ordered = (
+    ordered = materialize(
         df.repartitionByRange(n, F.col(order_by))
         .sortWithinPartitions(order_by)
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint()
+        .withColumn("_pos", F.monotonically_increasing_id()),
+        "row_index",
     )
     part = F.shiftright(F.col("_pos"), 33)
     with_part = ordered.withColumn("_part", part).withColumn("_in_part", F.col("_pos") - F.shiftleft(part, 33))
