@@ -19,7 +19,7 @@ from roomlens.plans.text import stop_pattern
 from roomlens.plans.words import word_counts
 from roomlens.session import new_output_dir
 from roomlens.sources.feed import LISTINGS_SCHEMA
-from roomlens.streaming.versions import first_arrivals, newest_versions
+from roomlens.streaming.versions import first_arrivals, newest_rows, newest_versions
 
 ENTIRE_HOME = "Entire home/apt"
 
@@ -33,7 +33,13 @@ def read_feed_stream(spark: SparkSession, feed_dir: str, files_per_batch: int =
     )
 
 
-def _run(events: DataFrame, out_dir: str, checkpoint: str, per_batch: Callable[[DataFrame], DataFrame]) -> None:
+def _run(
+    events: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    per_batch: Callable[[DataFrame], DataFrame],
+    mode: str = "append",
+) -> None:
     """Runs ``events`` to the end of the available feed, writing ``per_batch(batch)`` per batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -41,6 +47,7 @@ def _run(events: DataFrame, out_dir: str, checkpoint: str, per_batch: Callable[[
 
     query = (
         events.writeStream.foreachBatch(write)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -61,12 +68,13 @@ def stream_current_listings(
 ) -> DataFrame:
     """The current listings table, upserted by id from the feed stream.
 
-    Each batch appends the new versions it promoted; the table is the newest
-    promoted version per id, so a late older row can never replace a newer one.
+    Each batch writes the newest version of every listing it touched (kept in the
+    state store); the table is the newest written version per id, so a late older
+    row can never replace a newer one.
     """
     table, checkpoint = _dirs(spark, "stream_current_listings", output)
-    events = newest_versions(read_feed_stream(spark, feed_dir, files_per_batch), CURRENT_COLUMNS)
-    _run(events, table, checkpoint, lambda b: b.filter("sign = 1").drop("sign"))
+    newest = newest_rows(read_feed_stream(spark, feed_dir, files_per_batch), CURRENT_COLUMNS)
+    _run(newest, table, checkpoint, lambda b: b, mode="update")
     versions = spark.read.parquet(table)
     w = Window.partitionBy("id").orderBy(F.col("scrape_id").desc(), F.col("batch_id").desc())
     return (
@@ -147,7 +155,7 @@ def stream_daily_arrivals(
 ) -> DataFrame:
     """Versions first arriving per UTC day and scrape, and how many of them came late."""
     table, checkpoint = _dirs(spark, "stream_daily_arrivals", output)
-    events = first_arrivals(read_feed_stream(spark, feed_dir, files_per_batch), ["last_scraped"])
+    events = first_arrivals(read_feed_stream(spark, feed_dir, files_per_batch), ["ingested_at", "last_scraped"])
 
     def counts(batch: DataFrame) -> DataFrame:
         # the UTC calendar day, whatever the session time zone

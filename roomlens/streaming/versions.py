@@ -6,8 +6,8 @@ scrape id).  When a batch brings a newer version it emits the old version with
 rows of older scrapes emit nothing.  Summing signed contributions therefore
 maintains any count over current listings, including retractions.
 
-``first_arrivals`` emits each (id, scrape_id) version once, on its earliest
-arrival, and drops later copies.
+``first_arrivals`` emits each (id, scrape_id) version once and drops later
+copies; ``newest_rows`` re-emits the newest row of every listing that got input.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -49,21 +50,24 @@ def newest_versions(stream: DataFrame, columns: Sequence[str], key: str = "id",
     )
 
 
-def first_arrivals(
-    stream: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("id", "scrape_id"), arrival: str = "ingested_at"
-) -> DataFrame:
-    """Each version once, as its earliest-arriving copy; later copies emit nothing."""
-    columns = list(dict.fromkeys([*keys, arrival, *columns]))
-    out_schema = _schema(stream, columns)
-    seen_schema = T.StructType([T.StructField("seen", T.BooleanType(), False)])
+def first_arrivals(stream: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("id", "scrape_id")) -> DataFrame:
+    """Each (id, scrape_id) version once; later copies emit nothing.
 
-    def step(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            return
-        state.update((True,))
-        yield rows.loc[[rows[arrival].idxmin()], columns]
+    Copies of one version are identical in every column, arrival time included, so
+    keeping whichever copy comes first is exact.  The seen keys live in the JVM
+    state store (streaming ``dropDuplicates``), with no Python per key.
+    """
+    columns = list(dict.fromkeys([*keys, *columns]))
+    return stream.select(*columns).dropDuplicates(list(keys))
 
-    return stream.select(*columns).groupBy(*keys).applyInPandasWithState(
-        step, out_schema, seen_schema, "append", GroupStateTimeout.NoTimeout
-    )
+
+def newest_rows(stream: DataFrame, columns: Sequence[str], key: str = "id", order: str = "scrape_id") -> DataFrame:
+    """Per ``key``, the row with the greatest ``order`` seen so far, re-emitted whenever its key gets input.
+
+    A streaming ``max_by`` aggregation in update mode: state and comparison stay in
+    the JVM, and a late row of an older scrape cannot win.
+    """
+    columns = list(dict.fromkeys([key, order, *columns]))
+    values = [c for c in columns if c != key]
+    newest = stream.groupBy(key).agg(F.max_by(F.struct(*values), F.col(order)).alias("_row"))
+    return newest.select(key, *[F.col(f"_row.{c}").alias(c) for c in values])
