@@ -231,15 +231,29 @@ def _money_mean(c: str, weight: Column | None = None) -> Column:
 # ---------------------------------------------------------------- per-vertex maps
 
 
-def _key_stats(lst: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """Listing aggregates per (listing_key, *extra_keys); combinable, so skew-safe."""
-    return lst.groupBy("listing_key", *extra_keys).agg(
+def _key_stats(lst: DataFrame, vtx: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Listing aggregates per (listing_key, *extra_keys) for listings of outline keys; skew-safe.
+
+    Counts and sums use hash aggregation.  The sole neighbourhood name comes from
+    the distinct (key, name) pairs, so the listing rows themselves are never sorted
+    for a string min/max; callers pass matched listings only, which bounds both
+    aggregates by the outline keys.
+    """
+    keys = ["listing_key", *extra_keys]
+    numbers = lst.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("price").alias("price_sum"),
         F.count("price").alias("price_n"),
-        F.min("neighbourhood").alias("nb_min"),
-        F.max("neighbourhood").alias("nb_max"),
     )
+    if "neighbourhood" in extra_keys:
+        return numbers
+    names = (
+        lst.select(*keys, "neighbourhood")
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.min("neighbourhood").alias("nb_min"), F.max("neighbourhood").alias("nb_max"))
+    )
+    return numbers.join(_bc(names, vtx), keys, "left")
 
 
 def _vertex_groups(vtx: DataFrame, stats: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
@@ -257,7 +271,7 @@ def price_map(listings: DataFrame, vertices: DataFrame, recodes: DataFrame) -> D
     lst = market_listings(listings, recodes)
     vtx = market_vertices(vertices, recodes)
     wl = weighted_listings(lst.select("id", "listing_key", "neighbourhood", "price"), vtx)
-    stats = _key_stats(wl.filter("matched"))
+    stats = _key_stats(wl.filter("matched"), vtx)
     per_vertex = _vertex_groups(vtx, stats)
     mult = F.greatest(F.col("n"), F.lit(1))
     vertex_rows = per_vertex.groupBy(*VERTEX_KEY).agg(
@@ -298,7 +312,9 @@ def area_price_map(listings: DataFrame, vertices: DataFrame, recodes: DataFrame,
     """Per vertex of the listed original outline names: position, mean price, names, records."""
     lst = market_listings(listings, recodes)
     vtx = market_vertices(vertices, recodes).filter(F.col("pri_neigh").isin(list(areas)))
-    stats = _key_stats(lst.select("id", "listing_key", "neighbourhood", "price"))
+    keys = vtx.select(F.col("area_key").alias("listing_key")).distinct()
+    matched = _fact_join(lst.select("id", "listing_key", "neighbourhood", "price"), keys, ["listing_key"], "left_semi", vtx)
+    stats = _key_stats(matched, vtx)
     per_vertex = _vertex_groups(vtx, stats)
     mult = F.greatest(F.col("n"), F.lit(1))
     return per_vertex.groupBy(*VERTEX_KEY).agg(
@@ -330,7 +346,7 @@ def area_outlines(
     wl = weighted_listings(lst, vtx)
     if neighbourhoods is not None:
         wl = wl.filter(F.col("neighbourhood").isin(list(neighbourhoods)))
-    stats = _key_stats(wl.filter("matched"))
+    stats = _key_stats(wl.filter("matched"), vtx)
     per_vertex = _vertex_groups(vtx, stats)
     if areas is not None:
         per_vertex = per_vertex.filter(F.col("pri_neigh").isin(list(areas)))
@@ -485,7 +501,7 @@ def profiled_price_map(
     lst = market_listings(listings, recodes).select("id", "listing_key", "neighbourhood", "price")
     vtx = market_vertices(vertices, recodes)
     wl = weighted_listings(lst, vtx)
-    stats = _key_stats(wl.filter("matched"), ["neighbourhood"]).drop("nb_min", "nb_max")
+    stats = _key_stats(wl.filter("matched"), vtx, ["neighbourhood"])
     side = stats.withColumnRenamed("listing_key", "area_key")
     in_range = F.lit(True)
     if name_lo is not None:
@@ -777,6 +793,7 @@ def unmatched_listing_areas(listings: DataFrame, vertices: DataFrame, recodes: D
     lst = market_listings(listings, recodes, ["id", "neighbourhood"])
     vtx = market_vertices(vertices, recodes)
     wl = weighted_listings(lst, vtx)
-    return wl.filter(~F.col("matched")).groupBy("neighbourhood").agg(
-        sole("listing_key", "listing_key"), F.count(F.lit(1)).alias("listings")
+    # the key is a function of the raw name, so grouping by both keeps one row per name
+    return wl.filter(~F.col("matched")).groupBy("neighbourhood", "listing_key").agg(
+        F.count(F.lit(1)).alias("listings")
     )
