@@ -153,3 +153,18 @@ def test_export_has_contiguous_index_in_id_order(spark, data_root):
     ids = sorted(r["id"] for r in rows)
     assert sorted(r["row_index"] for r in rows) == list(range(len(rows)))
     assert [r["id"] for r in sorted(rows, key=lambda r: r["row_index"])] == ids
+
+
+def test_profile_on_odd_data_is_scaled_and_complete(spark, data_root):
+    data_dir = _dir(data_root, "odd")
+    wide_rows = words.neighbourhood_text_profile(spark, data_dir).collect()
+    means = {r["neighbourhood"]: r.asDict() for r in words.area_feature_means(spark, data_dir).collect()}
+    assert 0 < len(wide_rows) <= 9
+    for c in PROFILE_FEATURES + OUTCOMES:
+        present = [means[r["neighbourhood"]][c] for r in wide_rows if means[r["neighbourhood"]][c] is not None]
+        got = [r[c] for r in wide_rows if r[c] is not None]
+        assert all(0 <= v <= 1 for v in got)
+        if len(set(present)) >= 2:
+            assert min(got) == 0 and max(got) == 1
+        else:
+            assert got == []
