@@ -167,8 +167,8 @@ def cleaned_text_checkpoint(current: DataFrame, pattern: str, fields: Sequence[s
 def listing_tfidf_weights(
     current: DataFrame, stop_words: DataFrame, fields: Sequence[str] = PROSE_FIELDS, salts: int = DEFAULT_SALTS
 ) -> DataFrame:
-    docs = cleaned_documents(current.select("id", *fields), stop_pattern(stop_words), fields)
-    return term_weights(docs, salts)
+    prepared = cleaned_text_checkpoint(current, stop_pattern(stop_words), fields)
+    return term_weights(cleaned_documents(prepared, None, fields), salts)
 
 
 def tfidf_sum_table(
@@ -185,10 +185,11 @@ def tfidf_sum_table(
 def listing_tfidf_sums(
     current: DataFrame, stop_words: DataFrame, fields: Sequence[str] = PROSE_FIELDS, salts: int = DEFAULT_SALTS
 ) -> DataFrame:
-    sums = tfidf_sum_table(current, stop_pattern(stop_words), fields, salts)
+    prepared = cleaned_text_checkpoint(current, stop_pattern(stop_words), fields)
+    sums = tfidf_sum_table(prepared, None, fields, salts)
     names = [f"{f}_tf_idf_sum" for f in fields]
     return (
-        current.select("id")
+        prepared.select("id")
         .join(sums, "id", "left")
         .select("id", *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in names])
     )
