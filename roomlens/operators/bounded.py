@@ -8,7 +8,6 @@ rows, so the check itself never scans a large table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 class TableTooLarge(ValueError):
@@ -21,13 +20,6 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> int | None:
     return n if n <= max_rows else None
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame | None:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else None."""
-    if row_count_at_most(df, max_rows) is None:
-        return None
-    return F.broadcast(df)
-
-
 def collect_small(df: DataFrame, max_rows: int, what: str) -> list:
     """Collects a reference table that must stay small, failing loudly beyond the bound."""
     rows = df.limit(max_rows + 1).collect()

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomlens.functions.values import parse_money
 from roomlens.operators.latest import latest_rows
 
 
@@ -19,11 +18,6 @@ def current_listings(listings: DataFrame, columns: Sequence[str] | None = None)
     return latest_rows(listings, key="id", order="scrape_id", columns=columns)
 
 
-def with_price(df: DataFrame, source: str = "price", name: str = "price_value") -> DataFrame:
-    """Adds the money text of ``source`` as decimal(12,2)."""
-    return df.withColumn(name, parse_money(source))
-
-
 def top_areas(current: DataFrame, n: int = 9, area_col: str = "neighbourhood_cleansed") -> DataFrame:
     """The ``n`` areas with the most current listings (ties by name), as a one-column table."""
     return (

@@ -31,22 +31,18 @@ from roomlens.functions.text import (
 from roomlens.operators.bounded import collect_small
 from roomlens.operators.joins import DEFAULT_SALTS
 from roomlens.operators.sentiment import sentiment_scores
-from roomlens.session import materialize
 from roomlens.operators.tfidf import term_weights, weight_sums
+from roomlens.session import materialize
 
 MAX_STOP_WORDS = 100_000
 
 
 def stop_pattern(stop_words: DataFrame) -> str:
     """The stop-word deletion pattern built from a size-checked stop-word table."""
-    rows = collect_small(stop_words.select("word").distinct(), MAX_STOP_WORDS, "stop word list")
+    rows = collect_small(stop_words.select("word"), MAX_STOP_WORDS, "stop word list")
     return stop_word_pattern(r["word"] for r in rows)
 
 
-def cleaned_columns(fields: Sequence[str], pattern: str) -> dict[str, Column]:
-    return {f: clean_text(f, pattern) for f in fields}
-
-
 def clean_listing_text(current: DataFrame, stop_words: DataFrame, fields: Sequence[str] = PROSE_FIELDS) -> DataFrame:
     """id and the cleaned prose fields; null stays null and empty stays empty."""
     pattern = stop_pattern(stop_words)

@@ -82,3 +82,24 @@ def test_read_report_kinds(spark, tmp_path):
     path.write_text('Word,Count,Neighborhood\n"cozy",3,"North, ""Old""\nTown"\n', encoding="utf-8")
     row = read_report(spark, str(path), "summary_word_counts").first()
     assert row.asDict() == {"Word": "cozy", "Count": 3, "Neighborhood": 'North, "Old"\nTown'}
+
+
+def test_filter_aggregated_linked_and_distinct(spark):
+    df = spark.createDataFrame([("a", 1, 100.0), ("a", 1, 100.0), ("b", 0, 20.0), ("c", 3, 5000.0)],
+                               "k string, beds long, price double")
+    kept = S.filter_aggregated(df, ["k"], {"beds": F.max("beds"), "price": F.max("price")},
+                               {"beds": (1, None), "price": (10, 4800)})
+    assert [r["k"] for r in kept.collect()] == ["a"]
+    a, b = S.filter_linked([df, df.select("k")], "k", "b")
+    assert a.count() == 1 and b.count() == 1
+    assert sorted(r["k"] for r in S.distinct_members(df, ["k"]).collect()) == ["a", "b", "c"]
+
+
+def test_read_inferred(spark, tmp_path):
+    from roomlens.sources.feed import read_inferred
+
+    path = tmp_path / "metrics.csv"
+    path.write_text('id,length_of_summary,summary\n1,12,"two\nlines"\n2,,x\n', encoding="utf-8")
+    rows = {r["id"]: r for r in read_inferred(spark, str(path)).collect()}
+    assert rows[1]["length_of_summary"] == 12 and rows[1]["summary"] == "two\nlines"
+    assert rows[2]["length_of_summary"] is None
