@@ -6,10 +6,13 @@ null text is an empty document that still counts in N.  The weights are
     raw    = tf * (ln((1 + N) / (1 + df)) + 1)
     weight = raw / sqrt(sum of raw^2 over the document's terms)
 
-Plan: terms are exploded and counted per (id, field, term) on the partitioning
-the documents already have; document frequencies are a combinable aggregate per
-(field, term); the idf side meets the term rows in a salted join, because a
-common term appears in a large share of all documents.
+Plan: terms are exploded and counted per (id, field, term); document
+frequencies are a combinable aggregate per (field, term) and are written once
+(one row per vocabulary term).  A common term appears in a large share of all
+documents, so the idf table meets the term rows in two parts.  With P (document,
+term) pairs in total, at most H terms can have a document frequency above P / H:
+those hot terms are broadcast (a proven bound of H rows), and every other term
+joins through an ordinary shuffle in which no key carries more than P / H rows.
 """
 
 from __future__ import annotations
@@ -18,7 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomlens.functions.text import terms
-from roomlens.operators.joins import DEFAULT_SALTS, salted_join
+from roomlens.session import materialize
+
+# At most this many terms are treated as hot (and broadcast) in the idf join.
+DEFAULT_HOT_TERMS = 100_000
 
 
 def term_frequencies(docs: DataFrame) -> DataFrame:
@@ -28,38 +34,49 @@ def term_frequencies(docs: DataFrame) -> DataFrame:
 
 
 def inverse_document_frequencies(docs: DataFrame, tf: DataFrame) -> DataFrame:
-    """(field, term, idf) with N counted per field over all documents, empty ones included."""
+    """(field, term, df, idf) with N counted per field over all documents, empty ones included."""
     n_docs = docs.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"))
     dfreq = tf.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     return dfreq.join(F.broadcast(n_docs), "field").select(
         "field",
         "term",
+        "df",
         (F.log((F.lit(1.0) + F.col("n_docs")) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"),
     )
 
 
-def raw_weights(docs: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
+def raw_weights(docs: DataFrame, hot_terms: int = DEFAULT_HOT_TERMS) -> DataFrame:
     """(id, field, term, raw) before normalisation."""
     tf = term_frequencies(docs)
-    idf = inverse_document_frequencies(docs, tf)
-    joined = salted_join(tf, idf, ["field", "term"], how="inner", salts=salts, salt_source=F.xxhash64("id"))
-    return joined.select("id", "field", "term", (F.col("tf") * F.col("idf")).alias("raw"))
+    idf = materialize(inverse_document_frequencies(docs, tf), "idf")
+    pairs = idf.agg(F.sum("df")).first()[0] or 0
+    threshold = pairs / hot_terms
+    hot = idf.filter(F.col("df") > F.lit(threshold)).select("field", "term", F.col("idf").alias("_hot_idf"))
+    cold = idf.filter(F.col("df") <= F.lit(threshold)).select("field", "term", F.col("idf").alias("_cold_idf"))
+    marked = tf.join(F.broadcast(hot), ["field", "term"], "left")
+    hot_rows = marked.filter(F.col("_hot_idf").isNotNull()).select(
+        "id", "field", "term", (F.col("tf") * F.col("_hot_idf")).alias("raw")
+    )
+    cold_rows = marked.filter(F.col("_hot_idf").isNull()).join(cold, ["field", "term"]).select(
+        "id", "field", "term", (F.col("tf") * F.col("_cold_idf")).alias("raw")
+    )
+    return hot_rows.unionByName(cold_rows)
 
 
-def term_weights(docs: DataFrame, salts: int = DEFAULT_SALTS) -> DataFrame:
+def term_weights(docs: DataFrame, hot_terms: int = DEFAULT_HOT_TERMS) -> DataFrame:
     """(id, field, term, weight) with L2-normalised weights per (id, field)."""
-    raw = raw_weights(docs, salts)
+    raw = raw_weights(docs, hot_terms)
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("id", "field")))
     return raw.select("id", "field", "term", (F.col("raw") / norm).alias("weight"))
 
 
-def weight_sums(docs: DataFrame, fields: list[str], salts: int = DEFAULT_SALTS) -> DataFrame:
+def weight_sums(docs: DataFrame, fields: list[str], hot_terms: int = DEFAULT_HOT_TERMS) -> DataFrame:
     """One row per document id with ``<field>_tf_idf_sum`` columns; ids without terms are absent.
 
     The sum of normalised weights equals sum(raw) / sqrt(sum(raw^2)), so the per-term
     weights are never materialised and one aggregate by id yields every field.
     """
-    raw = raw_weights(docs, salts)
+    raw = raw_weights(docs, hot_terms)
     sums = []
     for f in fields:
         in_field = F.col("field") == F.lit(f)

@@ -29,9 +29,8 @@ from roomlens.functions.text import (
     word_count,
 )
 from roomlens.operators.bounded import collect_small
-from roomlens.operators.joins import DEFAULT_SALTS
 from roomlens.operators.sentiment import sentiment_scores
-from roomlens.operators.tfidf import term_weights, weight_sums
+from roomlens.operators.tfidf import DEFAULT_HOT_TERMS, term_weights, weight_sums
 from roomlens.session import materialize
 
 MAX_STOP_WORDS = 100_000
@@ -161,28 +160,28 @@ def cleaned_text_checkpoint(current: DataFrame, pattern: str, fields: Sequence[s
 
 
 def listing_tfidf_weights(
-    current: DataFrame, stop_words: DataFrame, fields: Sequence[str] = PROSE_FIELDS, salts: int = DEFAULT_SALTS
+    current: DataFrame, stop_words: DataFrame, fields: Sequence[str] = PROSE_FIELDS, hot_terms: int = DEFAULT_HOT_TERMS
 ) -> DataFrame:
     prepared = cleaned_text_checkpoint(current, stop_pattern(stop_words), fields)
-    return term_weights(cleaned_documents(prepared, None, fields), salts)
+    return term_weights(cleaned_documents(prepared, None, fields), hot_terms)
 
 
 def tfidf_sum_table(
-    current: DataFrame, pattern: str | None, fields: Sequence[str] = PROSE_FIELDS, salts: int = DEFAULT_SALTS
+    current: DataFrame, pattern: str | None, fields: Sequence[str] = PROSE_FIELDS, hot_terms: int = DEFAULT_HOT_TERMS
 ) -> DataFrame:
     """id and ``<field>_tf_idf_sum`` for listings with at least one term (others are absent).
 
     ``pattern`` None means ``current`` already holds the cleaned fields as ``_clean_<field>``.
     """
     docs = cleaned_documents(current, pattern, fields)
-    return weight_sums(docs, list(fields), salts)
+    return weight_sums(docs, list(fields), hot_terms)
 
 
 def listing_tfidf_sums(
-    current: DataFrame, stop_words: DataFrame, fields: Sequence[str] = PROSE_FIELDS, salts: int = DEFAULT_SALTS
+    current: DataFrame, stop_words: DataFrame, fields: Sequence[str] = PROSE_FIELDS, hot_terms: int = DEFAULT_HOT_TERMS
 ) -> DataFrame:
     prepared = cleaned_text_checkpoint(current, stop_pattern(stop_words), fields)
-    sums = tfidf_sum_table(prepared, None, fields, salts)
+    sums = tfidf_sum_table(prepared, None, fields, hot_terms)
     names = [f"{f}_tf_idf_sum" for f in fields]
     return (
         prepared.select("id")
@@ -207,7 +206,7 @@ def listing_text_features(
     lexicon: DataFrame,
     stop_words: DataFrame,
     keep: Sequence[str] = (),
-    salts: int = DEFAULT_SALTS,
+    hot_terms: int = DEFAULT_HOT_TERMS,
 ) -> DataFrame:
     """The 45-feature table, one row per current listing (``keep`` adds listing columns).
 
@@ -226,7 +225,7 @@ def listing_text_features(
         *readability_columns(),
     )
     scores = sentiment_table(base, None, lexicon)
-    sums = tfidf_sum_table(base, None, PROSE_FIELDS, salts)
+    sums = tfidf_sum_table(base, None, PROSE_FIELDS, hot_terms)
     tfidf_names = [f"{f}_tf_idf_sum" for f in PROSE_FIELDS]
     joined = with_sentiment_defaults(row_features.join(scores, "id", "left").join(sums, "id", "left")).withColumns(
         {n: F.coalesce(F.col(n), F.lit(0.0)) for n in tfidf_names}
