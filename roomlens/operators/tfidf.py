@@ -7,8 +7,7 @@ null text is an empty document that still counts in N.  The weights are
     weight = raw / sqrt(sum of raw^2 over the document's terms)
 
 Plan: terms are exploded and counted per (id, field, term); document
-frequencies are a combinable aggregate per (field, term) and are written once
-(one row per vocabulary term).  A common term appears in a large share of all
+frequencies are a combinable aggregate per (field, term).  A common term appears in a large share of all
 documents, so the idf table meets the term rows in two parts.  With P (document,
 term) pairs in total, at most H terms can have a document frequency above P / H:
 those hot terms are broadcast (a proven bound of H rows), and every other term
@@ -21,7 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomlens.functions.text import terms
-from roomlens.session import materialize
 
 # At most this many terms are treated as hot (and broadcast) in the idf join.
 DEFAULT_HOT_TERMS = 100_000
@@ -46,13 +44,19 @@ def inverse_document_frequencies(docs: DataFrame, tf: DataFrame) -> DataFrame:
 
 
 def raw_weights(docs: DataFrame, hot_terms: int = DEFAULT_HOT_TERMS) -> DataFrame:
-    """(id, field, term, raw) before normalisation."""
+    """(id, field, term, raw) before normalisation.
+
+    The pair total P is a one-row aggregate joined to the vocabulary on a constant
+    key, so splitting hot from cold terms needs no extra job; the hot side holds at
+    most ``hot_terms`` rows by construction, which makes its broadcast safe.
+    """
     tf = term_frequencies(docs)
-    idf = materialize(inverse_document_frequencies(docs, tf), "idf")
-    pairs = idf.agg(F.sum("df")).first()[0] or 0
-    threshold = pairs / hot_terms
-    hot = idf.filter(F.col("df") > F.lit(threshold)).select("field", "term", F.col("idf").alias("_hot_idf"))
-    cold = idf.filter(F.col("df") <= F.lit(threshold)).select("field", "term", F.col("idf").alias("_cold_idf"))
+    idf = inverse_document_frequencies(docs, tf).withColumn("_one", F.lit(1))
+    total = idf.agg(F.sum("df").alias("_pairs")).withColumn("_one", F.lit(1))
+    ranked = idf.join(F.broadcast(total), "_one")
+    is_hot = F.col("df") * F.lit(hot_terms) > F.col("_pairs")
+    hot = ranked.filter(is_hot).select("field", "term", F.col("idf").alias("_hot_idf"))
+    cold = ranked.filter(~is_hot).select("field", "term", F.col("idf").alias("_cold_idf"))
     marked = tf.join(F.broadcast(hot), ["field", "term"], "left")
     hot_rows = marked.filter(F.col("_hot_idf").isNotNull()).select(
         "id", "field", "term", (F.col("tf") * F.col("_hot_idf")).alias("raw")
