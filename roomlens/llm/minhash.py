@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from roomlens.llm.components import connected
 from roomlens.llm.groups import whole_groups
+from roomlens.llm.idfilter import IdFilter
 from roomlens.llm.scratch import Scratch
 from roomlens.llm.words import hash_words, mix, slices
 
@@ -151,10 +152,10 @@ def _prune(near: Similarity):
     return run
 
 
-def _shingle_sets(words: int):
+def _shingle_sets(words: int, wanted: IdFilter):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch.filter(wanted.may_hold(batch.column("id"))), "text"):
                 hashes, bounds = hash_words(part.column("text"))
                 sets = [shingles(hashes[a:b], words).tobytes() for a, b in zip(bounds, bounds[1:])]
                 yield pa.record_batch({"id": part.column("id"), "shingles": pa.array(sets, pa.binary())})
@@ -228,12 +229,8 @@ def _links(texts: DataFrame, sets: DataFrame, near: Similarity, scratch: Scratch
         F.min("id").alias("hub"), F.max("id").alias("last"), F.count("*").alias("rows"), F.sum("n_shingles").alias("shingles")
     )
     members = scratch.keep(buckets.drop("n_shingles").join(shared.where("hub < last").drop("last"), "bucket"), "members")
-    shingled = scratch.keep(
-        texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(
-            _shingle_sets(near.words), "id long, shingles binary"
-        ),
-        "shingles",
-    )
+    wanted = IdFilter.of(members, "id")
+    shingled = scratch.keep(texts.mapInArrow(_shingle_sets(near.words, wanted), "id long, shingles binary"), "shingles")
     links = _confirmed(members.select(F.col("id").alias("a"), F.col("hub").alias("b")), sets, shingled, near, scratch)
     labelled = members.join(connected(links, scratch), "id", "left").withColumn("label", F.coalesce("label", "id"))
     apart = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
