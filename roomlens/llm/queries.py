@@ -2,11 +2,56 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomlens.llm.minhash import Similarity, near_duplicates
+from roomlens.llm.packing import pack_documents
+from roomlens.llm.quality import fit_grades, grade_texts
+from roomlens.llm.surrogates import replace_personal_data
+
+SURROGATE_KEY = "roomlens"
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/documents.parquet")
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """The content of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graded ratings from the labels: 2 for good and not toxic, 1 for one of both, 0 for neither."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return labels.select("doc_id", (F.col("quality") + 1 - F.col("toxic")).alias("grade"))
+
+
+def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good is each document, on a scale from 0 to 2, and how likely is it at least 1 or 2?"""
+    docs = _documents(spark, data_dir)
+    graded = grade_texts(docs.select("doc_id", "text"), fit_grades(docs, ratings(spark, data_dir), levels=3))
+    tails = F.col("tail_probabilities")
+    return graded.select(
+        "doc_id", "expected_grade", tails[0].alias("p_fair"), tails[1].alias("p_good"), (tails[1] >= 0.5).alias("kept")
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies (85 % of their 5-word shingles shared) of which?"""
-    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), Similarity(words=5, threshold=0.85))
+    return near_duplicates(_documents(spark, data_dir), Similarity(words=5, threshold=0.85))
+
+
+def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with made-up values in place of personal data and secrets."""
+    return replace_personal_data(_documents(spark, data_dir), SURROGATE_KEY)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens lie in sequences of 4096, similar documents side by side."""
+    pieces = pack_documents(_documents(spark, data_dir), tokenizer_file())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -24,7 +24,7 @@ class Scratch:
         """Writes ``df`` once and returns the written table."""
         self._count += 1
         path = f"{self.root}/{self._count:03d}-{name}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         kept = self.spark.read.schema(df.schema).parquet(path)
         self._paths[id(kept)] = path
         return kept

@@ -54,8 +54,13 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), offsets
 
 
-def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the bounds of each row's words among them."""
+def hash_words(
+    texts: pa.Array, separators: bytes = WHITE_SPACE, prefix: int | None = None, suffix: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the bounds of each row's words among them.
+
+    With ``prefix`` or ``suffix``, only so many first or last bytes of each word count.
+    """
     data, offsets = text_buffers(texts)
     codes, hashes, places = byte_codes(separators), [], []
     at, end, window = int(offsets[0]), int(offsets[-1]), _WINDOW
@@ -81,6 +86,10 @@ def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> tuple[np.nda
         closes[:-1] = opens[1:-1] | ~word[1:]
         closes[edges[edges > 0] - 1] = True
         last = np.flatnonzero(word & closes)
+        if prefix is not None:
+            last = np.minimum(last, first + prefix - 1)
+        if suffix is not None:
+            first = np.maximum(first, last - suffix + 1)
         up, down = _powers(1 << max(20, (len(code) - 1).bit_length()))
         sums = np.cumsum(code * up[: len(code)])
         before = np.where(first > 0, sums[first - 1], np.uint64(0))
