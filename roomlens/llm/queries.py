@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomlens.llm.extract import extract_main_text
 from roomlens.llm.minhash import Similarity, near_duplicates
 from roomlens.llm.packing import pack_documents
 from roomlens.llm.quality import fit_grades, grade_texts
+from roomlens.llm.sharding import kd_shards
 from roomlens.llm.surrogates import replace_personal_data
 
 SURROGATE_KEY = "roomlens"
@@ -55,3 +57,28 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's tokens lie in sequences of 4096, similar documents side by side."""
     pieces = pack_documents(_documents(spark, data_dir), tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 24 shards of near equal bytes, each holding texts alike in length, word length and line length.
+
+    All copies of a text have the same measures, and so share a shard where its size allows.
+    """
+    text = F.coalesce("text", F.lit(""))
+    rows = _documents(spark, data_dir).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash"),
+        *((F.char_length(text) - F.char_length(F.replace(text, F.lit(mark)))).alias(k) for k, mark in (("blanks", " "), ("breaks", "\n"))),
+    )
+    length = F.log1p("size")
+    dimensions = [length, length - F.log1p("blanks"), length - F.log1p("breaks")]
+    placed = kd_shards(rows, "size", dimensions, group="text_hash", id="doc_id", shards=24)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without menus, adverts and other parts around it."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return extract_main_text(pages.select("page_id", "url", "html")).select("page_id", "url", "text", "n_chars")
