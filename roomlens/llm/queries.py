@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomlens.llm.extract import extract_main_text
+from roomlens.llm.language_model import cross_entropy_difference
 from roomlens.llm.minhash import Similarity, near_duplicates
 from roomlens.llm.packing import pack_documents
 from roomlens.llm.quality import fit_grades, grade_texts
@@ -82,3 +83,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without menus, adverts and other parts around it."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     return extract_main_text(pages.select("page_id", "url", "html")).select("page_id", "url", "text", "n_chars")
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more does each document read like the documents rated good than like the whole corpus?"""
+    good = ratings(spark, data_dir).where("grade = 2")
+    return cross_entropy_difference(_documents(spark, data_dir), good)
