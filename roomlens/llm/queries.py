@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from roomlens.llm.extract import extract_main_text
 from roomlens.llm.language_model import cross_entropy_difference
 from roomlens.llm.minhash import Similarity, near_duplicates
+from roomlens.llm.neighbours import nearest_neighbours
 from roomlens.llm.packing import pack_documents
 from roomlens.llm.quality import fit_grades, grade_texts
 from roomlens.llm.sharding import kd_shards
 from roomlens.llm.surrogates import replace_personal_data
+from roomlens.llm.vector_graph import near_vectors
 
 SURROGATE_KEY = "roomlens"
 
@@ -89,3 +91,14 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more does each document read like the documents rated good than like the whole corpus?"""
     good = ratings(spark, data_dir).where("grade = 2")
     return cross_entropy_difference(_documents(spark, data_dir), good)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    table = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=20)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which embeddings have a cosine of 0.9 or more with which?"""
+    return near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), threshold=0.9)
