@@ -13,6 +13,7 @@ from roomlens.llm.minhash import Similarity, near_duplicates
 from roomlens.llm.neighbours import nearest_neighbours
 from roomlens.llm.packing import pack_documents
 from roomlens.llm.quality import fit_grades, grade_texts
+from roomlens.llm.segmentation import segment
 from roomlens.llm.sharding import kd_shards
 from roomlens.llm.surrogates import replace_personal_data
 from roomlens.llm.vector_graph import near_vectors
@@ -102,3 +103,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which embeddings have a cosine of 0.9 or more with which?"""
     return near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), threshold=0.9)
+
+
+def segmented_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four best segmentations of each document into subword pieces: score, length and checksum of each."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        found = segment(_documents(spark, data_dir), file.read(), best=4)
+    return found.select("doc_id", "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), "exact")
