@@ -26,7 +26,7 @@ from roomlens.llm.scratch import Scratch
 from roomlens.llm.words import NOT_WORD_ASCII, hash_words, mix, slices
 
 _PAIRS_PER_RANGE = 4_000_000
-_BLOCK_DOCS = 500
+_BLOCK_DOCS = 200
 
 
 class _Model:
@@ -89,6 +89,17 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _tight(numbers: np.ndarray) -> bytes:
+    """Non-negative numbers in the narrowest type that holds them, after a byte with its width."""
+    kind = np.min_scalar_type(int(numbers.max()) if len(numbers) else 0)
+    return bytes([kind.itemsize]) + numbers.astype(kind).tobytes()
+
+
+def _loose(value: pa.Scalar) -> np.ndarray:
+    data = np.frombuffer(value.as_buffer(), np.uint8)
+    return data[1:].view(f"u{data[0]}")
+
+
 def _blocks(model: _Model, ranges: int, scored: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +111,7 @@ def _blocks(model: _Model, ranges: int, scored: bool):
                 cuts = np.searchsorted(owner[order], np.arange(ranges + 1))
                 block = part.column("row")[0].as_py()
                 rows = [
-                    (block, r, pairs[order[a:b]].tobytes(), times[order[a:b]].astype(np.uint32).tobytes(), None)
+                    (block, r, pairs[order[a:b]].tobytes(), _tight(times[order[a:b]]), None)
                     for r, (a, b) in enumerate(zip(cuts, cuts[1:]))
                     if b > a
                 ]
@@ -110,7 +121,7 @@ def _blocks(model: _Model, ranges: int, scored: bool):
                     ids = part.column("id")
                     known = np.asarray(ids.is_valid()).tobytes()
                     ids = ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).tobytes()
-                    rows.append((block, -1, rank[place].tobytes(), bounds.astype(np.int64).tobytes(), ids + known))
+                    rows.append((block, -1, _tight(rank[place]), bounds.astype(np.int64).tobytes(), ids + known))
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), _PART.types)], schema=_PART) if rows else _PART.empty_table().to_batches()[0]
 
     return run
@@ -129,7 +140,7 @@ def _answer(model: _Model):
         for table, bounds in whole_groups(batches, "part"):
             for start, stop in zip(bounds, bounds[1:]):
                 group = table.slice(start, stop - start)
-                pairs, times = _numbers(group.column("pairs"), np.uint32), _numbers(group.column("counts"), np.uint32)
+                pairs, times = _numbers(group.column("pairs"), np.uint32), [_loose(x) for x in group.column("counts")]
                 target = group.column("target").to_numpy()
                 distinct, place = np.unique(np.concatenate(pairs), return_inverse=True)
                 from_target = np.repeat(target, [len(p) for p in pairs])
@@ -152,7 +163,7 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, groups in whole_groups(batches, "block"):
         for start, stop in zip(groups, groups[1:]):
             group = table.slice(start, stop - start)  # sorted by part: first the block itself, then its answers
-            ranks, bounds = (np.frombuffer(group.column(c)[0].as_buffer(), k) for c, k in (("pairs", np.uint32), ("counts", np.int64)))
+            ranks, bounds = _loose(group.column("pairs")[0]), np.frombuffer(group.column("counts")[0].as_buffer(), np.int64)
             loss = np.concatenate([np.empty(0, np.float32), *_numbers(group.column("pairs")[1:], np.float32)])
             sums = np.concatenate([[0], np.cumsum(loss[ranks], dtype=np.float64)])
             words, rows = np.diff(bounds), len(bounds) - 1
