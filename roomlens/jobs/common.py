@@ -29,7 +29,7 @@ def busiest_outline_names(spark: SparkSession, data_dir: str, n: int = 1) -> lis
     lst = market_listings(t.listings, t.area_recodes, ["id", "neighbourhood"])
     vtx = market_vertices(t.area_vertices, t.area_recodes)
     per_key = lst.groupBy(F.col("listing_key").alias("area_key")).agg(F.count(F.lit(1)).alias("_n"))
-    names = vtx.select("pri_neigh", "area_key").distinct().join(F.broadcast(per_key), "area_key", "left")
+    names = vtx.select("pri_neigh", "area_key").distinct().join(per_key, "area_key", "left")
     rows = (
         names.select("pri_neigh", F.coalesce(F.col("_n"), F.lit(0)).alias("_n"))
         .orderBy(F.col("_n").desc(), F.col("pri_neigh").asc())

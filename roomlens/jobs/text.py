@@ -78,12 +78,13 @@ def listing_text_features(spark: SparkSession, data_dir: str, output: str | None
 def export_listing_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Writes the feature table as headed CSV with a contiguous zero-based row index in id order.
 
-    Returns (row_index, id) read back from the written files.
+    The part files, read by name, hold the rows in that order.  Returns (row_index, id) read back from the written files.
     """
     t = tables(spark, data_dir)
     features = T.listing_text_features(current(spark, data_dir, ["id", *PROSE_FIELDS]), t.lexicon, t.stop_words)
     path = output or new_output_dir(spark, "export_listing_features")
-    write_csv(with_row_index(features, "id"), path)
+    indexed = with_row_index(features, "id")
+    write_csv(indexed.repartitionByRange("row_index").sortWithinPartitions("row_index"), path)
     back = spark.read.option("header", True).schema(
         "row_index bigint, id bigint"
     ).option("enforceSchema", True).csv(path)

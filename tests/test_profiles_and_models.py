@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import os
 
@@ -155,6 +156,15 @@ def test_export_has_contiguous_index_in_id_order(spark, data_root):
     assert [r["id"] for r in sorted(rows, key=lambda r: r["row_index"])] == ids
 
 
+def test_export_files_are_in_index_order(spark, data_root, tmp_path):
+    text.export_listing_features(spark, _dir(data_root), output=str(tmp_path / "features"))
+    index = []
+    for part in sorted((tmp_path / "features").glob("part-*.csv")):
+        with open(part, encoding="utf-8", newline="") as file:
+            index += [int(row["row_index"]) for row in csv.DictReader(file)]
+    assert index == list(range(len(index))) and index
+
+
 def test_profile_on_odd_data_is_scaled_and_complete(spark, data_root):
     data_dir = _dir(data_root, "odd")
     wide_rows = words.neighbourhood_text_profile(spark, data_dir).collect()
