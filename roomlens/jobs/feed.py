@@ -121,3 +121,21 @@ def host_response_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         current(spark, data_dir, ["id", "neighbourhood_cleansed", "host_response_time", "host_response_rate",
                                   "host_acceptance_rate"])
     )
+
+
+def superhost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do superhosts ask more, and are they rated better, than other hosts of the same neighbourhood?"""
+    return trends.superhost_comparison(
+        current(spark, data_dir, ["id", "neighbourhood_cleansed", "host_id", "host_is_superhost", "price",
+                                  "review_scores_rating", "reviews_per_month"])
+    )
+
+
+def amenity_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which amenities do a neighbourhood's listings offer, and at what price?"""
+    return trends.amenity_breakdown(current(spark, data_dir, ["id", "neighbourhood_cleansed", "amenities", "price"]))
+
+
+def listing_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings came, stayed, returned and went between scrapes?"""
+    return trends.listing_turnover(_feed(spark, data_dir))

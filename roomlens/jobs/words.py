@@ -67,10 +67,12 @@ def _chosen(spark: SparkSession, data_dir: str, neighbourhoods: Sequence[str] |
     return spark.createDataFrame([(n,) for n in neighbourhoods], "neighbourhood string")
 
 
-def _wide(spark: SparkSession, data_dir: str, neighbourhoods: Sequence[str] | None) -> DataFrame:
+def _wide(
+    spark: SparkSession, data_dir: str, neighbourhoods: Sequence[str] | None, features: Sequence[str] = P.PROFILE_FEATURES
+) -> DataFrame:
     t = tables(spark, data_dir)
     return P.neighbourhood_text_profile(
-        current(spark, data_dir, PROFILE_COLUMNS), t.lexicon, t.stop_words, _chosen(spark, data_dir, neighbourhoods)
+        current(spark, data_dir, PROFILE_COLUMNS), t.lexicon, t.stop_words, _chosen(spark, data_dir, neighbourhoods), features
     )
 
 
@@ -87,8 +89,10 @@ def profile_long(
     return _written(spark, P.profile_long(_wide(spark, data_dir, neighbourhoods)), output, "profile_long")
 
 
-def _by_field(spark: SparkSession, data_dir: str, neighbourhoods: Sequence[str] | None) -> DataFrame:
-    return P.profile_by_field(P.profile_long(_wide(spark, data_dir, neighbourhoods)))
+def _by_field(
+    spark: SparkSession, data_dir: str, neighbourhoods: Sequence[str] | None, features: Sequence[str] = P.PROFILE_FEATURES
+) -> DataFrame:
+    return P.profile_by_field(P.profile_long(_wide(spark, data_dir, neighbourhoods, features)))
 
 
 def profile_by_field(
@@ -102,7 +106,7 @@ def profile_by_field(
 
 def _score_vs_reviews(spark, data_dir, field, neighbourhoods, metric):
     return P.score_vs_outcome(
-        _by_field(spark, data_dir, neighbourhoods), field, metric, "score", "reviews_per_month",
+        _by_field(spark, data_dir, neighbourhoods, [P.feature_name(field, metric)]), field, metric, "score", "reviews_per_month",
         "score_sum", "reviews_sum",
     )
 
@@ -124,14 +128,16 @@ def description_score_vs_reviews(
 
 def name_metric_vs_price(spark: SparkSession, data_dir: str, neighbourhoods=None, metric: str = "length_of_") -> DataFrame:
     return P.score_vs_outcome(
-        _by_field(spark, data_dir, neighbourhoods), "name", metric, "value", "price", "value_sum", "price_sum"
+        _by_field(spark, data_dir, neighbourhoods, [P.feature_name("name", metric)]),
+        "name", metric, "value", "price", "value_sum", "price_sum",
     )
 
 
 def metric_bins(
     spark: SparkSession, data_dir: str, neighbourhoods=None, size: float = 0.166, origin: float = 0.0
 ) -> DataFrame:
-    return P.metric_bins(_wide(spark, data_dir, neighbourhoods), size, origin)
+    lengths = [P.feature_name(field, "length_of_") for field in ("name", "summary")]
+    return P.metric_bins(_wide(spark, data_dir, neighbourhoods, lengths), size, origin)
 
 
 def area_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:

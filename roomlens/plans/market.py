@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from roomlens.functions.values import parse_money
 from roomlens.operators.aggregates import exact_mean, measure_rows, sole, sole_value
-from roomlens.operators.bounded import local_copy
+from roomlens.operators.bounded import local_copy, row_count_at_most
 from roomlens.operators.joins import join_dimension, salted_join
 from roomlens.plans.listings import current_listings
 
@@ -144,8 +144,8 @@ def market_vertices(vertices: DataFrame, recodes: DataFrame) -> DataFrame:
 
 
 def _bounded(vtx: DataFrame) -> bool:
-    """True when the outline table is the proven-small local copy (it then reads no files)."""
-    return not vtx.inputFiles()
+    """True when the outline table reads no files and a bounded count proves it small."""
+    return not vtx.inputFiles() and row_count_at_most(vtx, MAX_OUTLINE_ROWS) is not None
 
 
 def _bc(df: DataFrame, vtx: DataFrame) -> DataFrame:

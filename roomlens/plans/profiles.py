@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomlens.functions.text import LENGTH_NAMES
 from roomlens.functions.values import parse_money
 from roomlens.operators.aggregates import exact_mean, minmax_scale
 from roomlens.plans import text as T
@@ -49,19 +50,33 @@ METRIC_LABELS = {
 }
 
 
+def feature_name(field: str, metric: str) -> str:
+    """The profile feature of a field and a metric family."""
+    return LENGTH_NAMES[field] if metric == "length_of_" else f"{field}{metric}"
+
+
 def profile_features(
-    current: DataFrame, lexicon: DataFrame, stop_words: DataFrame, chosen: DataFrame | None = None
+    current: DataFrame,
+    lexicon: DataFrame,
+    stop_words: DataFrame,
+    chosen: DataFrame | None = None,
+    features: Sequence[str] = PROFILE_FEATURES,
 ) -> DataFrame:
-    """The 15 profile features and three outcomes for current listings of the chosen areas.
+    """Profile features and three outcomes for current listings of the chosen areas.
+
+    Only what ``features`` need is computed: lengths and readability clean no text.
 
     ``chosen`` is a one-column table ``neighbourhood`` of neighbourhood_cleansed names
     (None: every area).
     """
-    pattern = T.stop_pattern(stop_words)
-    # every current listing is needed for document frequencies; clean them once
-    prepared = T.cleaned_text_checkpoint(
-        current, pattern, PROFILE_FIELDS, ["neighbourhood_cleansed", *OUTCOMES]
-    )
+    scored = [f for f in PROFILE_FIELDS if {f"{f}_polarity", f"{f}_subjectivity"} & set(features)]
+    weighted = [f for f in PROFILE_FIELDS if f"{f}_tf_idf_sum" in features]
+    prepared = current
+    if scored or weighted:
+        # every current listing is needed for document frequencies; clean them once
+        prepared = T.cleaned_text_checkpoint(
+            current, T.stop_pattern(stop_words), PROFILE_FIELDS, ["neighbourhood_cleansed", *OUTCOMES]
+        )
     mine = prepared
     if chosen is not None:
         names = chosen.select(F.col("neighbourhood").alias("neighbourhood_cleansed")).distinct()
@@ -75,15 +90,17 @@ def profile_features(
         *T.length_columns(PROFILE_FIELDS),
         *T.readability_columns(PROFILE_FIELDS),
     )
-    scores = T.sentiment_table(mine, None, lexicon, PROFILE_FIELDS)
-    row = T.with_sentiment_defaults(row.join(scores, "id", "left"), PROFILE_FIELDS)
-    sums = T.tfidf_sum_table(prepared, None, PROFILE_FIELDS)
-    if chosen is not None:
-        sums = sums.join(mine.select("id"), "id", "left_semi")
-    joined = row.join(sums, "id", "left").withColumns(
-        {f"{f}_tf_idf_sum": F.coalesce(F.col(f"{f}_tf_idf_sum"), F.lit(0.0)) for f in PROFILE_FIELDS}
-    )
-    return joined.select("id", "neighbourhood_cleansed", *PROFILE_FEATURES, *OUTCOMES)
+    if scored:
+        scores = T.sentiment_table(mine, None, lexicon, scored)
+        row = T.with_sentiment_defaults(row.join(scores, "id", "left"), scored)
+    if weighted:
+        sums = T.tfidf_sum_table(prepared, None, weighted)
+        if chosen is not None:
+            sums = sums.join(mine.select("id"), "id", "left_semi")
+        row = row.join(sums, "id", "left").withColumns(
+            {f"{f}_tf_idf_sum": F.coalesce(F.col(f"{f}_tf_idf_sum"), F.lit(0.0)) for f in weighted}
+        )
+    return row.select("id", "neighbourhood_cleansed", *features, *OUTCOMES)
 
 
 def area_means(features: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -94,17 +111,22 @@ def area_means(features: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def neighbourhood_text_profile(
-    current: DataFrame, lexicon: DataFrame, stop_words: DataFrame, chosen: DataFrame
+    current: DataFrame,
+    lexicon: DataFrame,
+    stop_words: DataFrame,
+    chosen: DataFrame,
+    features: Sequence[str] = PROFILE_FEATURES,
 ) -> DataFrame:
-    """Wide profile: per chosen area the means of 15 features and 3 outcomes, min-max scaled."""
-    means = area_means(profile_features(current, lexicon, stop_words, chosen), PROFILE_FEATURES + OUTCOMES)
-    columns = PROFILE_FEATURES + OUTCOMES
+    """Wide profile: per chosen area the means of the features and 3 outcomes, min-max scaled."""
+    columns = [*features, *OUTCOMES]
+    means = area_means(profile_features(current, lexicon, stop_words, chosen, features), columns)
     return minmax_scale(means.select("neighbourhood", *columns), columns)
 
 
 def profile_long(wide: DataFrame) -> DataFrame:
-    """One row per (neighbourhood, metric) of the 15 features; outcomes repeat on every row."""
-    long = wide.unpivot(["neighbourhood", *OUTCOMES], PROFILE_FEATURES, "metric", "value")
+    """One row per (neighbourhood, metric) of the features in ``wide``; outcomes repeat on every row."""
+    features = [c for c in PROFILE_FEATURES if c in wide.columns]
+    long = wide.unpivot(["neighbourhood", *OUTCOMES], features, "metric", "value")
     return long.select(
         "neighbourhood", "metric", F.round(F.col("value"), 9).alias("value"), *OUTCOMES
     )

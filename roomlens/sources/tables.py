@@ -3,7 +3,7 @@
 A data folder holds one Parquet data set per table, named ``<table>.parquet``:
 ``listings`` (the scraped feed), ``area_vertices`` (outline vertices),
 ``area_recodes`` (name recodes applied before listings meet outlines),
-``lexicon`` (sentiment lexicon) and ``stop_words``.
+``lexicon`` (sentiment lexicon), ``stop_words`` and ``calendar`` (booking calendars).
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ AREA_VERTICES = "area_vertices"
 AREA_RECODES = "area_recodes"
 LEXICON = "lexicon"
 STOP_WORDS = "stop_words"
+CALENDAR = "calendar"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -53,3 +54,7 @@ class Tables:
     @property
     def stop_words(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, STOP_WORDS)
+
+    @property
+    def calendar(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, CALENDAR)

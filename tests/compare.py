@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["listings", "area_vertices", "area_recodes", "lexicon", "stop_words"]
+TABLES = ["listings", "area_vertices", "area_recodes", "lexicon", "stop_words", "calendar"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

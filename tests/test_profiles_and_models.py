@@ -178,3 +178,21 @@ def test_profile_on_odd_data_is_scaled_and_complete(spark, data_root):
             assert min(got) == 0 and max(got) == 1
         else:
             assert got == []
+
+
+@pytest.mark.parametrize(
+    "job, field, metric, value, outcome",
+    [
+        (words.name_score_vs_reviews, "name", "length_of_", "score", "reviews_per_month"),
+        (words.summary_score_vs_reviews, "summary", "_polarity", "score", "reviews_per_month"),
+        (words.description_score_vs_reviews, "description", "_tf_idf_sum", "score", "reviews_per_month"),
+        (words.name_metric_vs_price, "name", "_ARI", "value", "price"),
+    ],
+)
+def test_single_metric_reports_agree_with_the_whole_profile(spark, data_root, job, field, metric, value, outcome):
+    rows = words.profile_by_field(spark, _dir(data_root)).where(f"field = '{field}' AND metric = '{metric}'").collect()
+    expected = {r["neighbourhood"]: (r[value], r[outcome]) for r in rows}
+    got = {r[0]: (r[1], r[2]) for r in job(spark, _dir(data_root), metric=metric).collect()}
+    assert len(expected) > 1 and got.keys() == expected.keys()
+    for area, pair in expected.items():
+        assert got[area] == pytest.approx(pair)

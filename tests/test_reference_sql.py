@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from roomlens.jobs import feed, market, text
-from roomlens.plans import feed_sql, market_sql, text_sql, trends_sql
+from roomlens.jobs import calendar, feed, market, text
+from roomlens.plans import calendar_sql, feed_sql, market_sql, text_sql, trends_sql
 from tests.compare import assert_same_rows, duck
 
 CASES = {
@@ -51,6 +51,11 @@ CASES = {
     "listing_price_changes": (feed.listing_price_changes, trends_sql.LISTING_PRICE_CHANGES_SQL),
     "review_score_profile": (feed.review_score_profile, trends_sql.REVIEW_SCORE_PROFILE_SQL),
     "host_response_stats": (feed.host_response_stats, trends_sql.HOST_RESPONSE_STATS_SQL),
+    "superhost_comparison": (feed.superhost_comparison, trends_sql.SUPERHOST_COMPARISON_SQL),
+    "amenity_breakdown": (feed.amenity_breakdown, trends_sql.AMENITY_BREAKDOWN_SQL),
+    "listing_turnover": (feed.listing_turnover, trends_sql.LISTING_TURNOVER_SQL),
+    "calendar_availability": (calendar.calendar_availability, calendar_sql.CALENDAR_AVAILABILITY_SQL),
+    "seasonal_prices": (calendar.seasonal_prices, calendar_sql.SEASONAL_PRICES_SQL),
 }
 
 
