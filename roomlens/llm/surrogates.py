@@ -2,8 +2,9 @@
 
 A value's surrogate is a keyed one-to-one mapping of its characters: digits become
 digits, letters become letters of the same script and case, vowels stay vowels, marks
-stay in place.  The same value has the same surrogate in every document, and different
-values have different ones.  Given names map to names of the same gender and script.
+stay in place.  The same value has the same surrogate in every document, different
+values have different ones, and none keeps its own: the mapping sees to that by itself,
+whatever else the documents hold.  Given names map to names of the same gender and script.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
-from collections.abc import Iterator
+import unicodedata
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -35,16 +38,43 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora".split
 # Letters that map among themselves.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 
-_SYMBOLS = {letter: (alphabet, place) for alphabet in ALPHABETS for place, letter in enumerate(alphabet)}
-_HEX_SYMBOLS = {digit: ("0123456789abcdef", place) for place, digit in enumerate("0123456789abcdef")}
+
+def _symbols(alphabets: list[str]) -> dict[str, tuple[str, int, bool]]:
+    """Alphabet, place and whether it is a capital, of each letter that has others to change with."""
+    lower = {letter: (alphabet, place, False) for alphabet in alphabets if len(alphabet) > 1 for place, letter in enumerate(alphabet)}
+    return {letter.upper(): (alphabet, place, True) for letter, (alphabet, place, _) in lower.items() if _has_capital(letter)} | lower
+
+
+def _has_capital(letter: str) -> bool:
+    capital = letter.upper()
+    return len(capital) == 1 and capital != letter and capital.lower() == letter
+
+
+def _other_alphabets() -> list[str]:
+    """Digits and letters of all other scripts, in groups that lie close together in Unicode."""
+    groups, known = defaultdict(str), set("".join(ALPHABETS))
+    for letter in map(chr, range(128, 0x32000)):
+        if letter.isdecimal():
+            groups["digits", ord(letter) - unicodedata.decimal(letter)] += letter
+        elif letter.isalpha() and letter == letter.lower() and letter not in known:
+            groups[_has_capital(letter), ord(letter) // 128] += letter
+    return list(groups.values())
+
+
+_SYMBOLS = _symbols(ALPHABETS)
+_ALL_SYMBOLS = _symbols(ALPHABETS + _other_alphabets())
+_HEX_SYMBOLS = {False: _symbols(["0123456789abcdef"]), True: _symbols(["0123456789ABCDEF"])}
 _HEX = re.compile(r"""["']?(?:[0-9a-f]+|[0-9A-F]+)["']?""")
 _NAMES = {name: names for names in GIVEN_NAMES.values() for name in names}
 _WORD = r"[^\W\d_][^\W\d_'’-]+"
+# Lines to fill in, rules of dashes and sentences in scripts without blanks are no secrets: those hold eight letters or digits of ALPHABETS.
+_LETTERS = "".join(_SYMBOLS)
+_SECRET = rf"(?=[\"']?(?:(?:[^\W{_LETTERS}]|[/+-])*[{_LETTERS}]){{8}})[\"']?[\w/+-]{{16,}}[\"']?"
 _PATTERN = re.compile(
     "|".join(
         (
             r"(?P<email>(?<![\w.+%-])[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)",
-            r"(?P<secret>(?<=[=:] )[\"']?[\w/+-]{16,}[\"']?|(?<=[=:])[\"']?[\w/+-]{16,}[\"']?"
+            rf"(?P<secret>(?<=[=:] ){_SECRET}|(?<=[=:]){_SECRET}"
             r"|\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\bgh[pousr]_\w{20,}|\bsk[-_][\w-]{16,}|\bxox[abps]-[\w-]{10,})",
             r"(?P<address>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d))",
             r"(?P<account>\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?\b)",
@@ -69,7 +99,6 @@ class Surrogates:
     """Chooses surrogates under a secret key."""
 
     key: str
-    salt: int = 0
 
     def replace(self, text: str) -> tuple[str, list[tuple[str, str, str]]]:
         """The text with surrogates, and each found (kind, value, surrogate) in order."""
@@ -77,21 +106,24 @@ class Surrogates:
 
         def swap(match: re.Match) -> str:
             kind, value = next((k, v) for k, v in match.groupdict().items() if v is not None and k != "gap")
-            found.append((kind, value, self.of(kind, value)))
-            return found[-1][2]
+            if (surrogate := self.of(kind, value)) != value:
+                found.append((kind, value, surrogate))
+            return surrogate
 
         return (_PATTERN.sub(swap, text) if _may_hold(text) else text), found
 
     def of(self, kind: str, value: str) -> str:
         if kind == "name":
             return " ".join(self._name(word) for word in value.split(" "))
-        if kind == "address":
-            parts = self._permute("address", [int(x) for x in value.split(".")], [256] * 4)
-            return ".".join(map(str, parts))
-        if kind == "card" and _luhn(value) == 0:
-            last = max(i for i, c in enumerate(value) if c.isdigit())
-            body = self._letters(kind, value[:last])
-            return body + str(-_luhn(body + "0" + value[last + 1 :]) % 10) + value[last + 1 :]
+        if kind == "address" and value.isascii():
+            parts = value.split(".")
+            padded = [len(part) == 2 and part[0] == "0" for part in parts]
+            numbers = self._permute(kind, [int(part) for part in parts], [10 if zero else 256 for zero in padded])
+            return ".".join("0" * zero + str(number) for zero, number in zip(padded, numbers))
+        if kind == "card":
+            body = self._letters(kind, value[:-1])
+            digits = _ALL_SYMBOLS[value[-1]][0]
+            return body + digits[(_luhn(value) - _luhn(body + "0")) % 10]
         if kind == "phone" and (country := re.match(r"\+\d{1,3}(?=\D)", value)):
             return country[0] + self._letters(kind, value[country.end() :])
         return self._letters(kind, value)
@@ -101,30 +133,46 @@ class Surrogates:
             return word
         if names := _NAMES.get(word):
             return names[self._permute("given name", [names.index(word)], [len(names)])[0]]
-        return self._letters("name", word)
+        word = self._letters("name", word)
+        while word in _NAMES or word in TITLES:  # those are surrogates of each other, or stay
+            word = self._letters("name", word)
+        return word
 
     def _letters(self, kind: str, value: str) -> str:
-        known = _HEX_SYMBOLS if kind == "secret" and _HEX.fullmatch(value) else _SYMBOLS
-        symbols = [(i, c.isupper(), *known[c.lower()]) for i, c in enumerate(value) if c.lower() in known]
-        places = self._permute(kind, [s[3] for s in symbols], [len(s[2]) for s in symbols])
+        known = _ALL_SYMBOLS
+        if kind == "secret":
+            known = _HEX_SYMBOLS[value.isupper()] if _HEX.fullmatch(value) else _SYMBOLS
+        symbols = [(i, *known[c]) for i, c in enumerate(value) if c in known]
+        places = self._permute(kind, [s[2] for s in symbols], [len(s[1]) for s in symbols])
         out = list(value)
-        for (i, upper, alphabet, _), place in zip(symbols, places):
+        for (i, alphabet, _, upper), place in zip(symbols, places):
             out[i] = alphabet[place].upper() if upper else alphabet[place]
         return "".join(out)
 
     def _permute(self, kind: str, values: list[int], sizes: list[int]) -> list[int]:
-        """A keyed one-to-one map of number lists with the given bounds: alternate halves are shifted by the other's hash."""
+        """A keyed one-to-one map of number lists with the given bounds that leaves no list as it is.
+
+        The numbers are mixed, the first one is moved on, and the mixing is undone: what
+        differs when mixed differs afterwards too.
+        """
+        if not values:
+            return []
+        turns = range(8 if len(values) > 1 else 0)
+        mixed = self._mix(kind, values, sizes, turns, 1)
+        step = int.from_bytes(_digest(self.key, f"{kind}|{sizes}".encode())[:8], "little")
+        mixed[0] = (mixed[0] + 1 + step % (sizes[0] - 1)) % sizes[0]
+        return self._mix(kind, mixed, sizes, reversed(turns), -1)
+
+    def _mix(self, kind: str, values: list[int], sizes: list[int], turns: Iterable[int], sign: int) -> list[int]:
+        """Shifts alternate halves by the other's hash, or back with ``sign`` -1 and the turns reversed."""
         values, half = list(values), len(values) // 2
-        for turn in range(8 if half else 1):
+        for turn in turns:
             low, high = (0, half) if turn % 2 else (half, len(values))
             rest = values[high:] if turn % 2 else values[:low]
-            message = f"{self.salt}|{kind}|{turn}|{sizes}|{rest}".encode()
-            stream = hashlib.shake_128(_digest(self.key, message)).digest(4 * (high - low))
+            stream = hashlib.shake_128(_digest(self.key, f"{kind}|{turn}|{sizes}|{rest}".encode())).digest(4 * (high - low))
             for k in range(low, high):
                 shift = int.from_bytes(stream[4 * (k - low) : 4 * (k - low) + 4], "little")
-                if not half:
-                    shift = 1 + shift % max(1, sizes[k] - 1)
-                values[k] = (values[k] + shift) % sizes[k]
+                values[k] = (values[k] + sign * shift) % sizes[k]
         return values
 
 
@@ -138,33 +186,6 @@ def _luhn(number: str) -> int:
     return sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(digits)) % 10
 
 
-def _entities(chosen: Surrogates):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = {x for text in batch.column(0).to_pylist() if text for x in chosen.replace(text)[1]}
-            yield pa.record_batch([pa.array(column, pa.string()) for column in zip(*found)] or [[], [], []], schema=_FOUND)
-
-    return run
-
-
-_FOUND = pa.schema([("kind", pa.string()), ("value", pa.string()), ("surrogate", pa.string())])
-
-
-def choose_surrogates(docs: DataFrame, key: str, text: str = "text", salts: int = 8) -> Surrogates:
-    """The first salt under which no two values in ``docs`` share a surrogate and none keeps its own.
-
-    Values that differ only in case or in separating marks may be the same person's; they
-    have surrogates that differ in the same way.
-    """
-    for salt in range(salts):
-        chosen = Surrogates(key, salt)
-        found = docs.select(F.col(text)).mapInArrow(_entities(chosen), "kind string, value string, surrogate string")
-        clash = found.groupBy("kind", "surrogate").agg(F.min("value").alias("low"), F.max("value").alias("high"))
-        if clash.where("low <> high OR (kind <> 'name' AND surrogate = low)").isEmpty():
-            return chosen
-    raise ValueError(f"surrogates clash under each of {salts} salts")
-
-
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with surrogates in the text column, and a column ``replaced`` of what was found where.
 
@@ -172,7 +193,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
     the value itself.  Texts without findings stay as they are, null texts stay null and
     list nothing.  Other columns are kept; one named ``replaced`` is overwritten.
     """
-    chosen = choose_surrogates(docs, key, text)
+    chosen = Surrogates(key)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

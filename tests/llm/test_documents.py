@@ -102,6 +102,29 @@ def test_surrogates_keep_form_and_identity():
         assert len({chosen.of("phone", f"{n:04d}") for n in range(total)}) == total
 
 
+def test_lines_without_letters_are_no_secrets(spark):
+    # Made up for the test: a form, a table rule, a long sentence, and values in which Latin letters are rare.
+    stay = ["Name: ____________________", "|:----------------|", "注意:" + "这是一个没有标点的很长的句子" * 2, "_@_._"]
+    change = ["张伟@例子.中国", "10.0.0.1 or 10.0.0.01", "token: ________abcd1234EFGH", "+49 12 34", "+٤٩ ١٧٠ ١٢٣٤٥٦"]
+    rows = spark.createDataFrame(list(enumerate(stay + change)), "doc_id int, text string")
+    new = {r.doc_id: r for r in replace_personal_data(rows, "key").collect()}
+    assert [new[i].text for i in range(len(stay))] == stay
+    assert all(new[i].text != text and new[i].replaced for i, text in enumerate(change, len(stay)))
+
+
+def test_surrogates_differ_from_all_values_and_each_other():
+    chosen = Surrogates("key")
+    letters = "aeioubcdfghjklmnpqrstvwxyz"
+    for kind, values in {
+        "phone": [f"+49 {n:04d}" for n in range(10_000)],
+        "name": [a.upper() + b + c for a in letters for b in letters for c in letters if a + b + c != "mrs"],
+        "address": [f"{a}.0.0.{b}" for a in range(100) for b in ("1", "01", "10", "2", "02")],
+        "card": [f"4111 1111 1111 {n:04d}" for n in range(10_000)],
+    }.items():
+        new = [chosen.of(kind, value) for value in values]
+        assert len(set(new)) == len(values) and not any(a == b for a, b in zip(values, new))
+
+
 def test_texts_without_personal_data_stay(docs):
     new = replace_personal_data(docs, "key")
     assert new.columns == [*docs.columns, "replaced"]
