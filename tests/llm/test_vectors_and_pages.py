@@ -69,6 +69,37 @@ def test_main_text():
     assert main_text(PAGE) == "News & more\nThe first paragraph is long, has marks, and matters.\nSo does the second one; it follows here.\nA line."
 
 
+TEXT = "<p>The first paragraph is long, has marks, and matters to all.</p><p>So does the second one; it follows here, as it should.</p>" * 3
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><body><div>{}</div></body></html>",
+    "<head><title>T</title><meta charset=utf-8>{}",
+    "<body><div class='content has-sidebar'>{}</div><div class='sidebar'><p>Weather, and more.</p></div></body>",
+    "<body><div class='sidebar-right comments-open'><h1>News</h1>{}<div class='comments'><p>Great post, thanks.</p></div></div><p>All, of us.</p></body>",
+    "<body><form action='/'><div class='widget'>{}</div></form></body>",
+    "<body><div><svg class='icon'/>{}</div></body>",
+    "<body><div><svg><path d='M0'/><title>Icon</title></svg>{}</div></body>",
+])
+def test_articles_in_unusual_markup(page):
+    text = main_text(page.format(TEXT))
+    assert text.count("The first paragraph") == text.count("So does the second") == 3
+    assert "Great post" not in text and "Weather" not in text
+
+
+def test_linked_parts_and_heads_of_an_article_stay():
+    head = "<div class='article-header'><h1><a href='/a'>A headline</a></h1><p>A lead, in short.</p></div>"
+    page = f"<body><div class='links'><a href='/'>Home</a></div><div class='story'>{head}{TEXT}<ul><li><a href='/b'>A source</a></li></ul></div></body>"
+    text = main_text(page)
+    assert text.startswith("A headline\nA lead, in short.\nThe first") and text.endswith("\nA source")
+    assert "Home" not in text
+
+
+def test_long_comments_do_not_replace_a_short_article():
+    page = "<body><div id='post'><h1>News</h1><p>A short one, but it counts.</p></div><div class='comments'>{}</div></body>"
+    assert main_text(page.format(TEXT * 20)) == "News\nA short one, but it counts."
+
+
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, "<p", "c"), (4, PAGE, "d")], "page_id long, html string, text string")
     found = {r.page_id: r for r in extract_main_text(pages).collect()}
