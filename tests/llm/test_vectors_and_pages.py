@@ -53,6 +53,27 @@ def test_nearest_neighbours(table, vectors):
     assert hits >= 0.9 * 300
 
 
+def test_neighbours_in_a_small_table_are_all_rows(spark):
+    rows = np.random.default_rng(1).standard_normal((21, 16)).tolist()
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id int, embedding array<double>")
+    assert nearest_neighbours(table, F.lit(True), k=20).count() == 21 * 20
+
+
+@pytest.mark.parametrize("group", [0, 4950])
+def test_neighbours_beside_a_long_vector_and_a_dense_group(spark, group):
+    vectors = np.random.default_rng(2).standard_normal((5000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[50 : 50 + group] = vectors[50]
+    vectors[1] *= 100
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id int, embedding array<double>")
+    rows = nearest_neighbours(table, F.col("vec_id") < 40, k=20).collect()
+    assert len(rows) == 40 * 20
+    scores = vectors[:40] @ vectors.T
+    scores[np.arange(40), np.arange(40)] = -np.inf
+    least = np.sort(scores, axis=1)[:, -20]
+    assert sum(r.score >= least[r.query_id] - 1e-9 for r in rows) >= 0.95 * len(rows)
+
+
 def test_hilbert_keys_step_to_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = hilbert_keys(cells, 3)
