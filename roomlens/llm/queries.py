@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomlens.llm.byte_pairs import decode_ids, encode_texts
 from roomlens.llm.extract import extract_main_text
 from roomlens.llm.language_model import cross_entropy_difference
 from roomlens.llm.minhash import Similarity, near_duplicates
@@ -110,3 +111,14 @@ def segmented_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         found = segment(_documents(spark, data_dir), file.read(), best=4)
     return found.select("doc_id", "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), "exact")
+
+
+def round_trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens does each document have, and do they spell its text again?  Checksums of both."""
+    tokenizer = tokenizer_file("byte_bpe_50k.json")
+    encoded = encode_texts(_documents(spark, data_dir).select("doc_id", "text"), tokenizer).drop("text")
+    decoded = decode_ids(encoded, tokenizer)
+    return decoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
+    )

@@ -54,6 +54,12 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), offsets
 
 
+def value_offsets(values: pa.Array) -> np.ndarray:
+    """Where the bytes of each row of a text or binary column start; one more for the end."""
+    wide = values.cast(pa.large_binary())
+    return np.frombuffer(wide.buffers()[1], np.int64)[wide.offset : wide.offset + len(wide) + 1]
+
+
 def hash_words(
     texts: pa.Array, separators: bytes = WHITE_SPACE, prefix: int | None = None, suffix: int | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -101,12 +107,12 @@ def hash_words(
     return np.concatenate(hashes), np.searchsorted(np.concatenate(places), offsets)
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cuts a batch into runs of rows with about 8 MB of text, or one longer row, to bound memory."""
-    _, offsets = text_buffers(batch.column(column))
+def slices(batch: pa.RecordBatch, column: str, size: int = _DOCS_PER_SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts a batch into runs of rows with about ``size`` bytes of text or binary values, or one longer row, to bound memory."""
+    offsets = value_offsets(batch.column(column))
     start = 0
     while start < batch.num_rows:
-        stop = int(np.searchsorted(offsets, offsets[start] + _DOCS_PER_SLICE_BYTES, side="right")) - 1
+        stop = int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1
         stop = min(max(stop, start + 1), batch.num_rows)
         yield batch.slice(start, stop - start)
         start = stop
