@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roomlens.llm.byte_pairs import decode_ids, encode_texts
 from roomlens.llm.extract import extract_main_text
 from roomlens.llm.language_model import cross_entropy_difference
+from roomlens.llm.manifest import folded, hash_tree, row_digest, siblings
 from roomlens.llm.minhash import Similarity, near_duplicates
 from roomlens.llm.neighbours import nearest_neighbours
 from roomlens.llm.packing import pack_documents
@@ -122,3 +123,22 @@ def round_trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def proven_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents' hash tree, and whether each document still leads to its root.
+
+    One document in seven is checked with a changed length, so its proof must fail.
+    """
+    docs = _documents(spark, data_dir)
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = [F.col(c) + 1 if c == "n_chars" else F.col(c) for c in fields]
+    leaves = docs.select(
+        "doc_id", "lang", row_digest(*map(F.col, fields)).alias("leaf"),
+        F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, row_digest(*changed)).alias("changed_leaf"),
+    )
+    proofs = hash_tree(leaves, "leaf", group="lang", order="doc_id").select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("path")), 256).alias("proof_sha256"),
+        folded(F.col("path"), F.coalesce("changed_leaf", "leaf")).alias("folded_root"),
+    )
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
