@@ -19,6 +19,7 @@ from roomlens.llm.segmentation import segment
 from roomlens.llm.sharding import kd_shards
 from roomlens.llm.surrogates import replace_personal_data
 from roomlens.llm.vector_graph import near_vectors
+from roomlens.llm.whitening import whiten
 
 SURROGATE_KEY = "roomlens"
 
@@ -142,3 +143,9 @@ def proven_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         folded(F.col("path"), F.coalesce("changed_leaf", "leaf")).alias("folded_root"),
     )
     return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on the eight directions in which they differ most, each with variance 1."""
+    found = whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"), count=8)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
