@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roomlens.jobs import market, words
 from roomlens.jobs.common import busiest_neighbourhoods, busiest_outline_names
-from roomlens.plans.dashboards import combine_sheets
+from roomlens.plans.dashboards import combine_sheets, text_views
+from roomlens.session import new_output_dir
+from roomlens.sources.reports import TEXT_REPORTS, read_text_report, save_text_report
 
 
 def market_dashboard(spark: SparkSession, data_dir: str, area: str | None = None, bedrooms: int = 1,
@@ -41,3 +45,24 @@ def text_dashboard(spark: SparkSession, data_dir: str, metric: str = "length_of_
             "top_words": words.top_words(spark, data_dir, neighbourhood, k),
         }
     )
+
+
+def save_text_reports(spark: SparkSession, data_dir: str, folder: str, neighbourhoods: Sequence[str] | None = None) -> None:
+    """Writes the text profile (default areas: the nine busiest) and both word count tables as headed CSV."""
+    save_text_report(words.profile_by_field(spark, data_dir, neighbourhoods), folder, "text_profile")
+    save_text_report(words.area_word_counts(spark, data_dir), folder, "area_word_counts")
+    save_text_report(words.combined_word_counts(spark, data_dir), folder, "combined_word_counts")
+
+
+def text_dashboard_from_reports(
+    spark: SparkSession, folder: str, neighbourhood: str, metric: str = "length_of_", k: int = 45
+) -> DataFrame:
+    """All views of the text dashboard from the files of ``save_text_reports`` alone; nothing is written."""
+    return text_views(*(read_text_report(spark, folder, name) for name in TEXT_REPORTS), metric, neighbourhood, k)
+
+
+def saved_text_dashboard(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Saves the text reports once and serves the dashboard of the busiest neighbourhood from the files."""
+    folder = folder or new_output_dir(spark, "text_reports")
+    save_text_reports(spark, data_dir, folder)
+    return text_dashboard_from_reports(spark, folder, busiest_neighbourhoods(spark, data_dir, 1)[0])

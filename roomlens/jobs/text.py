@@ -11,6 +11,7 @@ from roomlens.jobs.common import busiest_neighbourhoods, current, tables
 from roomlens.plans import text as T
 from roomlens.session import new_output_dir
 from roomlens.sources.feed import read_listing_feed, with_row_index, write_csv, write_table
+from roomlens.sources.reports import read_by_header
 from roomlens.sources.tables import LISTINGS, table_path
 
 
@@ -91,6 +92,16 @@ def export_listing_features(spark: SparkSession, data_dir: str, output: str | No
     return back.select("row_index", "id")
 
 
+def finish_saved_features(spark: SparkSession, saved: str, output: str | None = None) -> DataFrame:
+    """Continues from a saved feature file: adds readability and writes the final feature table.
+
+    ``saved`` is headed CSV with at least the features of ``listing_text_features`` that need
+    no readability.  Its row index and any other columns are left out.
+    """
+    features = T.finished_features(read_by_header(spark, saved, T.SAVED_FEATURES))
+    return _written(spark, features, output, "finish_saved_features")
+
+
 def _written(spark: SparkSession, df: DataFrame, output: str | None, name: str) -> DataFrame:
     path = output or new_output_dir(spark, name)
     write_table(df, path)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roomlens.functions.text import (
     LENGTH_CAPS,
@@ -231,3 +232,18 @@ def listing_text_features(
         {n: F.coalesce(F.col(n), F.lit(0.0)) for n in tfidf_names}
     )
     return joined.select("id", *FEATURE_COLUMNS, *keep)
+
+
+SAVED_FEATURES = T.StructType([
+    T.StructField(c, T.DoubleType() if c.endswith(("_polarity", "_subjectivity", "_sum")) else T.LongType())
+    for c in ["id", *FEATURE_COLUMNS]
+    if not c.endswith("_ARI")
+])
+
+
+def finished_features(saved: DataFrame) -> DataFrame:
+    """Adds readability to saved features, from their lengths, word counts and sentence counts."""
+    sentences = {f: F.lit(1) if f == "name" else F.col(f"{f}_nb_sent") for f in READABILITY_FIELDS}
+    return saved.withColumns(
+        {f"{f}_ARI": readability(F.col(LENGTH_NAMES[f]), F.col(f"nb_words_{f}"), sentences[f]) for f in READABILITY_FIELDS}
+    ).select("id", *FEATURE_COLUMNS)

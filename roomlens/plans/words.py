@@ -45,11 +45,12 @@ def areas_with_words(current: DataFrame, pattern: str, fields: Sequence[str]) ->
 
 
 def area_menu(current: DataFrame, pattern: str) -> DataFrame:
-    """Distinct neighbourhoods with summary words, numbered in binary name order.
+    """Distinct neighbourhoods with summary words, numbered in binary name order."""
+    return numbered_areas(areas_with_words(current.select("neighbourhood_cleansed", "summary"), pattern, ["summary"]))
 
-    The numbering is a window over the distinct names only (one row per area).
-    """
-    names = areas_with_words(current.select("neighbourhood_cleansed", "summary"), pattern, ["summary"])
+
+def numbered_areas(names: DataFrame) -> DataFrame:
+    """The menu of distinct ``neighbourhood`` names: a window over one row per area."""
     w = Window.orderBy(F.col("neighbourhood").asc())
     return names.select(
         "neighbourhood", F.col("neighbourhood").alias("label"), F.row_number().over(w).cast("int").alias("position")

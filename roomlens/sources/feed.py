@@ -124,12 +124,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Writes headed CSV: text holding separators, quotes or newlines is quoted, an empty
+def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Writes headed CSV, in one folder per value of the ``partition_by`` columns: text holding separators, quotes or newlines is quoted, an empty
     string is written as "" and null as an empty field, edge blanks are kept and
     timestamps keep microseconds and their offset."""
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
     (
-        df.write.mode("overwrite")
+        writer.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
         .option("nullValue", "")
