@@ -41,6 +41,8 @@ TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 # marks, optional closing quotes or brackets, and whitespace.
 SENTENCE_END_PATTERN = "[^\\s.!?][.!?]+[\"'’”)\\]]*\\s+"
 WORD_CHAR_CLASS = r"[\p{L}\p{N}_]"
+# A text's pieces: its words and each character between them.
+PIECE_PATTERN = rf"{WORD_CHAR_CLASS}+|(?s)."
 
 
 def _col(c: str | Column) -> Column:
@@ -123,21 +125,51 @@ def stop_word_pattern(words: Iterable[str]) -> str:
     return f"(?<!{WORD_CHAR_CLASS}){_trie_regex(unique)}(?!{WORD_CHAR_CLASS})"
 
 
-def clean_text(c: str | Column, stop_pattern: str) -> Column:
-    """Cleans one prose field in the fixed order the text scores expect.
+def text_pieces(text: Column) -> Column:
+    """A text's words and each character between them, in order."""
+    return F.regexp_extract_all(text, F.lit(PIECE_PATTERN), 0)
 
-    lower-case; drop '<img src' .. '>'; drop 'http' and the following non-blank run;
-    drop '[math]'; replace any other tag with a space; collapse whitespace; drop
-    stop words; drop ASCII punctuation; collapse whitespace again; drop digits.
-    Nothing is trimmed, so edge and double spaces can remain.
-    """
+
+def phrases(pieces: str, longest: int) -> Column:
+    """All runs of up to ``longest`` pieces in a column of them, joined to text."""
+    def run(size: int) -> Column:
+        starts = F.sequence(F.lit(1), F.size(pieces) - (size - 1))
+        return F.when(F.size(pieces) >= size, F.transform(starts, lambda at: F.array_join(F.slice(pieces, at, size), "")))
+
+    none = F.array().cast("array<string>")
+    return F.array_distinct(F.flatten(F.array(none, *(F.coalesce(run(n), none) for n in range(1, longest + 1)))))
+
+
+def any_word_pattern(words: Column) -> Column:
+    """The pattern of ``stop_word_pattern`` for the array of words in each row."""
+    longest_first = F.transform(F.array_sort(F.transform(words, lambda w: F.struct(-F.char_length(w), w.alias("word")))), lambda s: s["word"])
+    quoted = F.transform(longest_first, lambda w: F.concat(F.lit("\\Q"), F.replace(w, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E")))
+    return F.concat(F.lit(f"(?<!{WORD_CHAR_CLASS})(?:"), F.array_join(quoted, "|"), F.lit(f")(?!{WORD_CHAR_CLASS})"))
+
+
+def without_markup(c: str | Column) -> Column:
+    """The steps of ``clean_text`` before stop words are dropped."""
     x = F.lower(_col(c))
     x = F.regexp_replace(x, r"(?s)<img src.*?>", "")
     x = F.regexp_replace(x, r"http\S+", "")
     x = F.regexp_replace(x, r"\[math\]", "")
     x = F.regexp_replace(x, r"(?s)<.*?>", " ")
-    x = F.regexp_replace(x, r"\s+", " ")
-    if stop_pattern:
+    return F.regexp_replace(x, r"\s+", " ")
+
+
+def clean_text(c: str | Column, stop_pattern: str | Column) -> Column:
+    """Cleans one prose field in the fixed order the text scores expect.
+
+    lower-case; drop '<img src' .. '>'; drop 'http' and the following non-blank run;
+    drop '[math]'; replace any other tag with a space; collapse whitespace; drop
+    stop words; drop ASCII punctuation; collapse whitespace again; drop digits.
+    Nothing is trimmed, so edge and double spaces can remain.  ``stop_pattern`` is one
+    pattern for all rows, or a column with each row's own (null: no stop words).
+    """
+    x = without_markup(c)
+    if isinstance(stop_pattern, Column):
+        x = F.when(stop_pattern.isNull(), x).otherwise(F.regexp_replace(x, stop_pattern, F.lit("")))
+    elif stop_pattern:
         x = F.regexp_replace(x, stop_pattern, "")
     x = F.regexp_replace(x, r"\p{Punct}", "")
     x = F.regexp_replace(x, r"\s+", " ")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roomlens.jobs.common import busiest_outline_names, current, tables
 from roomlens.plans import market as M
 from roomlens.plans.feed import polygon_paths as polygon_path_plan
-from roomlens.plans.text import stop_pattern
+from roomlens.plans.text import with_stop_pattern
 from roomlens.plans.words import areas_with_words
 from roomlens.session import new_output_dir
 from roomlens.sources.feed import write_table
@@ -131,11 +131,9 @@ def profiled_price_map(
     spark: SparkSession, data_dir: str, name_lo: str | None = None, name_hi: str | None = None
 ) -> DataFrame:
     t = tables(spark, data_dir)
-    pattern = stop_pattern(t.stop_words)
-    word_areas = areas_with_words(
-        current(spark, data_dir, ["neighbourhood_cleansed", "summary", "description"]), pattern,
-        ["summary", "description"],
-    )
+    fields = ["summary", "description"]
+    texts = with_stop_pattern(current(spark, data_dir, ["neighbourhood_cleansed", *fields]), t.stop_words, fields)
+    word_areas = areas_with_words(*texts, fields)
     return M.profiled_price_map(t.listings, t.area_vertices, t.area_recodes, word_areas, name_lo, name_hi)
 
 

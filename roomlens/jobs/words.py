@@ -4,25 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from roomlens.functions.text import PROSE_FIELDS
 from roomlens.jobs.common import busiest_neighbourhoods, chosen_areas, current, tables
 from roomlens.plans import profiles as P
 from roomlens.plans import words as W
-from roomlens.plans.text import stop_pattern
+from roomlens.plans.text import with_stop_pattern
 from roomlens.session import new_output_dir
 from roomlens.sources.feed import write_table
 
 WORD_COLUMNS = ["id", "neighbourhood_cleansed", "summary", "description"]
 
 
-def _pattern(spark: SparkSession, data_dir: str) -> str:
-    return stop_pattern(tables(spark, data_dir).stop_words)
+def _texts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str | Column]:
+    """Summaries and descriptions of current listings, and the stop-word pattern to clean them with."""
+    return with_stop_pattern(
+        current(spark, data_dir, WORD_COLUMNS), tables(spark, data_dir).stop_words, ["summary", "description"]
+    )
 
 
 def _combined(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.combined_word_counts(current(spark, data_dir, WORD_COLUMNS), _pattern(spark, data_dir))
+    return W.combined_word_counts(*_texts(spark, data_dir))
 
 
 def _written(spark: SparkSession, df: DataFrame, output: str | None, name: str, partition_by=None) -> DataFrame:
@@ -32,7 +35,7 @@ def _written(spark: SparkSession, df: DataFrame, output: str | None, name: str,
 
 
 def area_word_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    counts = W.area_word_counts(current(spark, data_dir, WORD_COLUMNS), _pattern(spark, data_dir))
+    counts = W.area_word_counts(*_texts(spark, data_dir))
     return _written(spark, counts, output, "area_word_counts")
 
 
@@ -41,7 +44,7 @@ def combined_word_counts(spark: SparkSession, data_dir: str, output: str | None
 
 
 def area_menu(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.area_menu(current(spark, data_dir, WORD_COLUMNS), _pattern(spark, data_dir))
+    return W.area_menu(*_texts(spark, data_dir))
 
 
 def top_words(spark: SparkSession, data_dir: str, neighbourhood: str | None = None, k: int = 45) -> DataFrame:

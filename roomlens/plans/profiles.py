@@ -75,7 +75,7 @@ def profile_features(
     if scored or weighted:
         # every current listing is needed for document frequencies; clean them once
         prepared = T.cleaned_text_checkpoint(
-            current, T.stop_pattern(stop_words), PROFILE_FIELDS, ["neighbourhood_cleansed", *OUTCOMES]
+            current, stop_words, PROFILE_FIELDS, ["neighbourhood_cleansed", *OUTCOMES]
         )
     mine = prepared
     if chosen is not None:

@@ -17,19 +17,25 @@ from pyspark.sql import types as T
 from roomlens.functions.text import (
     LENGTH_CAPS,
     LENGTH_NAMES,
+    PIECE_PATTERN,
     PROSE_FIELDS,
     READABILITY_FIELDS,
     SENTENCE_FIELDS,
+    any_word_pattern,
     capped,
     char_length,
     clean_text,
+    phrases,
     readability,
     sentence_count,
     stop_word_pattern,
+    text_pieces,
     whitespace_tokens,
+    without_markup,
     word_count,
 )
-from roomlens.operators.bounded import collect_small
+from roomlens.operators.bounded import collect_small, row_count_at_most
+from roomlens.operators.joins import salted_join
 from roomlens.operators.sentiment import sentiment_scores
 from roomlens.operators.tfidf import DEFAULT_HOT_TERMS, term_weights, weight_sums
 from roomlens.session import materialize
@@ -43,9 +49,30 @@ def stop_pattern(stop_words: DataFrame) -> str:
     return stop_word_pattern(r["word"] for r in rows)
 
 
+def with_stop_pattern(
+    df: DataFrame, stop_words: DataFrame, fields: Sequence[str], key: Sequence[str] = ("id",)
+) -> tuple[DataFrame, str | Column]:
+    """``df`` and the stop-word pattern to clean its ``fields`` with.
+
+    A short list becomes one pattern for all rows.  A longer one meets the words and phrases
+    of each row in a join, and ``df`` gains a column with the pattern of the row's own stop
+    words.  ``key`` identifies a row.
+    """
+    if row_count_at_most(stop_words, MAX_STOP_WORDS) is not None:
+        return df, stop_pattern(stop_words)
+    listed = stop_words.select("word").where("word != ''").distinct()
+    longest = listed.agg(F.max(F.regexp_count("word", F.lit(PIECE_PATTERN)))).first()[0] or 1
+    texts = df.select(*key, F.explode(F.array(*(text_pieces(without_markup(f)) for f in fields))).alias("pieces"))
+    found = texts.select(*key, F.explode(phrases("pieces", longest)).alias("word"))
+    # a common word occurs in most rows: it is spread over many tasks
+    found = salted_join(found, listed, ["word"], "left_semi")
+    patterns = found.groupBy(*key).agg(any_word_pattern(F.collect_set("word")).alias("_stop_pattern"))
+    return df.join(patterns, list(key), "left"), F.col("_stop_pattern")
+
+
 def clean_listing_text(current: DataFrame, stop_words: DataFrame, fields: Sequence[str] = PROSE_FIELDS) -> DataFrame:
     """id and the cleaned prose fields; null stays null and empty stays empty."""
-    pattern = stop_pattern(stop_words)
+    current, pattern = with_stop_pattern(current, stop_words, fields)
     return current.select("id", *[clean_text(f, pattern).alias(f) for f in fields])
 
 
@@ -108,12 +135,12 @@ def area_flags(current: DataFrame, names: Sequence[str]) -> DataFrame:
 SENTIMENT_COLUMNS = [f"{f}_polarity" for f in PROSE_FIELDS] + [f"{f}_subjectivity" for f in PROSE_FIELDS]
 
 
-def _cleaned(f: str, pattern: str | None) -> Column:
+def _cleaned(f: str, pattern: str | Column | None) -> Column:
     """The cleaned field: cleaned here, or (``pattern`` None) already cleaned in column ``_clean_<f>``."""
     return F.col(f"_clean_{f}") if pattern is None else clean_text(f, pattern)
 
 
-def token_documents(df: DataFrame, pattern: str | None, fields: Sequence[str] = PROSE_FIELDS) -> DataFrame:
+def token_documents(df: DataFrame, pattern: str | Column | None, fields: Sequence[str] = PROSE_FIELDS) -> DataFrame:
     """Long (id, field, tokens) table of cleaned, whitespace-split fields."""
     docs = F.array(
         *[F.struct(F.lit(f).alias("field"), whitespace_tokens(_cleaned(f, pattern)).alias("tokens")) for f in fields]
@@ -122,7 +149,7 @@ def token_documents(df: DataFrame, pattern: str | None, fields: Sequence[str] =
 
 
 def sentiment_table(
-    df: DataFrame, pattern: str | None, lexicon: DataFrame, fields: Sequence[str] = PROSE_FIELDS
+    df: DataFrame, pattern: str | Column | None, lexicon: DataFrame, fields: Sequence[str] = PROSE_FIELDS
 ) -> DataFrame:
     """id and polarity/subjectivity per field for listings with matches (others absent).
 
@@ -138,24 +165,25 @@ def with_sentiment_defaults(df: DataFrame, fields: Sequence[str] = PROSE_FIELDS)
 
 def listing_sentiment(current: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Polarity and subjectivity of the seven cleaned fields, 0 without lexicon matches."""
-    scores = sentiment_table(current, stop_pattern(stop_words), lexicon)
+    scores = sentiment_table(*with_stop_pattern(current, stop_words, PROSE_FIELDS), lexicon)
     joined = current.select("id").join(scores, "id", "left")
     return with_sentiment_defaults(joined).select("id", *SENTIMENT_COLUMNS)
 
 
-def cleaned_documents(current: DataFrame, pattern: str | None, fields: Sequence[str] = PROSE_FIELDS) -> DataFrame:
+def cleaned_documents(current: DataFrame, pattern: str | Column | None, fields: Sequence[str] = PROSE_FIELDS) -> DataFrame:
     """Long (id, field, text) table of cleaned fields, one row per listing and field."""
     docs = F.array(*[F.struct(F.lit(f).alias("field"), _cleaned(f, pattern).alias("text")) for f in fields])
     return current.select("id", F.inline(docs))
 
 
-def cleaned_text_checkpoint(current: DataFrame, pattern: str, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def cleaned_text_checkpoint(current: DataFrame, stop_words: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Current listings with raw and cleaned (``_clean_<field>``) text, written once.
 
     Several branches (row counts, sentiment, term and document frequencies) read
     the same deduplicated, cleaned text; writing it to the shared work folder means
     the feed is scanned, deduplicated and cleaned once instead of once per branch.
     """
+    current, pattern = with_stop_pattern(current, stop_words, fields)
     prepared = current.select("id", *fields, *keep, *[clean_text(f, pattern).alias(f"_clean_{f}") for f in fields])
     return materialize(prepared, "cleaned_text")
 
@@ -163,12 +191,12 @@ def cleaned_text_checkpoint(current: DataFrame, pattern: str, fields: Sequence[s
 def listing_tfidf_weights(
     current: DataFrame, stop_words: DataFrame, fields: Sequence[str] = PROSE_FIELDS, hot_terms: int = DEFAULT_HOT_TERMS
 ) -> DataFrame:
-    prepared = cleaned_text_checkpoint(current, stop_pattern(stop_words), fields)
+    prepared = cleaned_text_checkpoint(current, stop_words, fields)
     return term_weights(cleaned_documents(prepared, None, fields), hot_terms)
 
 
 def tfidf_sum_table(
-    current: DataFrame, pattern: str | None, fields: Sequence[str] = PROSE_FIELDS, hot_terms: int = DEFAULT_HOT_TERMS
+    current: DataFrame, pattern: str | Column | None, fields: Sequence[str] = PROSE_FIELDS, hot_terms: int = DEFAULT_HOT_TERMS
 ) -> DataFrame:
     """id and ``<field>_tf_idf_sum`` for listings with at least one term (others are absent).
 
@@ -181,7 +209,7 @@ def tfidf_sum_table(
 def listing_tfidf_sums(
     current: DataFrame, stop_words: DataFrame, fields: Sequence[str] = PROSE_FIELDS, hot_terms: int = DEFAULT_HOT_TERMS
 ) -> DataFrame:
-    prepared = cleaned_text_checkpoint(current, stop_pattern(stop_words), fields)
+    prepared = cleaned_text_checkpoint(current, stop_words, fields)
     sums = tfidf_sum_table(prepared, None, fields, hot_terms)
     names = [f"{f}_tf_idf_sum" for f in fields]
     return (
@@ -215,8 +243,7 @@ def listing_text_features(
     and TF-IDF sums are aggregates by id joined back by id, where every side is
     already hash-partitioned by id.
     """
-    pattern = stop_pattern(stop_words)
-    base = cleaned_text_checkpoint(current, pattern, PROSE_FIELDS, keep)
+    base = cleaned_text_checkpoint(current, stop_words, PROSE_FIELDS, keep)
     row_features = base.select(
         "id",
         *keep,

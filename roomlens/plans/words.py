@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomlens.functions.text import clean_text, whitespace_tokens
 
 
-def word_counts(current: DataFrame, pattern: str, fields: Sequence[str]) -> DataFrame:
+def word_counts(current: DataFrame, pattern: str | Column, fields: Sequence[str]) -> DataFrame:
     """(word, neighbourhood, count) over the cleaned ``fields`` of current listings."""
     words = F.flatten(
         F.array(*[F.coalesce(whitespace_tokens(clean_text(f, pattern)), F.array().cast("array<string>")) for f in fields])
@@ -24,19 +24,17 @@ def word_counts(current: DataFrame, pattern: str, fields: Sequence[str]) -> Data
     return exploded.groupBy("word", "neighbourhood").agg(F.count(F.lit(1)).alias("count"))
 
 
-def area_word_counts(current: DataFrame, pattern: str) -> DataFrame:
+def area_word_counts(current: DataFrame, pattern: str | Column) -> DataFrame:
     """Word counts of cleaned summaries per neighbourhood."""
-    return word_counts(current.select("neighbourhood_cleansed", "summary"), pattern, ["summary"])
+    return word_counts(current, pattern, ["summary"])
 
 
-def combined_word_counts(current: DataFrame, pattern: str) -> DataFrame:
+def combined_word_counts(current: DataFrame, pattern: str | Column) -> DataFrame:
     """Word counts of cleaned summaries and descriptions together per neighbourhood."""
-    return word_counts(
-        current.select("neighbourhood_cleansed", "summary", "description"), pattern, ["summary", "description"]
-    )
+    return word_counts(current, pattern, ["summary", "description"])
 
 
-def areas_with_words(current: DataFrame, pattern: str, fields: Sequence[str]) -> DataFrame:
+def areas_with_words(current: DataFrame, pattern: str | Column, fields: Sequence[str]) -> DataFrame:
     """Distinct neighbourhoods with at least one cleaned word in ``fields`` (no word explode)."""
     has = F.lit(False)
     for f in fields:
@@ -44,9 +42,9 @@ def areas_with_words(current: DataFrame, pattern: str, fields: Sequence[str]) ->
     return current.filter(has).select(F.col("neighbourhood_cleansed").alias("neighbourhood")).distinct()
 
 
-def area_menu(current: DataFrame, pattern: str) -> DataFrame:
+def area_menu(current: DataFrame, pattern: str | Column) -> DataFrame:
     """Distinct neighbourhoods with summary words, numbered in binary name order."""
-    return numbered_areas(areas_with_words(current.select("neighbourhood_cleansed", "summary"), pattern, ["summary"]))
+    return numbered_areas(areas_with_words(current, pattern, ["summary"]))
 
 
 def numbered_areas(names: DataFrame) -> DataFrame:
