@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from roomlens.jobs.common import current, tables
 from roomlens.plans import feed as FP
 from roomlens.plans import trends
-from roomlens.plans.listings import current_listings as current_plan
 from roomlens.plans.model import price_model as price_model_plan
 from roomlens.session import new_output_dir
-from roomlens.sources.feed import read_area_vertex_file, read_listing_feed, vertex_table, write_table
+from roomlens.sources.feed import LISTINGS_SCHEMA, read_area_vertex_file, read_listing_feed, vertex_table, write_table
+from roomlens.sources.merged import MergedTable
 from roomlens.sources.tables import LISTINGS, table_path
 
 CURRENT_COLUMNS = [
@@ -61,10 +61,18 @@ def redelivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_listings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Writes and returns the current listings table (newest scrape per id)."""
-    path = output or new_output_dir(spark, "current_listings")
-    write_table(current_plan(_feed(spark, data_dir)), path)
-    return spark.read.parquet(path).select(*CURRENT_COLUMNS)
+    """Merges the feed into the current listings table at ``output`` (newest scrape per id) and returns it.
+
+    Call it again on the same ``output`` as further scrapes arrive.
+    """
+    table = current_listings_table(spark, output or new_output_dir(spark, "current_listings"))
+    table.merge(_feed(spark, data_dir))
+    return table.read().select(*CURRENT_COLUMNS)
+
+
+def current_listings_table(spark: SparkSession, path: str) -> MergedTable:
+    """The merged table of current listings, with all columns of the feed."""
+    return MergedTable(spark, path, LISTINGS_SCHEMA, key=["id"], order="scrape_id")
 
 
 def supply_by_scrape(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from roomlens.functions.values import parse_flag, parse_money
+from roomlens.functions.values import MONEY_TYPE, parse_flag, parse_money
 
 
-def current_nights(calendar: DataFrame) -> DataFrame:
-    """One row per listing and night: what the newest crawl says, even where that is null."""
-    typed = calendar.select(
+# The current calendar: nights with typed values.
+NIGHTS_SCHEMA = (
+    T.StructType().add("listing_id", "long").add("date", "date").add("scrape_id", "long")
+    .add("available", "boolean").add("price", MONEY_TYPE)
+)
+
+
+def typed_nights(calendar: DataFrame) -> DataFrame:
+    """Crawled nights with availability as a boolean and the price as a decimal; unreadable values are null."""
+    return calendar.select(
         "listing_id", "date", "scrape_id", parse_flag("available").alias("available"), parse_money("price").alias("price")
     )
-    return typed.groupBy("listing_id", "date").agg(
+
+
+def current_nights(calendar: DataFrame) -> DataFrame:
+    """One row per listing and night: what the newest crawl says, even where that is null."""
+    return typed_nights(calendar).groupBy("listing_id", "date").agg(
         F.max_by("available", "scrape_id").alias("available"), F.max_by("price", "scrape_id").alias("price")
     )
 

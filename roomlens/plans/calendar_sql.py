@@ -32,3 +32,12 @@ priced AS (
 SELECT neighbourhood, month, count(*) AS nights, avg(CAST(price AS DOUBLE)) AS mean_price, avg(level) AS price_index
 FROM priced GROUP BY ALL
 """
+
+CURRENT_CALENDAR_SQL = r"""
+SELECT listing_id, date, scrape_id,
+       CASE WHEN lower(trim(available)) IN ('t', 'true') THEN true
+            WHEN lower(trim(available)) IN ('f', 'false') THEN false END AS available,
+       TRY_CAST(trim(regexp_replace(price, '[$,]', '', 'g')) AS DECIMAL(12,2)) AS price
+FROM calendar
+QUALIFY row_number() OVER (PARTITION BY listing_id, date ORDER BY scrape_id DESC) = 1
+"""

@@ -15,13 +15,21 @@ from pyspark.sql import functions as F
 from roomlens.functions.text import clean_text, whitespace_tokens
 
 
-def word_counts(current: DataFrame, pattern: str | Column, fields: Sequence[str]) -> DataFrame:
-    """(word, neighbourhood, count) over the cleaned ``fields`` of current listings."""
+def word_counts(
+    current: DataFrame, pattern: str | Column, fields: Sequence[str], weight: Column | None = None
+) -> DataFrame:
+    """(word, neighbourhood, count) over the cleaned ``fields`` of current listings.
+
+    With a ``weight``, each word of a row counts that much, such as -1 for a row to take back.
+    """
     words = F.flatten(
         F.array(*[F.coalesce(whitespace_tokens(clean_text(f, pattern)), F.array().cast("array<string>")) for f in fields])
     )
-    exploded = current.select(F.col("neighbourhood_cleansed").alias("neighbourhood"), F.explode(words).alias("word"))
-    return exploded.groupBy("word", "neighbourhood").agg(F.count(F.lit(1)).alias("count"))
+    weight = F.lit(1) if weight is None else weight
+    exploded = current.select(
+        F.col("neighbourhood_cleansed").alias("neighbourhood"), weight.alias("weight"), F.explode(words).alias("word")
+    )
+    return exploded.groupBy("word", "neighbourhood").agg(F.sum("weight").alias("count"))
 
 
 def area_word_counts(current: DataFrame, pattern: str | Column) -> DataFrame:

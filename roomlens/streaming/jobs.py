@@ -9,17 +9,20 @@ last committed batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roomlens.functions.text import capped, char_length, sentence_count, word_count
-from roomlens.plans.text import stop_pattern
+from roomlens.jobs.feed import current_listings_table
+from roomlens.plans.text import with_stop_pattern
 from roomlens.plans.words import word_counts
 from roomlens.session import new_output_dir
 from roomlens.sources.feed import LISTINGS_SCHEMA
-from roomlens.streaming.versions import first_arrivals, newest_rows, newest_versions
+from roomlens.sources.merged import MergedTable
+from roomlens.streaming.versions import first_arrivals
 
 ENTIRE_HOME = "Entire home/apt"
 
@@ -33,21 +36,10 @@ def read_feed_stream(spark: SparkSession, feed_dir: str, files_per_batch: int =
     )
 
 
-def _run(
-    events: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    per_batch: Callable[[DataFrame], DataFrame],
-    mode: str = "append",
-) -> None:
-    """Runs ``events`` to the end of the available feed, writing ``per_batch(batch)`` per batch id."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        per_batch(batch).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-
+def _run(events: DataFrame, checkpoint: str, take: Callable[[DataFrame, int], None]) -> None:
+    """Hands every batch of ``events`` and its number to ``take`` until the available feed is read."""
     query = (
-        events.writeStream.foreachBatch(write)
-        .outputMode(mode)
+        events.writeStream.foreachBatch(take)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -55,6 +47,15 @@ def _run(
     query.awaitTermination()
 
 
+def _append(table: str, per_batch: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """Writes what ``per_batch`` makes of a batch to the batch's own folder, so a repeated batch replaces itself."""
+
+    def take(batch: DataFrame, number: int) -> None:
+        per_batch(batch).write.mode("overwrite").parquet(f"{table}/batch_id={number}")
+
+    return take
+
+
 def _dirs(spark: SparkSession, name: str, output: str | None) -> tuple[str, str]:
     base = output or new_output_dir(spark, name)
     return f"{base}/table", f"{base}/_checkpoint"
@@ -66,39 +67,46 @@ CURRENT_COLUMNS = ["id", "scrape_id", "last_scraped", "ingested_at", "neighbourh
 def stream_current_listings(
     spark: SparkSession, feed_dir: str, output: str | None = None, files_per_batch: int = 1
 ) -> DataFrame:
-    """The current listings table, upserted by id from the feed stream.
+    """The current listings table with all columns of the feed; each batch of the stream is merged into it by id."""
+    path, checkpoint = _dirs(spark, "stream_current_listings", output)
+    table = current_listings_table(spark, path)
+    _run(read_feed_stream(spark, feed_dir, files_per_batch), checkpoint, lambda batch, number: table.merge(batch, number))
+    return table.read().select(*CURRENT_COLUMNS)
+
+
+def _follow_changes(
+    spark: SparkSession, feed_dir: str, name: str, output: str | None, files_per_batch: int, columns: Sequence[str],
+    per_batch: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Merges the stream into a table of ``columns`` and keeps what ``per_batch`` makes of each merge's changes.
 
-    Each batch writes the newest version of every listing it touched (kept in the
-    state store); the table is the newest written version per id, so a late older
-    row can never replace a newer one.
+    Changes hold a ``sign``: -1 for a row that was replaced, 1 for the one in its place.
     """
-    table, checkpoint = _dirs(spark, "stream_current_listings", output)
-    newest = newest_rows(read_feed_stream(spark, feed_dir, files_per_batch), CURRENT_COLUMNS)
-    _run(newest, table, checkpoint, lambda b: b, mode="update")
-    versions = spark.read.parquet(table)
-    w = Window.partitionBy("id").orderBy(F.col("scrape_id").desc(), F.col("batch_id").desc())
-    return (
-        versions.withColumn("_rank", F.row_number().over(w))
-        .filter("_rank = 1")
-        .select(*CURRENT_COLUMNS)
-    )
+    written, checkpoint = _dirs(spark, name, output)
+    schema = T.StructType([LISTINGS_SCHEMA[c] for c in ("id", "scrape_id", *columns)])
+    table = MergedTable(spark, f"{written}_current", schema, key=["id"], order="scrape_id")
+    keep = _append(written, per_batch)
+
+    def take(batch: DataFrame, number: int) -> None:
+        keep(table.changes(table.merge(batch, number)), number)
+
+    _run(read_feed_stream(spark, feed_dir, files_per_batch), checkpoint, take)
+    return spark.read.parquet(written)
 
 
 def stream_area_supply(spark: SparkSession, feed_dir: str, output: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Current listings and entire homes per neighbourhood, maintained from signed version changes."""
-    table, checkpoint = _dirs(spark, "stream_area_supply", output)
-    events = newest_versions(
-        read_feed_stream(spark, feed_dir, files_per_batch), ["neighbourhood_cleansed", "room_type"]
-    )
+    """Current listings and entire homes per neighbourhood, summed from the changes of each batch."""
 
-    def deltas(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("neighbourhood_cleansed").agg(
+    def deltas(changes: DataFrame) -> DataFrame:
+        return changes.groupBy("neighbourhood_cleansed").agg(
             F.sum("sign").alias("listings"),
             F.sum(F.when(F.col("room_type") == F.lit(ENTIRE_HOME), F.col("sign")).otherwise(0)).alias("entire_homes"),
         )
 
-    _run(events, table, checkpoint, deltas)
-    totals = spark.read.parquet(table).groupBy("neighbourhood_cleansed").agg(
+    parts = _follow_changes(
+        spark, feed_dir, "stream_area_supply", output, files_per_batch, ["neighbourhood_cleansed", "room_type"], deltas
+    )
+    totals = parts.groupBy("neighbourhood_cleansed").agg(
         F.sum("listings").cast("bigint").alias("listings"), F.sum("entire_homes").cast("bigint").alias("entire_homes")
     )
     return totals.filter("listings > 0")
@@ -111,22 +119,16 @@ def stream_word_counts(
 
     A newer version adds its words and takes back those of the version it replaces.
     """
-    table, checkpoint = _dirs(spark, "stream_word_counts", output)
-    pattern = stop_pattern(stop_words)
-    events = newest_versions(
-        read_feed_stream(spark, feed_dir, files_per_batch), ["neighbourhood_cleansed", "summary", "description"]
-    )
+    fields = ["summary", "description"]
 
-    def deltas(batch: DataFrame) -> DataFrame:
-        # counts per sign combine map-side, then net out per (word, neighbourhood)
-        plus = word_counts(batch.filter("sign = 1"), pattern, ["summary", "description"])
-        minus = word_counts(batch.filter("sign = -1"), pattern, ["summary", "description"])
-        return plus.unionByName(minus.withColumn("count", -F.col("count"))).groupBy("word", "neighbourhood").agg(
-            F.sum("count").alias("count")
-        )
+    def deltas(changes: DataFrame) -> DataFrame:
+        texts, pattern = with_stop_pattern(changes, stop_words, fields, key=["id", "sign"])
+        return word_counts(texts, pattern, fields, F.col("sign")).where("count != 0")
 
-    _run(events, table, checkpoint, deltas)
-    totals = spark.read.parquet(table).groupBy("word", "neighbourhood").agg(F.sum("count").cast("bigint").alias("count"))
+    parts = _follow_changes(
+        spark, feed_dir, "stream_word_counts", output, files_per_batch, ["neighbourhood_cleansed", *fields], deltas
+    )
+    totals = parts.groupBy("word", "neighbourhood").agg(F.sum("count").cast("bigint").alias("count"))
     return totals.filter("count > 0")
 
 
@@ -146,7 +148,7 @@ def stream_text_features(
             sentence_count("description").alias("description_nb_sent"),
         )
 
-    _run(events, table, checkpoint, features)
+    _run(events, checkpoint, _append(table, features))
     return spark.read.parquet(table).drop("batch_id")
 
 
@@ -165,7 +167,7 @@ def stream_daily_arrivals(
             F.count(F.when(F.datediff("arrival_day", "last_scraped") > late_days, 1)).alias("late_rows"),
         )
 
-    _run(events, table, checkpoint, counts)
+    _run(events, checkpoint, _append(table, counts))
     return spark.read.parquet(table).groupBy("arrival_day", "scrape_id").agg(
         F.sum("row_count").cast("bigint").alias("row_count"), F.sum("late_rows").cast("bigint").alias("late_rows")
     )

@@ -1,53 +1,10 @@
-"""Stateful per-key version tracking for the listing feed.
-
-``newest_versions`` keeps, per listing id, the newest row seen so far (greatest
-scrape id).  When a batch brings a newer version it emits the old version with
-``sign = -1`` and the new one with ``sign = +1``; re-delivered copies and late
-rows of older scrapes emit nothing.  Summing signed contributions therefore
-maintains any count over current listings, including retractions.
-
-``first_arrivals`` emits each (id, scrape_id) version once and drops later
-copies; ``newest_rows`` re-emits the newest row of every listing that got input.
-"""
+"""Each version of a listing once, however often the feed delivers it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-
-def _schema(df: DataFrame, columns: Sequence[str]) -> T.StructType:
-    return T.StructType([df.schema[c] for c in columns])
-
-
-def newest_versions(stream: DataFrame, columns: Sequence[str], key: str = "id", order: str = "scrape_id") -> DataFrame:
-    """Signed version-change events (``sign`` then ``columns``) of the newest row per ``key``."""
-    columns = list(dict.fromkeys([key, order, *columns]))
-    state_schema = _schema(stream, columns)
-    out_schema = T.StructType([T.StructField("sign", T.IntegerType(), False), *state_schema.fields])
-
-    def step(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        best = rows.loc[rows[order].idxmax()]
-        events = []
-        if state.exists:
-            old = state.get
-            if old[columns.index(order)] >= best[order]:
-                return
-            events.append((-1, *old))
-        new = tuple(None if pd.isna(best[c]) else best[c] for c in columns)
-        events.append((1, *new))
-        state.update(new)
-        yield pd.DataFrame(events, columns=["sign", *columns])
-
-    return stream.select(*columns).groupBy(key).applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
 
 
 def first_arrivals(stream: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("id", "scrape_id")) -> DataFrame:
@@ -59,15 +16,3 @@ def first_arrivals(stream: DataFrame, columns: Sequence[str], keys: Sequence[str
     """
     columns = list(dict.fromkeys([*keys, *columns]))
     return stream.select(*columns).dropDuplicates(list(keys))
-
-
-def newest_rows(stream: DataFrame, columns: Sequence[str], key: str = "id", order: str = "scrape_id") -> DataFrame:
-    """Per ``key``, the row with the greatest ``order`` seen so far, re-emitted whenever its key gets input.
-
-    A streaming ``max_by`` aggregation in update mode: state and comparison stay in
-    the JVM, and a late row of an older scrape cannot win.
-    """
-    columns = list(dict.fromkeys([key, order, *columns]))
-    values = [c for c in columns if c != key]
-    newest = stream.groupBy(key).agg(F.max_by(F.struct(*values), F.col(order)).alias("_row"))
-    return newest.select(key, *[F.col(f"_row.{c}").alias(c) for c in values])

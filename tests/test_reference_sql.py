@@ -54,6 +54,7 @@ CASES = {
     "superhost_comparison": (feed.superhost_comparison, trends_sql.SUPERHOST_COMPARISON_SQL),
     "amenity_breakdown": (feed.amenity_breakdown, trends_sql.AMENITY_BREAKDOWN_SQL),
     "listing_turnover": (feed.listing_turnover, trends_sql.LISTING_TURNOVER_SQL),
+    "current_calendar": (calendar.current_calendar, calendar_sql.CURRENT_CALENDAR_SQL),
     "calendar_availability": (calendar.calendar_availability, calendar_sql.CALENDAR_AVAILABILITY_SQL),
     "seasonal_prices": (calendar.seasonal_prices, calendar_sql.SEASONAL_PRICES_SQL),
 }
