@@ -8,6 +8,9 @@ of all needs padding, and documents that share a sequence are alike.
 
 from __future__ import annotations
 
+import json
+import string
+import unicodedata
 from array import array
 from collections.abc import Iterator
 
@@ -24,30 +27,60 @@ from roomlens.llm.words import slices
 
 _DIMENSIONS = 3
 _BITS = 16
-_KNOWN_WORDS = 300_000
+_KNOWN_BYTES = 96 << 20
+_ENTRY_BYTES = 150
+_SLICE_BYTES = 1 << 20
 
 
 class WordEncoder:
     """Token ids of texts, as little-endian 16-bit numbers, remembered by word.
 
-    For tokenizers that never join characters across a blank or a new line, encoding the
-    pieces between them one by one gives the ids of the whole text.
+    For tokenizers that never join characters across a blank or a new line, nor letters or
+    digits with other marks, and that take a run of lower-case letters as it stands.
+    Encoding such parts one by one gives the ids of the whole text.
     """
 
     def __init__(self, tokenizer: str):
         self._tokenizer = Tokenizer.from_str(tokenizer)
+        parts = json.loads(tokenizer)
+        special = "".join(t["content"] for t in parts["added_tokens"])
+        self._marks = "".join(set(string.punctuation) - {"'", *special})
+        parts["normalizer"], parts["pre_tokenizer"] = None, {
+            "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False
+        }
+        self._letters = Tokenizer.from_str(json.dumps(parts))
         self._known: dict[str, bytes] = {}
+        self._used = 0
+
+    def _remember(self, word: str, ids: bytes) -> None:
+        self._known[word] = ids
+        self._used += len(word) + len(ids) + _ENTRY_BYTES
+
+    def _learn(self, words: set[str]) -> None:
+        if self._used > _KNOWN_BYTES:
+            self._known, self._used = {}, 0
+        new, marked = set(), {}
+        for word in words.difference(self._known):
+            core = word.strip(self._marks)
+            if len(core) < len(word) and core and core[0].isalnum() and core[-1].isalnum():
+                start = word.index(core)
+                marked[word] = word[:start], core, word[start + len(core) :]
+                new.update(marked[word])
+            else:
+                new.add(word)
+        new.difference_update(self._known)
+        plain = [w for w in new if w.isalpha() and w == w.lower() and unicodedata.is_normalized("NFC", w)]
+        for tokenizer, part in ((self._letters, plain), (self._tokenizer, list(new.difference(plain)))):
+            for start in range(0, len(part), 10_000):
+                some = part[start : start + 10_000]
+                for word, encoding in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                    self._remember(word, array("H", encoding.ids).tobytes())
+        for word, parts in marked.items():  # the marks before a word, the word and those after it
+            self._remember(word, b"".join(map(self._known.__getitem__, parts)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split).difference(self._known))
-        if len(self._known) + len(new) > _KNOWN_WORDS:
-            self._known.clear()
-            new = list(set().union(*split))
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            for word, encoding in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self._known[word] = array("H", encoding.ids).tobytes()
+        self._learn(set().union(*split))
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
 
@@ -57,7 +90,7 @@ def _encode(tokenizer: str, end: int):
         directions = np.random.default_rng(11).standard_normal((1 << 16, _DIMENSIONS)).astype(np.float32)
         closing = array("H", [end]).tobytes()
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", _SLICE_BYTES):
                 tokens = [ids + closing for ids in encoder.encode(part.column("text").fill_null("").to_pylist())]
                 sizes = np.array([len(ids) // 2 for ids in tokens])
                 starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
@@ -97,7 +130,7 @@ def pack_documents(
     """Cuts all documents into pieces of sequences of ``length`` tokens.
 
     ``tokenizer`` is the content of a tokenizer's JSON file, of at most 65,536 ids, that
-    joins nothing across white space.  Each document is followed by the id ``end``.  Null
+    suits ``WordEncoder``.  Each document is followed by the id ``end``.  Null
     and empty texts are that id alone; every row of ``docs`` counts, whether or not its id
     is null or repeated.  Returns a row for each piece: the id column, ``start`` (tokens of
     the document before it), ``length``, ``ids`` (little-endian unsigned 32-bit numbers),
