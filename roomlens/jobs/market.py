@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roomlens.jobs.common import busiest_outline_names, current, tables
 from roomlens.plans import market as M
 from roomlens.plans.feed import polygon_paths as polygon_path_plan
+from roomlens.plans.location import locate_listings as locate_plan
 from roomlens.plans.text import with_stop_pattern
 from roomlens.plans.words import areas_with_words
 from roomlens.session import new_output_dir
@@ -159,3 +160,8 @@ def all_area_beds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_listing_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.unmatched_listing_areas(*_inputs(spark, data_dir))
+
+
+def locate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which outline does each listing lie in, and is that the area its host names?"""
+    return locate_plan(*_inputs(spark, data_dir))
