@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from roomlens.functions.text import PROSE_FIELDS
 from roomlens.jobs.common import busiest_neighbourhoods, chosen_areas, current, tables
 from roomlens.plans import profiles as P
+from roomlens.plans import topics as topic_plans
 from roomlens.plans import words as W
 from roomlens.plans.text import with_stop_pattern
 from roomlens.session import new_output_dir
@@ -146,3 +147,13 @@ def metric_bins(
 def area_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     return P.area_feature_means(current(spark, data_dir, PROFILE_COLUMNS), t.lexicon, t.stop_words)
+
+
+def listing_topics(spark: SparkSession, data_dir: str, k: int = 10, output: str | None = None) -> DataFrame:
+    """What kinds of stay do listings describe?  Writes the topics' centres and heaviest words beside the result."""
+    path = output or new_output_dir(spark, "listing_topics")
+    texts = current(spark, data_dir, ["id", "neighbourhood_cleansed", "description"])
+    topics, model = topic_plans.listing_topics(texts, tables(spark, data_dir).stop_words, k)
+    write_table(model, f"{path}/centres")
+    write_table(topic_plans.heaviest_words(spark.read.parquet(f"{path}/centres")), f"{path}/words")
+    return _written(spark, topics, f"{path}/listings", "listing_topics")
