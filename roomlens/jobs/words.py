@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from roomlens.functions.text import PROSE_FIELDS
+from roomlens.functions.values import parse_money
 from roomlens.jobs.common import busiest_neighbourhoods, chosen_areas, current, tables
 from roomlens.plans import profiles as P
 from roomlens.plans import topics as topic_plans
 from roomlens.plans import words as W
-from roomlens.plans.text import with_stop_pattern
-from roomlens.session import new_output_dir
+from roomlens.plans.text import listing_text_features, with_stop_pattern
+from roomlens.session import materialize, new_output_dir
 from roomlens.sources.feed import write_table
 
 WORD_COLUMNS = ["id", "neighbourhood_cleansed", "summary", "description"]
@@ -157,3 +158,15 @@ def listing_topics(spark: SparkSession, data_dir: str, k: int = 10, output: str
     write_table(model, f"{path}/centres")
     write_table(topic_plans.heaviest_words(spark.read.parquet(f"{path}/centres")), f"{path}/words")
     return _written(spark, topics, f"{path}/listings", "listing_topics")
+
+
+def distinctive_area_words(spark: SparkSession, data_dir: str, k: int = 45) -> DataFrame:
+    """Which words set a neighbourhood's listings apart from the rest of the city?"""
+    return W.distinctive_area_words(*_texts(spark, data_dir), k)
+
+
+def text_outcome_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does the way a listing is written go with its price, rating or reviews?"""
+    t = tables(spark, data_dir)
+    features = listing_text_features(current(spark, data_dir, PROFILE_COLUMNS), t.lexicon, t.stop_words, keep=P.OUTCOMES)
+    return P.text_outcome_correlations(materialize(features.withColumn("price", parse_money("price")), "text_features"))

@@ -186,3 +186,25 @@ def metric_bins(wide: DataFrame, size: float = 0.166, origin: float = 0.0) -> Da
 def area_feature_means(current: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Unscaled means of the 15 profile features and outcomes, with listing counts, for every area."""
     return area_means(profile_features(current, lexicon, stop_words), PROFILE_FEATURES + OUTCOMES)
+
+
+def text_outcome_correlations(features: DataFrame) -> DataFrame:
+    """(feature, outcome, n, correlation) of every text feature with price, rating and reviews.
+
+    ``features`` is the listing feature table with the three outcomes.  Each pair is summed
+    over the listings that have both values, in one aggregate that combines in every task.
+    """
+    names = features.sparkSession.createDataFrame(
+        [(f, o) for f in T.FEATURE_COLUMNS for o in OUTCOMES], "feature string, outcome string"
+    )
+    outcomes = F.array(*(F.struct(F.lit(o).alias("outcome"), F.col(o).cast("double").alias("y")) for o in OUTCOMES))
+    values = F.array(*(F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in T.FEATURE_COLUMNS))
+    pairs = features.select(F.inline(outcomes), values.alias("values")).where("y IS NOT NULL")
+    pairs = pairs.select("outcome", "y", F.inline("values")).where("x IS NOT NULL")
+    found = pairs.groupBy("feature", "outcome").agg(
+        F.count("*").alias("n"),
+        F.round(F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")), 6).alias("correlation"),
+    )
+    return names.join(found, ["feature", "outcome"], "left").select(
+        "feature", "outcome", F.coalesce("n", F.lit(0)).alias("n"), "correlation"
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomlens.functions.text import clean_text, whitespace_tokens
+from roomlens.operators.joins import join_dimension
 
 
 def word_counts(
@@ -63,6 +64,35 @@ def numbered_areas(names: DataFrame) -> DataFrame:
     )
 
 
+def distinctive_area_words(current: DataFrame, pattern: str | Column, k: int = 45) -> DataFrame:
+    """Ranks 1..k of the words that set an area's listings apart from all others (ties by word).
+
+    The score is the log-likelihood ratio of the listings with and without the word, inside
+    and outside the area; only words that are more usual inside count.  An area's counts
+    and the city's follow from one count of listings for each word and area.
+    """
+    fields = ["summary", "description"]
+    tokens = [F.coalesce(whitespace_tokens(clean_text(f, pattern)), F.array().cast("array<string>")) for f in fields]
+    area = F.col("neighbourhood_cleansed").alias("neighbourhood")
+    having = current.select(area, F.explode(F.array_distinct(F.concat(*tokens))).alias("word"))
+    having = having.groupBy("neighbourhood", "word").agg(F.count("*").alias("listings"))
+    having = having.withColumn("other_listings", F.sum("listings").over(Window.partitionBy("word")) - F.col("listings"))
+    sizes = current.groupBy(area).agg(F.count("*").alias("n"))
+    sizes = sizes.withColumn("m", F.sum("n").over(Window.partitionBy()) - F.col("n"))
+    a, b, n, m = (F.col(c).cast("double") for c in ("listings", "other_listings", "n", "m"))
+    share = (a + b) / (n + m)
+
+    def term(count: Column, expected: Column) -> Column:
+        return F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
+
+    score = 2 * (term(a, n * share) + term(n - a, n * (1 - share)) + term(b, m * share) + term(m - b, m * (1 - share)))
+    scored = join_dimension(having, sizes, ["neighbourhood"], "inner").where((m > 0) & (a * m > b * n))
+    scored = scored.withColumn("score", F.round(score, 6))
+    order = Window.partitionBy("neighbourhood").orderBy(F.desc("score"), "word")
+    ranked = scored.withColumn("word_rank", F.row_number().over(order)).where(F.col("word_rank") <= k)
+    return ranked.select("neighbourhood", "word_rank", "word", "listings", "other_listings", "score")
+
+
 def top_words(counts: DataFrame, neighbourhood: str, k: int = 45) -> DataFrame:
     """One neighbourhood's counts for the ``k`` words most frequent over all neighbourhoods.
 
