@@ -1,17 +1,20 @@
 """The N best segmentations of texts into the pieces of a SentencePiece model, and back.
 
 Each word is a lattice of vocabulary pieces.  A forward Viterbi pass gives every position
-the best score of reaching it.  An A* search from the end uses those scores as exact
+the best score of reaching it, and shows what the word's second-best path costs.  Where that
+is among the least of the text, an A* search from the end uses those scores as exact
 heuristics, so it leaves the lattice with the best paths in order and no detours.
 """
 
 from __future__ import annotations
 
 import heapq
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import product
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -30,37 +33,76 @@ Path = tuple[float, bytes]
 class Segmenter:
     """Encodes and decodes with the pieces and scores of a serialized SentencePiece model.
 
-    A blank opens a new word, and no piece reaches across one.  Characters that no piece
-    covers, and the sign that stands for a blank, are written as bytes.
+    Texts are cut where no piece can cross: before each run of blanks, which goes with the word
+    behind it.  Characters that no piece covers, and the sign that stands for a blank, are
+    written as bytes.
     """
 
     def __init__(self, model: bytes, best: int = 4):
         vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(vocabulary.get_piece_size())
         usual = [i for i in ids if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i) or vocabulary.is_unused(i))]
-        self.pieces = {vocabulary.id_to_piece(i): (vocabulary.get_score(i), array("i", [i]).tobytes()) for i in usual}
+        texts = {i: vocabulary.id_to_piece(i).replace(_BLANK, " ") for i in usual}
+        self.pieces: dict[str, tuple | None] = {text[:k]: None for text in texts.values() for k in range(1, len(text))}
+        self.pieces |= {text: (vocabulary.get_score(i), array("i", [i]).tobytes()) for i, text in texts.items()}
+        self.covered: set[str] = set()
         self.bytes = {int(vocabulary.id_to_piece(i)[3:5], 16): i for i in ids if vocabulary.is_byte(i)}
-        self.longest = max(map(len, self.pieces))
-        self.worst = -2.0 * len(self.pieces)  # below any usual piece, so that bytes are the last resort
-        self.texts = {i: vocabulary.id_to_piece(i) for i in usual}
-        self.values = {i: value for value, i in self.bytes.items()}
+        self.worst = -2.0 * len(texts)  # below any usual piece, so that bytes are the last resort
+        self.written = {i: text.encode() for i, text in texts.items()} | {i: bytes([value]) for value, i in self.bytes.items()}
+        crossing = any(" " in text.lstrip(" ") for text in texts.values())
+        self.words = re.compile("(?s:.+)" if crossing else " *[^ ]+| +").findall
         self.best = best
-        self.paths = lru_cache(maxsize=_KNOWN_WORDS)(self._paths)
+        self.top = lru_cache(maxsize=_KNOWN_WORDS)(self._top)
+        self.paths = lru_cache(maxsize=_KNOWN_WORDS // 10)(self._paths)
+
+    def _cover(self, word: str) -> None:
+        """Makes each character without a piece a piece of its bytes."""
+        if not self.covered.issuperset(word):
+            for character in set(word) - self.covered:
+                if not self.pieces.get(character):
+                    raw = character.encode("utf-8", "replace")
+                    self.pieces[character] = self.worst * len(raw), array("i", [self.bytes[b] for b in raw]).tobytes()
+                self.covered.add(character)
+
+    def _top(self, word: str) -> tuple[float, bytes, float]:
+        """Score and ids of the best path, and how much worse the next one is."""
+        self._cover(word)
+        size, piece_of = len(word), self.pieces.get
+        first, second = [0.0] + [-inf] * size, [-inf] * (size + 1)
+        back: list[tuple[int, bytes]] = [(0, b"")] * (size + 1)
+        for start in range(size):
+            score = first[start]
+            for end in range(start + 1, size + 1):
+                piece = piece_of(word[start:end], 0)
+                if piece:
+                    value = score + piece[0]
+                    if value > first[end]:
+                        second[end] = max(first[end], second[start] + piece[0])
+                        first[end], back[end] = value, (start, piece[1])
+                    elif value > second[end]:
+                        second[end] = value
+                elif piece == 0:
+                    break  # no piece starts like this
+        ids, place = [], size
+        while place:
+            place, piece = back[place]
+            ids.append(piece)
+        return first[size], b"".join(reversed(ids)), first[size] - second[size]
 
     def _paths(self, word: str) -> tuple[Path, ...]:
-        """The best paths through the lattice of a blank and ``word``: falling score, then ids as 32-bit numbers."""
-        text, size = _BLANK + word, len(word) + 1
-        reach, arcs = [0.0] + [-np.inf] * size, [[] for _ in range(size + 1)]
-        for end in range(1, size + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = self.pieces.get(text[start:end])
-                if piece and _BLANK not in text[max(start, 1) : end]:
+        """The best paths through the lattice of ``word``: falling score, then ids as 32-bit numbers."""
+        self._cover(word)
+        size = len(word)
+        reach, arcs = [0.0] + [-inf] * size, [[] for _ in range(size + 1)]
+        for start in range(size):
+            for end in range(start + 1, size + 1):
+                piece = self.pieces.get(word[start:end], 0)
+                if piece:
                     arcs[end].append((start, *piece))
-            if end > 1 and (text[end - 1] == _BLANK or text[end - 1] not in self.pieces):
-                raw = text[end - 1].encode("utf-8", "replace")
-                arcs[end].append((end - 1, self.worst * len(raw), array("i", [self.bytes[b] for b in raw]).tobytes()))
-            reach[end] = max((reach[start] + score for start, score, _ in arcs[end]), default=-np.inf)
-        found, queue, order = [], [(-reach[size], 0, size, 0.0, b"")], 0
+                elif piece == 0:
+                    break
+            reach[start + 1] = max(reach[place] + score for place, score, _ in arcs[start + 1])
+        found, queue, order = [], [(-reach[size], 0, size, 0.0, None)], 0
         visits = [0] * (size + 1)
         while queue and len(found) < self.best:
             _, _, place, score, tail = heapq.heappop(queue)
@@ -68,39 +110,40 @@ class Segmenter:
             if visits[place] > self.best:
                 continue  # better ways lead through here already
             if place == 0:
-                found.append((score, tail))
+                ids = []
+                while tail:
+                    piece, tail = tail
+                    ids.append(piece)
+                found.append((score, b"".join(ids)))
             for start, value, ids in arcs[place]:
                 order += 1
-                heapq.heappush(queue, (-(reach[start] + value + score), order, start, value + score, ids + tail))
+                heapq.heappush(queue, (-(reach[start] + value + score), order, start, value + score, (ids, tail)))
         return tuple(found)
 
     def encode(self, text: str) -> list[Path]:
         """The best segmentations of a whole text.  An empty text has one, without pieces.
 
         All but the best differ from it in few words: those where another path costs least.
+        Only these are searched for more paths.
         """
         if not text:
             return [(0.0, b"")]
-        words = [self.paths(word) for word in text.split(" ")]
-        top = sum(paths[0][0] for paths in words)
-        ids = [paths[0][1] for paths in words]
-        costs = ((paths[0][0] - paths[1][0], k) for k, paths in enumerate(words) if len(paths) > 1)
-        places = [k for _, k in heapq.nsmallest(self.best - 1, costs)]
-        choices = product(*(range(len(words[k])) for k in places))
-        losses = heapq.nsmallest(self.best, ((sum(words[k][0][0] - words[k][c][0] for k, c in zip(places, chosen)), chosen) for chosen in choices))
-        out = []
-        for loss, chosen in losses:
-            for k, c in zip(places, chosen):
-                ids[k] = words[k][c][1]
+        words = self.words(" " + text)
+        scores, ids, losses = map(list, zip(*map(self.top, words)))
+        places = [k for loss, k in heapq.nsmallest(self.best - 1, zip(losses, range(len(words)))) if loss < inf]
+        paths = [self.paths(words[k]) for k in places]
+        costs = [[found[0][0] - score for score, _ in found] for found in paths]
+        choices = ((sum(map(list.__getitem__, costs, chosen)), chosen) for chosen in product(*(range(len(found)) for found in paths)))
+        top, out = sum(scores), []
+        for loss, chosen in heapq.nsmallest(self.best, choices):
+            for k, found, c in zip(places, paths, chosen):
+                ids[k] = found[c][1]
             out.append((top - loss, b"".join(ids)))
         return out
 
     def decode(self, ids: bytes) -> str:
         """The text of any segmentation."""
-        out = bytearray()
-        for i in np.frombuffer(ids, "<i4").tolist():
-            out += bytes([self.values[i]]) if i in self.values else self.texts[i].replace(_BLANK, " ").encode()
-        return out.decode("utf-8", "replace")[1:]
+        return b"".join(map(self.written.__getitem__, np.frombuffer(ids, "<i4").tolist())).decode("utf-8", "replace")[1:]
 
 
 def segment(docs: DataFrame, model: bytes, best: int = 4, id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -16,7 +17,7 @@ from roomlens.llm.minhash import Similarity, near_duplicates
 from roomlens.llm.packing import pack_documents
 from roomlens.llm.quality import fit_grades, grade_texts
 from roomlens.llm.queries import tokenizer_file
-from roomlens.llm.segmentation import Segmenter
+from roomlens.llm.segmentation import Segmenter, segment
 from roomlens.llm.sharding import kd_shards
 from roomlens.llm.surrogates import Surrogates, replace_personal_data
 
@@ -164,16 +165,49 @@ def test_shards_are_even_and_gapless(spark):
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in found.groupby("shard").slot)
 
 
-def test_segmentations_come_in_order_and_decode():
+@pytest.fixture(scope="module")
+def piece_model():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        segmenter = Segmenter(file.read())
-    for text in ("", " ", "one two  three", "né ▁ 漢字\n\x00"):
+        return file.read()
+
+
+def test_segmentations_come_in_order_and_decode(piece_model):
+    segmenter = Segmenter(piece_model)
+    for text in ("", " ", "one two  three", "né ▁ 漢字\n\x00", "x" * 5000 + " " * 50):
         found = segmenter.encode(text)
         assert [segmenter.decode(ids) for _, ids in found] == [text] * len(found)
         assert [s for s, _ in found] == sorted((s for s, _ in found), reverse=True)
         assert len({zlib.crc32(ids) for _, ids in found}) == len(found)
 
 
+@pytest.mark.parametrize("text", ["a", "  a", "if x:\n    ", "x    = 1", "a  b  c  ", "the the", "no  one   is", "\n\n  \n", "     ", "éa ▁b"])
+def test_segmentations_are_the_best_of_all(piece_model, text):
+    vocabulary = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
+    usual = [i for i in range(vocabulary.get_piece_size()) if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i))]
+    scores = {vocabulary.id_to_piece(i).replace("▁", " "): vocabulary.get_score(i) for i in usual}
+    whole = " " + text
+
+    def ways(start: int) -> list[float]:
+        """The scores of all segmentations of the text from ``start`` on."""
+        if start == len(whole):
+            return [0.0]
+        steps = {end: scores[whole[start:end]] for end in range(start + 1, len(whole) + 1) if whole[start:end] in scores}
+        if start + 1 not in steps:
+            steps[start + 1] = -2.0 * len(scores) * len(whole[start].encode())
+        return [score + rest for end, score in steps.items() for rest in ways(end)]
+
+    found = [score for score, _ in Segmenter(piece_model).encode(text)]
+    assert found == pytest.approx(sorted(ways(0), reverse=True)[:4])
+
+
+def test_segment_table(docs, piece_model):
+    rows = segment(docs, piece_model, best=2).collect()
+    first = [row for row in rows if row["rank"] == 1]
+    assert len(first) == docs.count() and all(row.exact for row in first)
+    assert {row.doc_id for row in first if not row.ids} == {4, 5}
+    assert segment(docs.limit(0), piece_model).count() == 0
+
+
 @pytest.mark.parametrize("run", [
     lambda d: near_duplicates(d), lambda d: pack_documents(d, tokenizer_file()), lambda d: replace_personal_data(d, "key"),
     lambda d: cross_entropy_difference(d, d), lambda d: kd_shards(d, "doc_id", [F.col("doc_id")], "text", "doc_id"),
