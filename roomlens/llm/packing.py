@@ -12,7 +12,7 @@ import json
 import string
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,13 +30,15 @@ _BITS = 16
 _KNOWN_BYTES = 96 << 20
 _ENTRY_BYTES = 150
 _SLICE_BYTES = 1 << 20
+_LINE_WORDS = 200
 
 
 class WordEncoder:
     """Token ids of texts, as little-endian 16-bit numbers, remembered by word.
 
     For tokenizers that never join characters across a blank or a new line, nor letters or
-    digits with other marks, and that take a run of lower-case letters as it stands.
+    digits with other marks, that put capitals into small letters, and that take a run of
+    small letters as it stands.
     Encoding such parts one by one gives the ids of the whole text.
     """
 
@@ -45,38 +47,57 @@ class WordEncoder:
         parts = json.loads(tokenizer)
         special = "".join(t["content"] for t in parts["added_tokens"])
         self._marks = "".join(set(string.punctuation) - {"'", *special})
-        parts["normalizer"], parts["pre_tokenizer"] = None, {
-            "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False
-        }
+        suffix = parts["model"].get("end_of_word_suffix")
+        self._closes = np.zeros(1 << 16, bool)
+        self._closes[[i for piece, i in parts["model"]["vocab"].items() if suffix and piece.endswith(suffix)]] = True
+        byte_level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        parts["normalizer"] = None
+        parts["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, byte_level]}
         self._letters = Tokenizer.from_str(json.dumps(parts))
         self._known: dict[str, bytes] = {}
         self._used = 0
 
-    def _remember(self, word: str, ids: bytes) -> None:
-        self._known[word] = ids
-        self._used += len(word) + len(ids) + _ENTRY_BYTES
+    def _remember(self, words: Collection[str], ids: list[bytes]) -> None:
+        self._known.update(zip(words, ids))
+        self._used += sum(map(len, words)) + sum(map(len, ids)) + _ENTRY_BYTES * len(ids)
+
+    def _learn_lines(self, words: list[str]) -> list[str]:
+        """Learns plain words a line at a time, cut after the pieces that end a word; returns those of lines it can't cut."""
+        lines, left = [words[k : k + _LINE_WORDS] for k in range(0, len(words), _LINE_WORDS)], []
+        for line, encoding in zip(lines, self._letters.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)):
+            ids = np.array(encoding.ids, np.uint16)
+            stops = (2 * np.flatnonzero(self._closes[ids]) + 2).tolist()
+            if len(stops) != len(line):
+                left += line
+                continue
+            ids = ids.tobytes()
+            self._remember(line, [ids[start:stop] for start, stop in zip([0, *stops], stops)])
+        return left
 
     def _learn(self, words: set[str]) -> None:
         if self._used > _KNOWN_BYTES:
             self._known, self._used = {}, 0
-        new, marked = set(), {}
+        new, made_of = set(), {}
         for word in words.difference(self._known):
             core = word.strip(self._marks)
-            if len(core) < len(word) and core and core[0].isalnum() and core[-1].isalnum():
-                start = word.index(core)
-                marked[word] = word[:start], core, word[start + len(core) :]
-                new.update(marked[word])
-            else:
-                new.add(word)
+            if core and core[0].isalnum() and core[-1].isalnum():
+                start, small = word.index(core), core.lower()
+                if not small.isalpha() or "Σ" in core:  # the small form of this letter depends on its place
+                    small = core
+                if small != word:
+                    made_of[word] = word[:start], small, word[start + len(core) :]
+                    new.update(made_of[word])
+                    continue
+            new.add(word)
         new.difference_update(self._known)
         plain = [w for w in new if w.isalpha() and w == w.lower() and unicodedata.is_normalized("NFC", w)]
-        for tokenizer, part in ((self._letters, plain), (self._tokenizer, list(new.difference(plain)))):
-            for start in range(0, len(part), 10_000):
-                some = part[start : start + 10_000]
-                for word, encoding in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                    self._remember(word, array("H", encoding.ids).tobytes())
-        for word, parts in marked.items():  # the marks before a word, the word and those after it
-            self._remember(word, b"".join(map(self._known.__getitem__, parts)))
+        others = [*new.difference(plain), *self._learn_lines(plain)]
+        for start in range(0, len(others), 10_000):
+            some = others[start : start + 10_000]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self._remember(some, [array("H", encoding.ids).tobytes() for encoding in encodings])
+        known = self._known  # a word in parts: the marks before it, the word in small letters and the marks after it
+        self._remember(made_of, [known[before] + known[core] + known[after] for before, core, after in made_of.values()])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
