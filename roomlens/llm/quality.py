@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from roomlens.llm.words import NOT_WORD_ASCII, WHITE_SPACE, hash_words, mix, sli
 _BUCKET_BITS = 22
 _SHAPES = 8
 _LEAST_TEXTS = 10
+_SLICE_BYTES = 1 << 20
 _FORMS = (
     {"separators": NOT_WORD_ASCII},
     {"separators": NOT_WORD_ASCII, "prefix": 4},
@@ -71,11 +71,19 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(buckets), np.concatenate(values)
 
 
-def _fit(texts: pa.Array, grades: np.ndarray, levels: int, rounds: int, penalty: float) -> GradeModel:
+def _fit(texts: pa.ChunkedArray, grades: np.ndarray, levels: int, rounds: int, penalty: float) -> GradeModel:
     """Adam on the whole sample's penalised log-likelihood; thresholds are kept in order by positive gaps."""
-    row, bucket, value = features(texts)
-    common = np.bincount(bucket) >= min(_LEAST_TEXTS, len(grades) // 20 + 1)
-    row, bucket, value = (x[common[bucket]] for x in (row, bucket, value))
+    found, times, start = [], np.zeros((1 << _BUCKET_BITS) + _SHAPES, np.int32), 0
+    for part in (s for batch in pa.table({"text": texts}).to_batches() for s in slices(batch, "text", _SLICE_BYTES)):
+        row, bucket, value = features(part.column("text"))
+        np.add.at(times, bucket, 1)
+        found.append(((row + start).astype(np.int32), bucket.astype(np.int32), value.astype(np.float32)))
+        start += part.num_rows
+    common = times >= min(_LEAST_TEXTS, len(grades) // 20 + 1)
+    found = [[x[common[part[1]]] for x in part] for part in found]
+    row, bucket, value = (np.concatenate(x) for x in zip(*found))
+    del found
+    row, value = row.astype(np.int64), value.astype(np.float64)
     used, column = np.unique(bucket, return_inverse=True)
     count = len(grades)
     above = np.array([(grades > k).mean() for k in range(levels - 1)]).clip(1e-3, 1 - 1e-3)
@@ -160,14 +168,14 @@ def grade_texts(docs: DataFrame, model: GradeModel, text: str = "text") -> DataF
     Columns of ``docs`` that have these names are replaced.
     """
 
-    @F.pandas_udf("array<double>")
-    def tails(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<double>")
+    def tails(texts: pa.Array) -> pa.Array:
         out = []
-        for part in slices(pa.record_batch({"text": pa.array(texts, pa.large_string())}), "text"):
+        for part in slices(pa.record_batch({"text": texts}), "text", _SLICE_BYTES):
             row, bucket, value = features(part.column("text"))
             scores = np.bincount(row, model.weights[bucket] * value, minlength=part.num_rows)
             out.extend(model.tails(scores))
-        return pd.Series(out)
+        return pa.array(out, pa.list_(pa.float64()))
 
     graded = docs.withColumn("tail_probabilities", tails(F.col(text)))
     return graded.withColumn("expected_grade", F.aggregate("tail_probabilities", F.lit(0.0), lambda a, b: a + b))
