@@ -214,14 +214,15 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     The whole page counts.  Null and empty pages, and pages without main text, have an empty text.
     """
+    page_column = "_" + max(pages.columns, key=len)  # longer than any column's name, so it is free
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "_page"):
-                texts = [main_text(page) for page in part.column("_page").to_pylist()]
-                columns = {name: part.column(name) for name in part.schema.names if name != "_page"}
+            for part in slices(batch, page_column):
+                texts = [main_text(page) for page in part.column(page_column).to_pylist()]
+                columns = {name: part.column(name) for name in part.schema.names if name != page_column}
                 yield pa.record_batch(columns | {"text": pa.array(texts, pa.string()), "n_chars": pa.array(map(len, texts), pa.int64())})
 
-    kept = pages.withColumn("_page", F.col(html)).drop("text", "n_chars")
-    schema = kept.drop("_page").withColumns({"text": F.lit(""), "n_chars": F.lit(0).cast("long")}).schema
+    kept = pages.withColumn(page_column, F.col(html)).drop("text", "n_chars")
+    schema = kept.drop(page_column).withColumns({"text": F.lit(""), "n_chars": F.lit(0).cast("long")}).schema
     return kept.mapInArrow(run, schema)

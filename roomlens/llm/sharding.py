@@ -100,10 +100,11 @@ def _split(tree: DataFrame, scratch: Scratch) -> DataFrame:
 def _with_slots(tree: DataFrame, rows_per_shard: int, id: str) -> DataFrame:
     """Numbers the rows of each shard: parts of bounded size count on from one another."""
     parts = rows_per_shard // _SLOT_ROWS + 1
-    rows = tree.select("row.*", F.col("first").alias("shard"), F.floor(F.col("row_hash") * parts / _HASHES).alias("_part"), F.col("row_hash").alias("_hash"))
-    before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = rows.groupBy("shard", "_part").agg(F.count("*").alias("_rows"))
-    bases = bases.select("shard", "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_base"))
-    within = Window.partitionBy("shard", "_part").orderBy("_hash", id)
-    numbered = rows.withColumn("_number", F.row_number().over(within)).join(bases, ["shard", "_part"])
-    return numbered.withColumn("slot", (F.col("_base") + F.col("_number") - 1).cast("long")).drop("_part", "_hash", "_number", "_base")
+    part = F.floor(F.col("row_hash") * parts / _HASHES).alias("part")
+    rows = tree.select("row", F.col("first").alias("shard"), part, "row_hash")
+    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = rows.groupBy("shard", "part").agg(F.count("*").alias("rows"))
+    bases = bases.select("shard", "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("base"))
+    within = Window.partitionBy("shard", "part").orderBy("row_hash", F.col("row")[id])
+    numbered = rows.withColumn("number", F.row_number().over(within)).join(bases, ["shard", "part"])
+    return numbered.select("row.*", "shard", (F.col("base") + F.col("number") - 1).cast("long").alias("slot"))

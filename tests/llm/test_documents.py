@@ -158,8 +158,9 @@ def test_language_model_prefers_the_target(docs, spark):
 
 
 def test_shards_are_even_and_gapless(spark):
-    table = spark.range(5000).selectExpr("id", "id % 50 + 1 AS size", "CASE WHEN id % 3 = 0 THEN 7 ELSE id END AS text", "'x' AS shard")
+    table = spark.range(5000).selectExpr("id", "id % 50 + 1 AS size", "CASE WHEN id % 3 = 0 THEN 7 ELSE id END AS text", "'x' AS shard", "'kept' AS _part", "id AS row")
     found = kd_shards(table, "size", [F.col("size"), F.col("id") % 11, F.lit(None)], group="text", id="id", shards=6).toPandas()
+    assert set(found._part) == {"kept"} and (found.row == found.id).all()
     weights = found.groupby("shard")["size"].sum()
     assert len(found) == 5000 and len(weights) == 6 and weights.max() - weights.min() <= 0.03 * weights.mean()
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in found.groupby("shard").slot)

@@ -123,5 +123,6 @@ def test_long_comments_do_not_replace_a_short_article():
 
 def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, "<p", "c"), (4, PAGE, "d")], "page_id long, html string, text string")
-    found = {r.page_id: r for r in extract_main_text(pages).collect()}
+    found = {r.page_id: r for r in extract_main_text(pages.withColumn("_page", F.col("page_id"))).collect()}
+    assert all(row._page == i for i, row in found.items())
     assert [found[i].n_chars for i in (1, 2)] == [0, 0] and found[4].n_chars == len(found[4].text) > 0
