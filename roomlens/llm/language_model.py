@@ -1,14 +1,19 @@
 """Scores documents by the difference of two n-gram models' losses.
 
-A target model and a background model share one vocabulary.  Both are bigram models with
-Dirichlet smoothing towards single words, counted over all of their texts.  A document's
-score is the mean over its words of the target's loss less the background's: the lower,
-the more it reads like the target.
-
-The counts grow with the corpus, so no task holds them all.  Each block of documents
-lists its distinct word pairs by hash range.  The task of a range adds up the counts of
-all blocks and answers each block with the loss differences of its pairs; then the
-block's documents are scored.
+A target model and a background model share one vocabulary: all words of the background's
+texts.  Both are bigram models with Dirichlet smoothing towards single words, and the
+target's single words are smoothed towards the background's.  A document's score is the
+mean over its words of the target's loss less the background's: the lower, the more it
+reads like the target.
+
+No document is scored by models that have counted it.  The texts fall into two halves by
+their hash, and each half is scored by what the other one holds; copies of a text share a
+half.
+
+The counts grow with the corpus, so no task holds them all.  Words and word pairs are keys
+in ranges of hashes.  Each block of documents lists its distinct keys by range.  The task of
+a range adds up the counts of all blocks and answers each block with those of the other
+half; then the block's documents are scored.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,174 +31,154 @@ from roomlens.llm.idfilter import IdFilter
 from roomlens.llm.scratch import Scratch
 from roomlens.llm.words import NOT_WORD_ASCII, hash_words, mix, slices
 
-_PAIRS_PER_RANGE = 4_000_000
-_BLOCK_DOCS = 200
+_BYTES_PER_RANGE = 12 << 20
+_BLOCK_BYTES = 4 << 20
 
+# Keys that stand for the start of a text, counted once a text, and for any word.
+_START, _ANY = mix(np.array([1, 2], np.uint64))
 
-class _Model:
-    """The shared vocabulary: word hashes, with each word's share and count in both corpora.
 
-    Number 0 stands for all other words, the last number for the start of a text.
+def _keys(words: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct keys of a block whose texts have ``words[places]``, cut at ``bounds``.
+
+    With them come the places among the keys of each word (then of the two special ones), of
+    each pair in the texts, and the place among the words of each pair's first word.
     """
+    words = np.append(words, [_START, _ANY])
+    before = np.empty_like(places)
+    before[1:] = places[:-1]
+    before[bounds[:-1][np.diff(bounds) > 0]] = len(words) - 2
+    pairs = mix(words[before] * np.uint64(0x9E3779B97F4A7C15) + words[places])
+    keys, place = np.unique(np.concatenate([words, pairs]), return_inverse=True)
+    return keys, place[: len(words)], place[len(words) :], before
 
-    def __init__(self, rows: list, totals: tuple[int, int], texts: tuple[int, int], smoothing: float):
-        rows = sorted(rows, key=lambda row: row.word)
-        self.words = np.array([row.word for row in rows], np.int64)
-        self.smoothing = smoothing
-        counts = np.array([[0, 0], *([row.target, row.background] for row in rows), [0, 0]], float).reshape(-1, 2)
-        counts[0] = np.maximum(np.array(totals, float) - counts.sum(axis=0), 0)
-        self.shares = (counts + 1) / (counts.sum(axis=0) + len(counts))
-        counts[-1] = texts
-        self.counts = counts
-
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(hashes), np.uint32)
-        hashes = hashes.view(np.int64)
-        place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[place] == hashes, place + 1, 0).astype(np.uint32)
-
-    def pairs(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Each word's number with that of the word before it, in one 32-bit number."""
-        numbers = self.numbers(hashes)
-        before = np.empty_like(numbers)
-        before[1:] = numbers[:-1]
-        before[bounds[:-1][np.diff(bounds) > 0]] = len(self.words) + 1
-        return before << np.uint32(16) | numbers
-
-    def differences(self, pairs: np.ndarray, target: np.ndarray, background: np.ndarray) -> np.ndarray:
-        """Loss under the target model less that under the background model, per word pair."""
-        before, word = pairs >> np.uint32(16), pairs & np.uint32(0xFFFF)
-        chance = [
-            (seen + self.smoothing * self.shares[word, k]) / (self.counts[before, k] + self.smoothing)
-            for k, seen in enumerate((target, background))
-        ]
-        return (np.log(chance[1]) - np.log(chance[0])).astype(np.float32)
-
-
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """Words with their number of occurrences, added up within each task first; word 0 counts texts."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts, rows = np.empty(0, np.int64), np.empty(0, np.int64), 0
-        for batch in batches:
-            for part in slices(batch, "text"):
-                rows += part.num_rows
-                new, times = np.unique(hash_words(part.column("text"), NOT_WORD_ASCII)[0].view(np.int64), return_counts=True)
-                words, place = np.unique(np.concatenate([words, new]), return_inverse=True)
-                counts = np.bincount(place, np.concatenate([counts, times]), minlength=len(words)).astype(np.int64)
-                if len(words) > 1_000_000:
-                    yield pa.record_batch({"word": pa.array(words), "n": pa.array(counts)})
-                    words, counts = words[:0], counts[:0]
-        yield pa.record_batch({"word": pa.array(np.append(words, 0)), "n": pa.array(np.append(counts, rows))})
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 to 2**32 - 1 as four runs of bytes, lowest first: the high ones are mostly zeros and compress well."""
+    return np.minimum(numbers, 0xFFFFFFFF).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
-    return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def _unpack(value: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
 
-def _tight(numbers: np.ndarray) -> bytes:
-    """Non-negative numbers in the narrowest type that holds them, after a byte with its width."""
-    kind = np.min_scalar_type(int(numbers.max()) if len(numbers) else 0)
-    return bytes([kind.itemsize]) + numbers.astype(kind).tobytes()
 
+_PART = pa.schema(
+    [("block", pa.int64()), ("part", pa.int32()), ("half", pa.bool_()), ("keys", pa.binary()), ("counts", pa.binary()), ("bounds", pa.binary()), ("ids", pa.binary())]
+)
+_PART_SQL = "block long, part int, half boolean, keys binary, counts binary, bounds binary, ids binary"
 
-def _loose(value: pa.Scalar) -> np.ndarray:
-    data = np.frombuffer(value.as_buffer(), np.uint8)
-    return data[1:].view(f"u{data[0]}")
 
+def _parts(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), _PART.types)], schema=_PART)
+
+
+def _blocks(ranges: int, scored: bool):
+    """Each block's keys and counts by range; part -1 has the texts themselves, if they are to be scored."""
 
-def _blocks(model: _Model, ranges: int, scored: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (s.slice(k, _BLOCK_DOCS) for s in slices(batch, "text") for k in range(0, s.num_rows, _BLOCK_DOCS)):
-                hashes, bounds = hash_words(part.column("text"), NOT_WORD_ASCII)
-                pairs, place, times = np.unique(model.pairs(hashes, bounds), return_inverse=True, return_counts=True)
-                owner = (mix(pairs.astype(np.uint64)) % np.uint64(ranges)).astype(np.int32)
-                order = np.argsort(owner, kind="stable")
-                cuts = np.searchsorted(owner[order], np.arange(ranges + 1))
-                block = part.column("row")[0].as_py()
-                rows = [
-                    (block, r, pairs[order[a:b]].tobytes(), _tight(times[order[a:b]]), None)
-                    for r, (a, b) in enumerate(zip(cuts, cuts[1:]))
-                    if b > a
-                ]
-                if scored:
-                    rank = np.empty(len(order), np.uint32)
-                    rank[order] = np.arange(len(order), dtype=np.uint32)
-                    ids = part.column("id")
-                    known = np.asarray(ids.is_valid()).tobytes()
-                    ids = ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).tobytes()
-                    rows.append((block, -1, _tight(rank[place]), bounds.astype(np.int64).tobytes(), ids + known))
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), _PART.types)], schema=_PART) if rows else _PART.empty_table().to_batches()[0]
+            for both in slices(batch, "text", _BLOCK_BYTES):
+                for half in (False, True):
+                    side = both.column("half")
+                    part = both.filter(side if half else pc.invert(side))
+                    if not part.num_rows:
+                        continue
+                    hashes, bounds = hash_words(part.column("text"), NOT_WORD_ASCII)
+                    words, places = np.unique(hashes, return_inverse=True)
+                    keys, word_at, pair_at, _ = _keys(words, places, bounds)
+                    times = np.bincount(pair_at, minlength=len(keys))
+                    times[word_at] += np.append(np.bincount(places, minlength=len(words)), [np.count_nonzero(np.diff(bounds)), len(places)])
+                    owner = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+                    cuts = np.searchsorted(owner, np.arange(ranges + 1, dtype=np.uint64))
+                    block = part.column("row")[0].as_py()
+                    rows = [
+                        (block, r, half, keys[cuts[r] : cuts[r + 1]].astype("<u4").tobytes(), _pack(times[cuts[r] : cuts[r + 1]]), None, None)
+                        for r in np.flatnonzero(np.diff(cuts)).tolist()
+                    ]
+                    if scored:
+                        ids = part.column("id")
+                        known = np.asarray(ids.is_valid()).tobytes()
+                        ids = ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).tobytes()
+                        rows.append((block, -1, half, words.tobytes(), _pack(places), bounds.astype(np.int64).tobytes(), ids + known))
+                    yield _parts(rows)
 
     return run
 
 
-_PART = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("pairs", pa.binary()), ("counts", pa.binary()), ("ids", pa.binary())])
-_PART_SQL = "block long, part int, pairs binary, counts binary, ids binary"
-
-
-def _numbers(column: pa.ChunkedArray, kind) -> list[np.ndarray]:
-    return [np.frombuffer(value.as_buffer(), kind) for value in column]
-
-
-def _answer(model: _Model):
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For the keys that each block lists in a range, the counts of the other half in both corpora."""
+    for table, bounds in whole_groups(batches, "part"):
+        for start, stop in zip(bounds, bounds[1:]):
+            group = table.slice(start, stop - start)
+            keys = [np.frombuffer(value.as_buffer(), "<u4") for value in group.column("keys")]
+            at = np.cumsum([0, *map(len, keys)])
+            distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+            target, half = (group.column(name).to_numpy().astype(np.int64) for name in ("target", "half"))
+            times = np.concatenate([_unpack(value) for value in group.column("counts")])
+            sums = np.bincount(4 * place + np.repeat(2 * half + target, np.diff(at)), times, 4 * len(distinct)).reshape(-1, 2, 2)
+            for i, block in enumerate(group.column("block").to_pylist()):
+                if not target[i]:
+                    background, wanted = sums[place[at[i] : at[i + 1]], 1 - half[i]].T
+                    yield _parts([(block, group.column("part")[i].as_py(), bool(half[i]), _pack(wanted), _pack(background), None, None)])
+
+
+def _losses(target: np.ndarray, background: np.ndarray, word_at: np.ndarray, pair_at: np.ndarray, places: np.ndarray, before: np.ndarray, smoothing: float, prior: float):
+    """Loss under the target model less that under the background model, for each word of a block's texts."""
+    wanted, usual = target[word_at], background[word_at]
+    usual_share = usual / max(usual[-1], 1)
+    wanted_share = (wanted + prior * usual_share) / (wanted[-1] + prior)
+    scale = min(1.0, wanted[-1] / max(usual[-1], 1))
+    known = usual[places] > 0
+    places, before, pair_at = places[known], before[known], pair_at[known]
+    chance = (target[pair_at] + smoothing * wanted_share[places]) / (wanted[before] + smoothing)
+    usual_chance = (scale * background[pair_at] + smoothing * usual_share[places]) / (scale * usual[before] + smoothing)
+    losses = np.zeros(len(known))
+    losses[known] = np.log(usual_chance / chance)
+    return losses
+
+
+def _score(smoothing: float, prior: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in whole_groups(batches, "part"):
-            for start, stop in zip(bounds, bounds[1:]):
-                group = table.slice(start, stop - start)
-                pairs, times = _numbers(group.column("pairs"), np.uint32), [_loose(x) for x in group.column("counts")]
-                target = group.column("target").to_numpy()
-                distinct, place = np.unique(np.concatenate(pairs), return_inverse=True)
-                from_target = np.repeat(target, [len(p) for p in pairs])
-                times = np.concatenate(times).astype(float)
-                sums = [np.bincount(place, times * side, minlength=len(distinct)) for side in (from_target, ~from_target)]
-                loss = model.differences(distinct, *sums)[place]
-                at = np.cumsum([0, *(len(p) for p in pairs)])
-                answers = [
-                    (block, part, loss[at[i] : at[i + 1]].tobytes(), None, None)
-                    for i, (block, part) in enumerate(zip(group.column("block").to_pylist(), group.column("part").to_pylist()))
-                    if not target[i]
-                ]
-                if answers:
-                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*answers), _PART.types)], schema=_PART)
+        for table, groups in whole_groups(batches, "block"):
+            for start, stop in zip(groups, groups[1:]):
+                group = table.slice(start, stop - start)  # sorted by part: first the texts, then the answers in the order of keys
+                words, bounds = (np.frombuffer(group.column(name)[0].as_buffer(), kind) for name, kind in (("keys", np.uint64), ("bounds", np.int64)))
+                places = _unpack(group.column("counts")[0])
+                _, word_at, pair_at, before = _keys(words, places, bounds)
+                target, background = (np.concatenate([_unpack(value) for value in group.column(name)[1:]]) for name in ("keys", "counts"))
+                losses = _losses(target, background, word_at, pair_at, places, before, smoothing, prior)
+                sums = np.concatenate([[0], np.cumsum(losses)])
+                count, rows = np.diff(bounds), len(bounds) - 1
+                ids = group.column("ids")[0].as_buffer()
+                known = np.frombuffer(ids, bool, rows, 8 * rows)
+                mean = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(count, 1)
+                yield pa.record_batch(
+                    {"id": pa.array(np.frombuffer(ids, np.int64, rows), mask=~known), "n_words": pa.array(count), "score": pa.array(mean, mask=count == 0)}
+                )
 
     return run
 
 
-def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table, groups in whole_groups(batches, "block"):
-        for start, stop in zip(groups, groups[1:]):
-            group = table.slice(start, stop - start)  # sorted by part: first the block itself, then its answers
-            ranks, bounds = _loose(group.column("pairs")[0]), np.frombuffer(group.column("counts")[0].as_buffer(), np.int64)
-            loss = np.concatenate([np.empty(0, np.float32), *_numbers(group.column("pairs")[1:], np.float32)])
-            sums = np.concatenate([[0], np.cumsum(loss[ranks], dtype=np.float64)])
-            words, rows = np.diff(bounds), len(bounds) - 1
-            ids = group.column("ids")[0].as_buffer()
-            known = np.frombuffer(ids, bool, rows, 8 * rows)
-            mean = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(words, 1)
-            yield pa.record_batch(
-                {
-                    "id": pa.array(np.frombuffer(ids, np.int64, rows), mask=~known),
-                    "n_words": pa.array(words),
-                    "score": pa.array(mean, mask=words == 0),
-                }
-            )
-
-
 def cross_entropy_difference(
-    docs: DataFrame, target_ids: DataFrame, id: str = "doc_id", text: str = "text", vocabulary: int = 50_000, smoothing: float = 50.0
+    docs: DataFrame, target_ids: DataFrame, id: str = "doc_id", text: str = "text", smoothing: float = 50.0, prior: float = 1000.0
 ) -> DataFrame:
     """Scores all documents against the target texts: those whose id is in ``target_ids``.
 
-    The background is all documents.  The ``vocabulary`` (at most 65,000) most frequent words
-    of the corpus have numbers of their own; all others count as one word.  Returns the id
-    column, ``n_words`` and ``score``.  Texts that are null or without words have no score;
-    rows whose id is null or repeated are scored like others.  Without target texts the
-    target model knows single words' smoothing only.
+    The background is all documents, its pair counts scaled to the target's size, so that
+    neither model is sharper only for having seen more text.  ``smoothing`` and ``prior``
+    are the weights, in words, of single words in the pairs' chances and of the background
+    in the target's single words.  Returns the id column, ``n_words`` and ``score``.
+
+    Words that the other half of the corpus lacks add nothing to a score.  Texts that are
+    null or without words have no score; rows whose id is null or repeated are scored like
+    others.  Without target texts all scores are 0.  Within a range, keys are told apart by
+    32 bits of their hash: about one in a thousand shares its count with another.
     """
     scratch = Scratch(docs.sparkSession, "language-model")
+    content = F.coalesce(F.col(text), F.lit(""))
     texts = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")
+        F.monotonically_increasing_id().alias("row"), F.col(id).cast("long").alias("id"), content.alias("text"),
+        (F.xxhash64(content) % 2 == 0).alias("half"),
     )
     ids = target_ids.select(F.col(id).cast("long").alias("id")).where("id IS NOT NULL").distinct()
     wanted = IdFilter.of(ids, "id")
@@ -201,18 +187,11 @@ def cross_entropy_difference(
         for batch in batches:
             yield batch.filter(wanted.may_hold(batch.column("id")))
 
-    target = scratch.keep(texts.mapInArrow(likely, texts.schema).join(ids, "id", "left_semi").select("row", "id", "text"), "target")
-    counts = _word_counts(target).withColumnRenamed("n", "target").join(_word_counts(texts).withColumnRenamed("n", "background"), "word", "right")
-    counts = scratch.keep(counts.fillna(0, ["target"]), "words")
-    totals = counts.where("word <> 0").agg(F.coalesce(F.sum("target"), F.lit(0)), F.coalesce(F.sum("background"), F.lit(0))).first()
-    number = counts.where("word = 0").agg(F.coalesce(F.sum("target"), F.lit(0)), F.coalesce(F.sum("background"), F.lit(0))).first()
-    common = counts.where("word <> 0").orderBy(F.desc("background"), "word").limit(min(vocabulary, 65_000)).collect()
-    model = _Model(common, tuple(totals), tuple(number), smoothing)
-
-    ranges = totals[1] // _PAIRS_PER_RANGE + 1
-    blocks = scratch.keep(texts.mapInArrow(_blocks(model, ranges, True), _PART_SQL), "blocks")
-    target_blocks = target.mapInArrow(_blocks(model, ranges, False), _PART_SQL)
-    asked = blocks.where("part >= 0").withColumn("target", F.lit(False)).union(target_blocks.withColumn("target", F.lit(True)))
-    answers = asked.drop("ids").repartition("part").sortWithinPartitions("part").mapInArrow(_answer(model), _PART_SQL)
-    joined = blocks.where("part < 0").union(answers).repartition("block").sortWithinPartitions("block", "part")
-    return joined.mapInArrow(_score, "id long, n_words long, score double").withColumnRenamed("id", id)
+    target = texts.mapInArrow(likely, texts.schema).join(ids, "id", "left_semi").select("row", "id", "text", "half")
+    ranges = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // _BYTES_PER_RANGE + 1
+    blocks = scratch.keep(texts.mapInArrow(_blocks(ranges, True), _PART_SQL), "blocks")
+    asked = blocks.where("part >= 0").withColumn("target", F.lit(False))
+    asked = asked.union(target.mapInArrow(_blocks(ranges, False), _PART_SQL).withColumn("target", F.lit(True)))
+    answers = asked.drop("bounds", "ids").repartition(ranges, "part").sortWithinPartitions("part").mapInArrow(_answer, _PART_SQL)
+    joined = blocks.where("part < 0").union(answers).repartition(ranges, "block").sortWithinPartitions("block", "part")
+    return joined.mapInArrow(_score(smoothing, prior), "id long, n_words long, score double").withColumnRenamed("id", id)

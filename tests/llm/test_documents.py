@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -157,6 +160,37 @@ def test_language_model_prefers_the_target(docs, spark):
     assert max(s for i, s in scores.items() if i % 2 == 0) < min(s for i, s in scores.items() if i % 2)
 
 
+def test_texts_of_one_kind_score_alike_in_and_out_of_the_target(spark):
+    usual = words(7, 300)
+    rows = [(i, " ".join(random.Random(i).choices(usual, k=80))) for i in range(1500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = cross_entropy_difference(table, table.where("doc_id < 300")).toPandas()
+    inside, outside = found[found.doc_id < 300].score, found[found.doc_id >= 300].score
+    assert abs(inside.mean() - outside.mean()) < 0.2 * outside.std()
+
+
+def test_scores_match_a_plain_model(docs, spark):
+    table = docs.union(spark.createDataFrame([(100 + i, " ".join(random.Random(i).choices(words(1, 40), k=50)), None, None) for i in range(30)], SCHEMA))
+    table = table.where("doc_id IS NOT NULL")
+    rows = [(r.doc_id, re.findall("[a-z]+", (r.text or "").lower()), r.half) for r in table.withColumn("half", F.xxhash64(F.coalesce("text", F.lit(""))) % 2 == 0).collect()]
+    counts = {(half, target): Counter() for half in (True, False) for target in (True, False)}
+    for id, text, half in rows:
+        for target in {False, id % 3 == 0}:
+            counts[half, target].update([*text, *zip(["<start>", *text], text), *["<start>", *["<any>"] * len(text)][: len(text) + 1 if text else 0]])
+    due = []
+    for id, text, half in rows:
+        wanted, usual, total = counts[not half, True], counts[not half, False], 0.0
+        size, scale = usual["<any>"], wanted["<any>"] / usual["<any>"]
+        for before, word in zip(["<start>", *text], text):
+            if usual[word]:
+                share = (wanted[word] + 1000 * usual[word] / size) / (wanted["<any>"] + 1000)
+                chance = (wanted[before, word] + 50 * share) / (wanted[before] + 50)
+                total += math.log((scale * usual[before, word] + 50 * usual[word] / size) / (scale * usual[before] + 50) / chance)
+        due.append((id, len(text), round(total / len(text), 6) if text else None))
+    found = cross_entropy_difference(table, table.where("doc_id % 3 = 0")).collect()
+    assert sorted(((r.doc_id, r.n_words, None if r.score is None else round(r.score, 6)) for r in found), key=str) == sorted(due, key=str)
+
+
 def test_shards_are_even_and_gapless(spark):
     table = spark.range(5000).selectExpr("id", "id % 50 + 1 AS size", "CASE WHEN id % 3 = 0 THEN 7 ELSE id END AS text", "'x' AS shard", "'kept' AS _part", "id AS row")
     found = kd_shards(table, "size", [F.col("size"), F.col("id") % 11, F.lit(None)], group="text", id="id", shards=6).toPandas()
