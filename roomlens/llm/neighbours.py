@@ -5,8 +5,8 @@ axis that lies nearest.  A query looks into the buckets of its nearest axes in e
 table, and the vectors found there are ranked by their exact inner product.  Vectors of
 different length get one more coordinate, which makes them unit vectors whose angle to
 a query orders them by inner product.  Each band of similar lengths has tables of its own,
-so that a few long vectors do not press all others together; bands with few vectors, and
-queries that met too few, are compared in full.
+so that a few long vectors do not press all others together; bands with few of the table's
+vectors, and queries that met too few, are compared in full.
 """
 
 from __future__ import annotations
@@ -148,8 +148,8 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` from 1, the id column and ``score``, the inner product in
     double precision; ties go to the smaller id.  Rows without an id, and vectors that are
     null, empty, zero or not finite, take no part.  Where there are fewer than ``k``
-    other rows, all are returned.  All vectors have the same number of components.  Of rows that repeat an id, one counts.  ``tables`` and ``probes`` trade time
-    for recall: with 16 each, over 95 % of the 20 nearest of random vectors are found, in 500 as in 50,000.
+    other rows, all are returned.  All vectors have the same number of components.  Of rows
+    that repeat an id, one counts.  ``tables`` and ``probes`` trade time for recall: with 16 each, over 95 % of the 20 nearest of random vectors are found, in 500 as in 50,000.
     """
     scratch = Scratch(table.sparkSession, "neighbours")
     vectors = usable_vectors(table, id, vector).groupBy("id").agg(F.min("vector").alias("vector"))
@@ -166,13 +166,14 @@ def nearest_neighbours(
 
     measured = vectors.select(length("vector").alias("length"))
     bands = measured.groupBy(band("length").alias("band")).agg(F.count("*").alias("rows"), F.max("length").alias("longest")).collect()
-    longest = {row.band: row.longest for row in bands if row.rows > _BLOCK}
+    rows = sum(row.rows for row in bands)
+    longest = {row.band: row.longest for row in bands if row.rows > min(_BLOCK, rows // 16)}
     points, queries = vectors.withColumn("asks", F.lit(False)), vectors.where("asks")
     hashed = points.union(queries).mapInArrow(_hash(tables, probes, longest), "cell int, id long, vector binary, asks boolean")
     found = _search(scratch.keep(hashed, "hashed"), k)
     if longest:
         found = scratch.keep(found, "found")
-        due = min(k, sum(row.rows for row in bands) - 1)
+        due = min(k, rows - 1)
         served = found.groupBy(F.col("query_id").alias("id")).count().where(F.col("count") >= due)
         short = scratch.keep(queries.join(served, "id", "left_anti"), "short")
         if not short.isEmpty():

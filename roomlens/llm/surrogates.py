@@ -5,6 +5,9 @@ digits, letters become letters of the same script and case, vowels stay vowels,
 stay in place.  The same value has the same surrogate in every document, different
 values have different ones, and none keeps its own: the mapping sees to that by itself,
 whatever else the documents hold.  Given names map to names of the same gender and script.
+
+A full name is found by a title or a known given name before it.  Its words are then
+replaced wherever else the same text has them.
 """
 
 from __future__ import annotations
@@ -14,9 +17,9 @@ import hmac
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import lru_cache
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,10 +27,16 @@ from pyspark.sql import functions as F
 
 from roomlens.llm.words import slices
 
-# Given names by script and gender, to recognise names and to choose others.
+# Common given names by script and gender, to recognise names and to choose others.
 GIVEN_NAMES = {
-    "latin female": "Anna Clara Elena Emma Julia Laura Lucia Maria Marie Nina Olga Paula Rosa Sara Sofia Vera".split(),
-    "latin male": "Adam Bruno David Emil Felix Hugo Ivan Jonas Karl Leo Lucas Marco Oscar Paul Simon Victor".split(),
+    "latin female": (
+        "Anna Barbara Clara Elena Elizabeth Emily Emma Jennifer Jessica Julia Karen Laura Linda Lisa Lucia Margaret Maria Marie "
+        "Mary Nancy Nina Olga Patricia Paula Rosa Sandra Sara Sarah Sofia Susan Vera"
+    ).split(),
+    "latin male": (
+        "Adam Andrew Anthony Bruno Charles Daniel David Emil Felix George Hugo Ivan James John Jonas Joseph Karl Kevin Leo Lucas "
+        "Marco Matthew Michael Oscar Paul Peter Richard Robert Simon Steven Thomas Victor William"
+    ).split(),
     "cyrillic female": "Анна Вера Дарья Елена Инна Ирина Мария Нина Ольга Софья".split(),
     "cyrillic male": "Антон Борис Виктор Иван Игорь Лев Максим Олег Павел Юрий".split(),
 }
@@ -65,12 +74,11 @@ _SYMBOLS = _symbols(ALPHABETS)
 _ALL_SYMBOLS = _symbols(ALPHABETS + _other_alphabets())
 _HEX_SYMBOLS = {False: _symbols(["0123456789abcdef"]), True: _symbols(["0123456789ABCDEF"])}
 _HEX = re.compile(r"""["']?(?:[0-9a-f]+|[0-9A-F]+)["']?""")
-_NAMES = {name: names for names in GIVEN_NAMES.values() for name in names}
 _WORD = r"[^\W\d_][^\W\d_'’-]+"
 # Lines to fill in, rules of dashes and sentences in scripts without blanks are no secrets: those hold eight letters or digits of ALPHABETS.
 _LETTERS = "".join(_SYMBOLS)
 _SECRET = rf"(?=[\"']?(?:(?:[^\W{_LETTERS}]|[/+-])*[{_LETTERS}]){{8}})[\"']?[\w/+-]{{16,}}[\"']?"
-_PATTERN = re.compile(
+_FORMS = re.compile(
     "|".join(
         (
             r"(?P<email>(?<![\w.+%-])[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)",
@@ -81,36 +89,58 @@ _PATTERN = re.compile(
             r"(?P<card>(?<![\w.])\d{4}([ -]?)\d{4}\6\d{4}\6\d{1,7}(?!\w))",
             r"(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)"
             r"|(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-]))",
-            rf"(?P<name>\b(?:{'|'.join(TITLES)})\b\.?[ ]{_WORD}(?:[ ]{_WORD})?|\b(?:{'|'.join(_NAMES)})[ ]{_WORD})",
         )
     ).replace(r"\6", r"(?P=gap)").replace("([ -]?)", "(?P<gap>[ -]?)")
 )
 _DIGIT = re.compile(r"\d")
-
-
-def _may_hold(text: str) -> bool:
-    """Whether the pattern can find anything: all that it finds holds a digit, a sign like @ or a known word."""
-    signs = ("@", "=", ":", "ghp_", "gho_", "ghu_", "ghs_", "ghr_", "sk-", "sk_", "xox", "AKIA", "ASIA")
-    return bool(_DIGIT.search(text)) or any(sign in text for sign in signs) or any(word in text for word in (*TITLES, *_NAMES))
+_SIGNS = ("@", "=", ":", "ghp_", "gho_", "ghu_", "ghs_", "ghr_", "sk-", "sk_", "xox", "AKIA", "ASIA")
 
 
 @dataclass(frozen=True)
 class Surrogates:
-    """Chooses surrogates under a secret key."""
+    """Chooses surrogates under a secret key; ``given_names`` has lists of names that stand for each other."""
 
     key: str
-
-    def replace(self, text: str) -> tuple[str, list[tuple[str, str, str]]]:
-        """The text with surrogates, and each found (kind, value, surrogate) in order."""
-        found: list[tuple[str, str, str]] = []
-
-        def swap(match: re.Match) -> str:
-            kind, value = next((k, v) for k, v in match.groupdict().items() if v is not None and k != "gap")
-            if (surrogate := self.of(kind, value)) != value:
-                found.append((kind, value, surrogate))
-            return surrogate
-
-        return (_PATTERN.sub(swap, text) if _may_hold(text) else text), found
+    given_names: Mapping[str, list[str]] = field(default_factory=lambda: GIVEN_NAMES, hash=False)
+
+    @cached_property
+    def _groups(self) -> dict[str, list[str]]:
+        """The list of each given name.  A name in several lists belongs to the first; lists of one name have nothing to change."""
+        groups: dict[str, list[str]] = {}
+        for names in self.given_names.values():
+            own = [name for name in dict.fromkeys(names) if name not in groups]
+            groups |= dict.fromkeys(own, own) if len(own) > 1 else {}
+        return groups
+
+    @cached_property
+    def _full_name(self) -> re.Pattern:
+        """A title or given name and up to two more words, found quickly by their first letters."""
+        initials = re.escape("".join(sorted({word[0] for word in (*TITLES, *self._groups)})))
+        known = "|".join(map(re.escape, self._groups)) or "(?!)"
+        return re.compile(rf"\b(?=[{initials}])(?:(?:{'|'.join(TITLES)})\b\.?[ ]{_WORD}(?:[ ]{_WORD})?|(?:{known})[ ]{_WORD})")
+
+    def _find(self, text: str) -> list[tuple[int, int, str]]:
+        """Start, end and kind of all that is to be replaced, in order; the words of full names wherever they stand."""
+        found = []
+        if _DIGIT.search(text) or any(sign in text for sign in _SIGNS):
+            found += [(*m.span(), next(k for k, v in m.groupdict().items() if v is not None and k != "gap")) for m in _FORMS.finditer(text)]
+        if words := {word for name in self._full_name.findall(text) for word in _capitalised(name) if word.rstrip(".") not in TITLES}:
+            any_word = "|".join(sorted(map(re.escape, words), key=len, reverse=True))
+            found += [(*m.span(), "name") for m in re.finditer(rf"(?<![\w@.-])(?:{any_word})(?![\w@])", text)]
+        return sorted(found, key=lambda f: (f[0], -f[1]))
+
+    def replace(self, text: str) -> tuple[str, list[tuple[str, str, str, int]]]:
+        """The text with surrogates, and each found (kind, value, surrogate, position in the new text) in order."""
+        found, parts, end, size = [], [], 0, 0
+        for start, stop, kind in self._find(text):
+            value = text[start:stop]
+            if start < end or (surrogate := self.of(kind, value)) == value:
+                continue
+            size += start - end
+            parts += [text[end:start], surrogate]
+            found.append((kind, value, surrogate, size))
+            size, end = size + len(surrogate), stop
+        return "".join([*parts, text[end:]]), found
 
     def of(self, kind: str, value: str) -> str:
         if kind == "name":
@@ -131,10 +161,10 @@ class Surrogates:
     def _name(self, word: str) -> str:
         if word.rstrip(".") in TITLES:
             return word
-        if names := _NAMES.get(word):
+        if names := self._groups.get(word):
             return names[self._permute("given name", [names.index(word)], [len(names)])[0]]
         word = self._letters("name", word)
-        while word in _NAMES or word in TITLES:  # those are surrogates of each other, or stay
+        while word in self._groups or word in TITLES:  # those are surrogates of each other, or stay
             word = self._letters("name", word)
         return word
 
@@ -176,6 +206,13 @@ class Surrogates:
         return values
 
 
+def _capitalised(name: str) -> list[str]:
+    """The words of a name up to the first that starts small; none if only a title or one given name is left."""
+    words = name.split(" ")
+    small = next((i for i, word in enumerate(words) if word[:1].islower()), len(words))
+    return words[:small] if small > 1 or len(words) == 1 else []
+
+
 def _digest(key: str, message: bytes) -> bytes:
     return hmac.digest(key.encode(), message, "sha256")
 
@@ -186,14 +223,17 @@ def _luhn(number: str) -> int:
     return sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(digits)) % 10
 
 
-def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str, text: str = "text", given_names: Mapping[str, list[str]] = GIVEN_NAMES) -> DataFrame:
     """``docs`` with surrogates in the text column, and a column ``replaced`` of what was found where.
 
     ``replaced`` lists kind, surrogate and its character position in the new text, never
     the value itself.  Texts without findings stay as they are, null texts stay null and
     list nothing.  Other columns are kept; one named ``replaced`` is overwritten.
+
+    Names without a title are found by their given name: pass lists of those that your texts
+    hold, one for each gender and script, as ``given_names``.
     """
-    chosen = Surrogates(key)
+    chosen = Surrogates(key, given_names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,12 +242,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
                 for value in part.column(text).to_pylist():
                     new, found = chosen.replace(value) if value else (value, [])
                     texts.append(new)
-                    at, places = 0, []
-                    for kind, _, surrogate in found:
-                        at = new.index(surrogate, at)
-                        places.append({"kind": kind, "surrogate": surrogate, "position": at})
-                        at += len(surrogate)
-                    lists.append(places)
+                    lists.append([{"kind": kind, "surrogate": surrogate, "position": at} for kind, _, surrogate, at in found])
                 columns = {name: part.column(name) for name in part.schema.names if name != "replaced"}
                 columns |= {text: pa.array(texts, pa.string()), "replaced": pa.array(lists, _PLACES)}
                 yield pa.record_batch(columns)

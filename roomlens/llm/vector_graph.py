@@ -6,7 +6,8 @@ already leads to.  A vector's neighbour lists from all of its shards are united.
 vector then walks greedily from its shard's medoid to its own surroundings and, once
 within the wanted similarity, on through all neighbours that are within it too.  All
 that a walk meets is measured exactly.  A sample of vectors is compared with all rows to
-audit recall; if too few links were found, vectors go to more shards.
+audit recall; if too few links were found, vectors go to more shards.  A walk counts the
+links of its own end only, so the members of small groups are then compared with each other.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ _FAR = 32
 _ENTRIES = 12
 _CENTRES = 1024
 _AUDIT = 256
+_SMALL_GROUP = 64
 
 
 def robust_prune(rows: np.ndarray, near: np.ndarray, vectors: np.ndarray, degree: int, slack: float = 1.2) -> np.ndarray:
@@ -204,8 +206,8 @@ def near_vectors(
     directly), ``component_id`` (the smallest id that links reach, its own included) and
     ``kept`` (whether that is its own).  Vectors that are null, empty, zero or not finite link
     with nothing, as do rows without an id.  Of rows that repeat an id, one vector counts.
-    ``overlap`` shards hold each vector at first; it is doubled until the audited share of
-    links found reaches ``recall``.
+    ``overlap`` shards hold each vector at first; it is doubled until sampled vectors found
+    the share ``recall`` of their links, in the mean over vectors that have any.
     """
     scratch = Scratch(table.sparkSession, "vector-graph")
     usable = usable_vectors(table, id, vector).groupBy("id").agg(F.min("vector").alias("vector")).mapInArrow(_scale, "id long, vector binary")
@@ -223,12 +225,13 @@ def near_vectors(
         found = _walk_all(firsts, centres, min(overlap, len(centres)), threshold, scratch)
         counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
         audited = {r.id: r.links for r in counts.where(F.col("id").isin([i for i, _ in sample])).collect()}
-        total = sum(expected.values())
-        if overlap >= len(centres) or sum(audited.get(i, 0) for i in expected) >= recall * total:
+        shares = [min(1.0, audited.get(i, 0) / due) for i, due in expected.items() if due]
+        if overlap >= len(centres) or sum(shares) >= recall * len(shares):
             break
         overlap *= 2
     twins = usable.join(firsts.select("vector", F.col("id").alias("first"), "copies"), "vector").select("id", "first", "copies")
     labels = connected(found.select("a", "b"), scratch)
+    counts = _recount(firsts, labels, counts, threshold)
     linked = twins.join(counts.withColumnRenamed("id", "first"), "first", "left").join(labels.withColumnRenamed("id", "first"), "first", "left")
     linked = linked.select("id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("label", "first").alias("component_id"))
     result = everything.join(linked, "id", "left")
@@ -256,6 +259,25 @@ def _walk_all(firsts: DataFrame, centres: np.ndarray, overlap: int, threshold: f
     return scratch.keep(met, "links")
 
 
+def _recount(firsts: DataFrame, labels: DataFrame, counts: DataFrame, threshold: float) -> DataFrame:
+    """``counts`` with exact numbers for groups of at most 64 different vectors, where a missed link would show most."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(batches, "label"):
+            for start, stop in zip(bounds, bounds[1:]):
+                group = table.slice(start, stop - start)
+                vectors = matrix(group.column("vector"))
+                near = (vectors[:, None] * vectors).sum(axis=2) >= threshold
+                np.fill_diagonal(near, False)
+                yield pa.record_batch({"id": group.column("id").combine_chunks(), "exact": pa.array(near @ group.column("copies").to_numpy())})
+
+    small = labels.groupBy("label").count().where(F.col("count") < _SMALL_GROUP).select("label")
+    members = labels.join(small, "label").union(small.select("label", F.col("label").alias("id")).select(*labels.columns))
+    grouped = firsts.join(members, "id").select("label", "id", "vector", "copies").repartition("label").sortWithinPartitions("label")
+    exact = grouped.mapInArrow(run, "id long, exact long")
+    return counts.join(exact, "id", "full").select("id", F.coalesce("exact", "links").alias("links"))
+
+
 def _count_links(firsts: DataFrame, sample: list[tuple[int, np.ndarray]], threshold: float) -> dict[int, int]:
     """The true number of links of each sampled vector, from all rows."""
     ids, queries = np.array([i for i, _ in sample]), np.stack([v for _, v in sample])

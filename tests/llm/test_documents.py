@@ -98,7 +98,7 @@ def test_surrogates_keep_form_and_identity():
     chosen = Surrogates("key")
     text = "Mr. Paul Smith (paul@mail.example) at 10.1.2.3; again PAUL@mail.example, card 4111 1111 1111 1111"  # made up
     new, found = chosen.replace(text)
-    values = {value: surrogate for _, value, surrogate in found}
+    values = {value: surrogate for _, value, surrogate, _ in found}
     assert values["paul@mail.example"].lower() == values["PAUL@mail.example"].lower() != "paul@mail.example"
     assert not any(value in new for value in values)
     assert new.startswith("Mr. ") and chosen.replace(text)[0] == new
@@ -106,6 +106,16 @@ def test_surrogates_keep_form_and_identity():
         assert len({chosen.of("phone", f"{n:04d}") for n in range(total)}) == total
 
 
+def test_names_are_replaced_wherever_a_text_has_them():
+    chosen = Surrogates("key")
+    text = "Mr. Paul Smith called John Brown. Later Smith left, and Simon says Brown and Paul stayed; smithy."  # made up
+    new, found = chosen.replace(text)
+    paul, smith, john, brown = (chosen.of("name", word) for word in ("Paul", "Smith", "John", "Brown"))
+    assert new == f"Mr. {paul} {smith} called {john} {brown}. Later {smith} left, and Simon says {brown} and {paul} stayed; smithy."
+    assert all(new[at : at + len(surrogate)] == surrogate for _, _, surrogate, at in found)
+    assert Surrogates("key", {"any": ["Zoe", "Ada"]}).replace("Zoe Field, Paul Field")[0].startswith("Ada ")
+
+
 def test_lines_without_letters_are_no_secrets(spark):
     # Made up for the test: a form, a table rule, a long sentence, and values in which Latin letters are rare.
     stay = ["Name: ____________________", "|:----------------|", "注意:" + "这是一个没有标点的很长的句子" * 2, "_@_._"]

@@ -40,6 +40,29 @@ def test_near_vectors(table, vectors):
     assert [found[i].component_id for i in range(600)] == label.tolist()
 
 
+def test_lone_pairs_beside_a_dense_group_count_their_links(spark):
+    draw = np.random.default_rng(6)
+    lone = draw.standard_normal((1500, 24))
+    lone /= np.linalg.norm(lone, axis=1)[:, None]
+    aside = draw.standard_normal(lone.shape)
+    aside -= (aside * lone).sum(axis=1)[:, None] * lone
+    twins = 0.93 * lone + np.sqrt(1 - 0.93**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    dense = lone[0] + 0.02 * draw.standard_normal((1500, 24))
+    rows = np.concatenate([lone, twins, dense]).tolist()
+    found = near_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).toPandas()
+    size = found.groupby("component_id").vec_id.transform("size")
+    assert ((found.n_links > 0) == (size > 1)).all()
+    pairs = found.set_index("vec_id").component_id.sort_index()
+    assert (pairs[:1500].to_numpy() == pairs[1500:3000].to_numpy()).mean() >= 0.97
+
+
+def test_vector_operators_with_an_empty_table_and_repeated_ids(spark, table):
+    assert near_vectors(table.limit(0)).count() == 0 and nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+    twice = table.where("vec_id < 30").union(table.where("vec_id < 5"))
+    assert near_vectors(twice).count() == 35
+    assert nearest_neighbours(twice, F.lit(True), k=40).count() == 30 * 29
+
+
 def test_nearest_neighbours(table, vectors):
     rows = nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=10).collect()
     hits = 0
