@@ -31,7 +31,7 @@ from roomlens.llm.idfilter import IdFilter
 from roomlens.llm.scratch import Scratch
 from roomlens.llm.words import NOT_WORD_ASCII, hash_words, mix, slices
 
-_BYTES_PER_RANGE = 12 << 20
+_BYTES_PER_RANGE = 6 << 20
 _BLOCK_BYTES = 4 << 20
 
 # Keys that stand for the start of a text, counted once a text, and for any word.
@@ -53,6 +53,12 @@ def _keys(words: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> tuple[np
     return keys, place[: len(words)], place[len(words) :], before
 
 
+def _within(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """Where sorted keys of one range lie in it, from 0 to 2**32 - 1: the 32 bits that follow the range's number."""
+    high, low = (keys >> np.uint64(32)) * np.uint64(ranges), (keys & np.uint64(0xFFFFFFFF)) * np.uint64(ranges) >> np.uint64(32)
+    return (high + low & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Numbers from 0 to 2**32 - 1 as four runs of bytes, lowest first: the high ones are mostly zeros and compress well."""
     return np.minimum(numbers, 0xFFFFFFFF).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
@@ -62,45 +68,56 @@ def _unpack(value: pa.Scalar) -> np.ndarray:
     return np.frombuffer(value.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
 
 
-_PART = pa.schema(
-    [("block", pa.int64()), ("part", pa.int32()), ("half", pa.bool_()), ("keys", pa.binary()), ("counts", pa.binary()), ("bounds", pa.binary()), ("ids", pa.binary())]
-)
-_PART_SQL = "block long, part int, half boolean, keys binary, counts binary, bounds binary, ids binary"
+_BLOCK = pa.schema([("block", pa.int64()), ("half", pa.bool_()), ("words", pa.binary()), ("places", pa.binary()), ("bounds", pa.binary()), ("ids", pa.binary())])
+_BLOCK_SQL = "block long, half boolean, words binary, places binary, bounds binary, ids binary"
+_PART = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("half", pa.bool_()), ("keys", pa.binary()), ("counts", pa.binary())])
+_PART_SQL = "block long, part int, half boolean, keys binary, counts binary"
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types)], schema=schema)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts of one half: their distinct words, and each text as places among these."""
+    for batch in batches:
+        for both in slices(batch, "text", _BLOCK_BYTES):
+            for half in (False, True):
+                part = both.filter(both.column("half") if half else pc.invert(both.column("half")))
+                if not part.num_rows:
+                    continue
+                hashes, bounds = hash_words(part.column("text"), NOT_WORD_ASCII)
+                words, places = np.unique(hashes, return_inverse=True)
+                ids = part.column("id")
+                known = np.asarray(ids.is_valid()).tobytes()
+                ids = ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).tobytes()
+                yield _batch([(part.column("row")[0].as_py(), half, words.tobytes(), _pack(places), bounds.astype(np.int64).tobytes(), ids + known)], _BLOCK)
 
 
-def _parts(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), _PART.types)], schema=_PART)
+def _texts(block: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's words, places and bounds."""
+    return np.frombuffer(block["words"].as_buffer(), np.uint64), _unpack(block["places"]), np.frombuffer(block["bounds"].as_buffer(), np.int64)
 
 
-def _blocks(ranges: int, scored: bool):
-    """Each block's keys and counts by range; part -1 has the texts themselves, if they are to be scored."""
+def _ask(ranges: int):
+    """The keys and counts of each block by range, keys as steps from one to the next."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for both in slices(batch, "text", _BLOCK_BYTES):
-                for half in (False, True):
-                    side = both.column("half")
-                    part = both.filter(side if half else pc.invert(side))
-                    if not part.num_rows:
-                        continue
-                    hashes, bounds = hash_words(part.column("text"), NOT_WORD_ASCII)
-                    words, places = np.unique(hashes, return_inverse=True)
-                    keys, word_at, pair_at, _ = _keys(words, places, bounds)
-                    times = np.bincount(pair_at, minlength=len(keys))
-                    times[word_at] += np.append(np.bincount(places, minlength=len(words)), [np.count_nonzero(np.diff(bounds)), len(places)])
-                    owner = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
-                    cuts = np.searchsorted(owner, np.arange(ranges + 1, dtype=np.uint64))
-                    block = part.column("row")[0].as_py()
-                    rows = [
-                        (block, r, half, keys[cuts[r] : cuts[r + 1]].astype("<u4").tobytes(), _pack(times[cuts[r] : cuts[r + 1]]), None, None)
-                        for r in np.flatnonzero(np.diff(cuts)).tolist()
-                    ]
-                    if scored:
-                        ids = part.column("id")
-                        known = np.asarray(ids.is_valid()).tobytes()
-                        ids = ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).tobytes()
-                        rows.append((block, -1, half, words.tobytes(), _pack(places), bounds.astype(np.int64).tobytes(), ids + known))
-                    yield _parts(rows)
+            for i in range(batch.num_rows):
+                block = {name: batch.column(name)[i] for name in batch.schema.names}
+                words, places, bounds = _texts(block)
+                keys, word_at, pair_at, _ = _keys(words, places, bounds)
+                times = np.bincount(pair_at, minlength=len(keys))
+                times[word_at] += np.append(np.bincount(places, minlength=len(words)), [np.count_nonzero(np.diff(bounds)), len(places)])
+                owner = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+                cuts = np.searchsorted(owner, np.arange(ranges + 1, dtype=np.uint64))
+                number, half = block["block"].as_py(), block["half"].as_py()
+                rows = []
+                for r in np.flatnonzero(np.diff(cuts)).tolist():
+                    own = slice(cuts[r], cuts[r + 1])
+                    rows.append((number, r, half, _pack(np.diff(_within(keys[own], ranges), prepend=0)), _pack(times[own])))
+                yield _batch(rows, _PART)
 
     return run
 
@@ -110,7 +127,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, bounds in whole_groups(batches, "part"):
         for start, stop in zip(bounds, bounds[1:]):
             group = table.slice(start, stop - start)
-            keys = [np.frombuffer(value.as_buffer(), "<u4") for value in group.column("keys")]
+            keys = [np.cumsum(_unpack(value)).astype(np.uint32) for value in group.column("keys")]
             at = np.cumsum([0, *map(len, keys)])
             distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
             target, half = (group.column(name).to_numpy().astype(np.int64) for name in ("target", "half"))
@@ -119,7 +136,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i, block in enumerate(group.column("block").to_pylist()):
                 if not target[i]:
                     background, wanted = sums[place[at[i] : at[i + 1]], 1 - half[i]].T
-                    yield _parts([(block, group.column("part")[i].as_py(), bool(half[i]), _pack(wanted), _pack(background), None, None)])
+                    yield _batch([(block, group.column("part")[i].as_py(), bool(half[i]), _pack(wanted), _pack(background))], _PART)
 
 
 def _losses(target: np.ndarray, background: np.ndarray, word_at: np.ndarray, pair_at: np.ndarray, places: np.ndarray, before: np.ndarray, smoothing: float, prior: float):
@@ -142,8 +159,7 @@ def _score(smoothing: float, prior: float):
         for table, groups in whole_groups(batches, "block"):
             for start, stop in zip(groups, groups[1:]):
                 group = table.slice(start, stop - start)  # sorted by part: first the texts, then the answers in the order of keys
-                words, bounds = (np.frombuffer(group.column(name)[0].as_buffer(), kind) for name, kind in (("keys", np.uint64), ("bounds", np.int64)))
-                places = _unpack(group.column("counts")[0])
+                words, places, bounds = _texts({name: group.column(name)[0] for name in ("words", "places", "bounds")})
                 _, word_at, pair_at, before = _keys(words, places, bounds)
                 target, background = (np.concatenate([_unpack(value) for value in group.column(name)[1:]]) for name in ("keys", "counts"))
                 losses = _losses(target, background, word_at, pair_at, places, before, smoothing, prior)
@@ -189,9 +205,10 @@ def cross_entropy_difference(
 
     target = texts.mapInArrow(likely, texts.schema).join(ids, "id", "left_semi").select("row", "id", "text", "half")
     ranges = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // _BYTES_PER_RANGE + 1
-    blocks = scratch.keep(texts.mapInArrow(_blocks(ranges, True), _PART_SQL), "blocks")
-    asked = blocks.where("part >= 0").withColumn("target", F.lit(False))
-    asked = asked.union(target.mapInArrow(_blocks(ranges, False), _PART_SQL).withColumn("target", F.lit(True)))
-    answers = asked.drop("bounds", "ids").repartition(ranges, "part").sortWithinPartitions("part").mapInArrow(_answer, _PART_SQL)
-    joined = blocks.where("part < 0").union(answers).repartition(ranges, "block").sortWithinPartitions("block", "part")
+    blocks = scratch.keep(texts.mapInArrow(_blocks, _BLOCK_SQL), "blocks")
+    asked = blocks.mapInArrow(_ask(ranges), _PART_SQL).withColumn("target", F.lit(False))
+    asked = asked.union(target.mapInArrow(_blocks, _BLOCK_SQL).mapInArrow(_ask(ranges), _PART_SQL).withColumn("target", F.lit(True)))
+    answers = asked.repartition(ranges, "part").sortWithinPartitions("part").mapInArrow(_answer, _PART_SQL)
+    joined = blocks.withColumn("part", F.lit(-1)).unionByName(answers, allowMissingColumns=True)
+    joined = joined.repartition(ranges, "block").sortWithinPartitions("block", "part")
     return joined.mapInArrow(_score(smoothing, prior), "id long, n_words long, score double").withColumnRenamed("id", id)
