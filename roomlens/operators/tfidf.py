@@ -6,12 +6,14 @@ null text is an empty document that still counts in N.  The weights are
     raw    = tf * (ln((1 + N) / (1 + df)) + 1)
     weight = raw / sqrt(sum of raw^2 over the document's terms)
 
-Plan: terms are exploded and counted per (id, field, term); document
-frequencies are a combinable aggregate per (field, term).  A common term appears in a large share of all
-documents, so the idf table meets the term rows in two parts.  With P (document,
-term) pairs in total, at most H terms can have a document frequency above P / H:
-those hot terms are broadcast (a proven bound of H rows), and every other term
-joins through an ordinary shuffle in which no key carries more than P / H rows.
+Plan: texts are shuffled by id, then terms are exploded and counted per (id, field, term)
+in place.  The counts are written once, as document frequencies (a combinable aggregate per
+(field, term)) and weights both need them.  A vocabulary of at most H terms is
+broadcast.  In a larger one, a common term appears in a large share of all documents, so
+the idf table meets the term rows in two parts.  With P (document, term) pairs in total,
+at most H terms can have a document frequency above P / H: those hot terms are broadcast
+(a proven bound of H rows), and every other term joins through an ordinary shuffle in
+which no key carries more than P / H rows.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomlens.functions.text import terms
+from roomlens.operators.bounded import row_count_at_most
+from roomlens.session import materialize
 
 # At most this many terms are treated as hot (and broadcast) in the idf join.
 DEFAULT_HOT_TERMS = 100_000
@@ -27,7 +31,7 @@ DEFAULT_HOT_TERMS = 100_000
 
 def term_frequencies(docs: DataFrame) -> DataFrame:
     """(id, field, term, tf) for every term occurring in a document."""
-    exploded = docs.select("id", "field", F.explode(terms("text")).alias("term"))
+    exploded = docs.repartition("id").select("id", "field", F.explode(terms("text")).alias("term"))
     return exploded.groupBy("id", "field", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
@@ -50,8 +54,12 @@ def raw_weights(docs: DataFrame, hot_terms: int = DEFAULT_HOT_TERMS) -> DataFram
     key, so splitting hot from cold terms needs no extra job; the hot side holds at
     most ``hot_terms`` rows by construction, which makes its broadcast safe.
     """
-    tf = term_frequencies(docs)
-    idf = inverse_document_frequencies(docs, tf).withColumn("_one", F.lit(1))
+    tf = materialize(term_frequencies(docs), "term_counts")
+    idf = materialize(inverse_document_frequencies(docs, tf), "vocabulary")
+    if row_count_at_most(idf, hot_terms) is not None:
+        known = tf.join(F.broadcast(idf), ["field", "term"])
+        return known.select("id", "field", "term", (F.col("tf") * F.col("idf")).alias("raw"))
+    idf = idf.withColumn("_one", F.lit(1))
     total = idf.agg(F.sum("df").alias("_pairs")).withColumn("_one", F.lit(1))
     ranked = idf.join(F.broadcast(total), "_one")
     is_hot = F.col("df") * F.lit(hot_terms) > F.col("_pairs")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
 
 from roomlens.functions.text import PROSE_FIELDS
+from roomlens.operators import tfidf
 from roomlens.plans import market as M
 from roomlens.plans import text as T
 from roomlens.plans import words as W
@@ -55,6 +57,18 @@ def test_text_jobs_stay_in_the_jvm(tables):
         assert "Python" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_terms_are_counted_once_and_stay_with_their_text(spark):
+    docs = spark.createDataFrame([(1, "name", "sunny flat, sunny view"), (2, "name", "quiet flat")], "id long, field string, text string")
+    counting = _plan(tfidf.term_frequencies(docs))
+    assert counting.count("Exchange") == 1 and "hashpartitioning(id#" in counting
+    for hot_terms in (1, 100):
+        weighing = tfidf.weight_sums(docs, ["name"], hot_terms)
+        assert "regexp_extract_all" not in _plan(weighing)
+        idf = math.log(3 / 2) + 1  # of words in one text; that of flat, in both, is 1
+        sums = {1: (1 + 3 * idf) / math.sqrt(1 + 5 * idf**2), 2: (1 + idf) / math.sqrt(1 + idf**2)}
+        assert dict(weighing.collect()) == pytest.approx(sums)
+
+
 def test_top_words_per_area_limits_before_the_shuffle(tables):
     cur = current_listings(tables.listings, ["id", "neighbourhood_cleansed", "summary", "description"])
     plan = _plan(W.top_words_per_area(W.combined_word_counts(cur, T.stop_pattern(tables.stop_words)), 5))
