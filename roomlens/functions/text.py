@@ -147,6 +147,11 @@ def any_word_pattern(words: Column) -> Column:
     return F.concat(F.lit(f"(?<!{WORD_CHAR_CLASS})(?:"), F.array_join(quoted, "|"), F.lit(f")(?!{WORD_CHAR_CLASS})"))
 
 
+def single_blanks(x: Column) -> Column:
+    """One blank for each run of whitespace; blanks that stand alone are not touched."""
+    return F.regexp_replace(x, r"[^\S ]\s*| \s+", " ")
+
+
 def without_markup(c: str | Column) -> Column:
     """The steps of ``clean_text`` before stop words are dropped."""
     x = F.lower(_col(c))
@@ -154,7 +159,7 @@ def without_markup(c: str | Column) -> Column:
     x = F.regexp_replace(x, r"http\S+", "")
     x = F.regexp_replace(x, r"\[math\]", "")
     x = F.regexp_replace(x, r"(?s)<.*?>", " ")
-    return F.regexp_replace(x, r"\s+", " ")
+    return single_blanks(x)
 
 
 def clean_text(c: str | Column, stop_pattern: str | Column) -> Column:
@@ -171,15 +176,13 @@ def clean_text(c: str | Column, stop_pattern: str | Column) -> Column:
         x = F.when(stop_pattern.isNull(), x).otherwise(F.regexp_replace(x, stop_pattern, F.lit("")))
     elif stop_pattern:
         x = F.regexp_replace(x, stop_pattern, "")
-    x = F.regexp_replace(x, r"\p{Punct}", "")
-    x = F.regexp_replace(x, r"\s+", " ")
-    x = F.regexp_replace(x, r"[0-9]", "")
-    return x
+    x = F.regexp_replace(x, r"\p{Punct}+", "")
+    return F.regexp_replace(single_blanks(x), r"[0-9]+", "")
 
 
 def whitespace_tokens(c: str | Column) -> Column:
     """Pieces of text between whitespace runs, empty pieces dropped; null gives null."""
-    return F.filter(F.split(_col(c), r"\s+"), lambda t: t != F.lit(""))
+    return F.array_remove(F.split(_col(c), r"\s+"), "")
 
 
 def terms(c: str | Column) -> Column:

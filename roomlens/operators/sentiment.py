@@ -1,11 +1,11 @@
 """Lexicon sentiment of whitespace-tokenised text.
 
 The lexicon is reduced to one entry per word (means over the word's rows with a
-polarity).  Tokens are exploded together with their two predecessors, which are
-read from the token array inside the same generated code, so no token is
-shuffled.  The lexicon, once proven small, is broadcast to find the matches and
-the modifiers before them; only the matches, few and partially aggregated, are
-shuffled to average them per listing.
+polarity).  The lexicon, once proven small, is broadcast to find the matches among the
+exploded tokens and the modifiers before them.  Only a match reads its two
+predecessors from the token array, inside the same generated code, so no token
+is shuffled; the matches, few and partially aggregated, are shuffled to average
+them per listing.
 
 Scoring rules, per token position i of a field:
 
@@ -82,10 +82,12 @@ def sentiment_scores(docs: DataFrame, lexicon: DataFrame, fields: Sequence[str])
     modifiers = entries.filter(F.col("is_modifier")).select(
         F.col("word").alias("prev"), F.col("intensity").alias("_intensity"), F.lit(True).alias("_is_mod")
     )
-    rows = token_rows(docs)
     if small:
-        matches = rows.join(F.broadcast(words), "tok").join(F.broadcast(modifiers), "prev", "left")
+        found = docs.select("id", "field", "tokens", F.posexplode("tokens").alias("at", "tok")).join(F.broadcast(words), "tok")
+        before = [F.get("tokens", F.col("at") - k).alias(name) for k, name in ((1, "prev"), (2, "prev2"))]
+        matches = found.select("id", "field", "_p", "_s", *before).join(F.broadcast(modifiers), "prev", "left")
     else:
+        rows = token_rows(docs)
         # a very common word must not land in one task: spread each word over salts
         salt = F.xxhash64("id", "field", "tok", "prev", "prev2")
         matches = salted_join(rows, words, ["tok"], "inner", salt_source=salt)

@@ -239,9 +239,9 @@ def listing_text_features(
 ) -> DataFrame:
     """The 45-feature table, one row per current listing (``keep`` adds listing columns).
 
-    Counts and readability come from one projection of each listing; sentiment
-    and TF-IDF sums are aggregates by id joined back by id, where every side is
-    already hash-partitioned by id.
+    Counts come from one projection of each listing, and readability from the counts;
+    sentiment and TF-IDF sums are aggregates by id joined back by id, where every side
+    is already hash-partitioned by id.
     """
     base = cleaned_text_checkpoint(current, stop_words, PROSE_FIELDS, keep)
     row_features = base.select(
@@ -250,7 +250,6 @@ def listing_text_features(
         *length_columns(),
         *word_columns(),
         *sentence_columns(),
-        *readability_columns(),
     )
     scores = sentiment_table(base, None, lexicon)
     sums = tfidf_sum_table(base, None, PROSE_FIELDS, hot_terms)
@@ -258,7 +257,7 @@ def listing_text_features(
     joined = with_sentiment_defaults(row_features.join(scores, "id", "left").join(sums, "id", "left")).withColumns(
         {n: F.coalesce(F.col(n), F.lit(0.0)) for n in tfidf_names}
     )
-    return joined.select("id", *FEATURE_COLUMNS, *keep)
+    return with_readability(joined).select("id", *FEATURE_COLUMNS, *keep)
 
 
 SAVED_FEATURES = T.StructType([
@@ -268,9 +267,14 @@ SAVED_FEATURES = T.StructType([
 ])
 
 
-def finished_features(saved: DataFrame) -> DataFrame:
-    """Adds readability to saved features, from their lengths, word counts and sentence counts."""
+def with_readability(counted: DataFrame) -> DataFrame:
+    """Adds readability from columns of lengths, word counts and sentence counts."""
     sentences = {f: F.lit(1) if f == "name" else F.col(f"{f}_nb_sent") for f in READABILITY_FIELDS}
-    return saved.withColumns(
+    return counted.withColumns(
         {f"{f}_ARI": readability(F.col(LENGTH_NAMES[f]), F.col(f"nb_words_{f}"), sentences[f]) for f in READABILITY_FIELDS}
-    ).select("id", *FEATURE_COLUMNS)
+    )
+
+
+def finished_features(saved: DataFrame) -> DataFrame:
+    """Adds readability to saved features."""
+    return with_readability(saved).select("id", *FEATURE_COLUMNS)
