@@ -72,19 +72,22 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _fit(texts: pa.ChunkedArray, grades: np.ndarray, levels: int, rounds: int, penalty: float) -> GradeModel:
-    """Adam on the whole sample's penalised log-likelihood; thresholds are kept in order by positive gaps."""
-    found, times, start = [], np.zeros((1 << _BUCKET_BITS) + _SHAPES, np.int32), 0
-    for part in (s for batch in pa.table({"text": texts}).to_batches() for s in slices(batch, "text", _SLICE_BYTES)):
-        row, bucket, value = features(part.column("text"))
-        np.add.at(times, bucket, 1)
-        found.append(((row + start).astype(np.int32), bucket.astype(np.int32), value.astype(np.float32)))
-        start += part.num_rows
+    """Adam on the whole sample's penalised log-likelihood; thresholds are kept in order by positive gaps.
+
+    The texts' features are found twice, to count them and then to keep the common ones, and
+    every sum runs over one part of the texts at a time.
+    """
+    parts = [s.column("text") for batch in pa.table({"text": texts}).to_batches() for s in slices(batch, "text", _SLICE_BYTES)]
+    times = np.zeros((1 << _BUCKET_BITS) + _SHAPES, np.int32)
+    for part in parts:
+        np.add.at(times, features(part)[1], 1)
     common = times >= min(_LEAST_TEXTS, len(grades) // 20 + 1)
-    found = [[x[common[part[1]]] for x in part] for part in found]
-    row, bucket, value = (np.concatenate(x) for x in zip(*found))
-    del found
-    row, value = row.astype(np.int64), value.astype(np.float64)
-    used, column = np.unique(bucket, return_inverse=True)
+    used, column_of = np.flatnonzero(common), np.cumsum(common) - 1
+    found, bounds = [], np.cumsum([0, *map(len, parts)])
+    for part in parts:
+        row, bucket, value = features(part)
+        kept = common[bucket]
+        found.append((row[kept], column_of[bucket[kept]], value[kept].astype(np.float32)))
     count = len(grades)
     above = np.array([(grades > k).mean() for k in range(levels - 1)]).clip(1e-3, 1 - 1e-3)
     first = -np.log(above / (1 - above))
@@ -95,7 +98,7 @@ def _fit(texts: pa.ChunkedArray, grades: np.ndarray, levels: int, rounds: int, p
     for step in range(1, rounds + 1):
         weights, start, gaps = state[: len(used)], state[len(used)], np.exp(state[len(used) + 1 :])
         thresholds = start + np.concatenate([[0], np.cumsum(gaps)])
-        scores = np.bincount(row, weights[column] * value, minlength=count)
+        scores = np.concatenate([np.bincount(row, weights[column] * value, size) for (row, column, value), size in zip(found, np.diff(bounds))])
         tail = 1 / (1 + np.exp(np.clip(thresholds[None, :] - scores[:, None], -40, 40)))
         full = np.hstack([np.ones((count, 1)), tail, np.zeros((count, 1))])
         chance = np.maximum(full[index, grades] - full[index, grades + 1], 1e-12)
@@ -106,9 +109,12 @@ def _fit(texts: pa.ChunkedArray, grades: np.ndarray, levels: int, rounds: int, p
         d_threshold[index, grades + 1] += slope[index, grades + 1] / chance
         by_threshold = d_threshold[:, 1:-1].mean(axis=0)
         from_end = np.cumsum(by_threshold[::-1])[::-1]
+        by_weight = np.zeros(len(used))
+        for (row, column, value), first_row in zip(found, bounds):
+            np.add.at(by_weight, column, value * d_score[first_row + row])
         rise = np.concatenate(
             [
-                np.bincount(column, value * d_score[row], minlength=len(used)) / count - penalty * weights,
+                by_weight / count - penalty * weights,
                 from_end[:1],
                 from_end[1:] * gaps,
             ]
@@ -142,7 +148,7 @@ def fit_grades(
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
         if held:
-            table = pa.Table.from_batches(held).combine_chunks()
+            table = pa.Table.from_batches(held)
             model = _fit(table.column("text"), table.column("grade").to_numpy(), levels, rounds, penalty)
             yield pa.record_batch(
                 {"weights": pa.array([model.weights.tobytes()]), "thresholds": pa.array([model.thresholds.tobytes()])}

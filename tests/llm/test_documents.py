@@ -6,15 +6,18 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from roomlens.llm import language_model, packing, quality, segmentation
 from roomlens.llm.language_model import cross_entropy_difference
 from roomlens.llm.minhash import Similarity, near_duplicates
 from roomlens.llm.packing import pack_documents
@@ -259,3 +262,12 @@ def test_segment_table(docs, piece_model):
 ])
 def test_empty_table(docs, run):
     assert run(docs.limit(0)).count() == 0
+
+
+def test_fitting_grades_holds_little_beside_the_texts():
+    texts = pa.chunked_array([[" ".join(words(seed, 1500)) for seed in range(2000)]])
+    tracemalloc.start()
+    quality._fit(texts, np.arange(2000) % 3, 3, 2, 1e-4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300e6
