@@ -13,6 +13,7 @@ import string
 import unicodedata
 from array import array
 from collections.abc import Collection, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -79,6 +80,9 @@ class WordEncoder:
             self._known, self._used = {}, 0
         new, made_of = set(), {}
         for word in words.difference(self._known):
+            if word.isascii() and word.isalpha() and word.islower():
+                new.add(word)
+                continue
             core = word.strip(self._marks)
             if core and core[0].isalnum() and core[-1].isalnum():
                 start, small = word.index(core), core.lower()
@@ -105,9 +109,15 @@ class WordEncoder:
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """One per Python worker, shared by its tasks."""
+    return WordEncoder(tokenizer)
+
+
 def _encode(tokenizer: str, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         directions = np.random.default_rng(11).standard_normal((1 << 16, _DIMENSIONS)).astype(np.float32)
         closing = array("H", [end]).tobytes()
         for batch in batches:

@@ -264,6 +264,10 @@ def test_empty_table(docs, run):
     assert run(docs.limit(0)).count() == 0
 
 
+def test_tasks_of_a_worker_share_the_word_encoder():
+    assert packing.word_encoder(tokenizer_file()) is packing.word_encoder(tokenizer_file())
+
+
 def test_fitting_grades_holds_little_beside_the_texts():
     texts = pa.chunked_array([[" ".join(words(seed, 1500)) for seed in range(2000)]])
     tracemalloc.start()
