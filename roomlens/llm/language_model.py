@@ -60,12 +60,18 @@ def _within(keys: np.ndarray, ranges: int) -> np.ndarray:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Numbers from 0 to 2**32 - 1 as four runs of bytes, lowest first: the high ones are mostly zeros and compress well."""
-    return np.minimum(numbers, 0xFFFFFFFF).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Numbers from 0 to 2**32 - 1, compressed, after their count.
+
+    They are laid out as four runs of bytes, lowest first: the high ones are mostly zeros.
+    """
+    raw = np.minimum(numbers, 0xFFFFFFFF).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(numbers).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
 
 
 def _unpack(value: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(value.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+    packed = value.as_buffer()
+    raw = pa.decompress(packed.slice(8), 4 * int.from_bytes(packed[:8], "little"), codec="zstd")
+    return np.frombuffer(raw, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
 
 
 _BLOCK = pa.schema([("block", pa.int64()), ("half", pa.bool_()), ("words", pa.binary()), ("places", pa.binary()), ("bounds", pa.binary()), ("ids", pa.binary())])

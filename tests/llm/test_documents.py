@@ -268,6 +268,12 @@ def test_tasks_of_a_worker_share_the_word_encoder():
     assert packing.word_encoder(tokenizer_file()) is packing.word_encoder(tokenizer_file())
 
 
+def test_small_numbers_are_packed_small():
+    numbers = np.random.default_rng(1).integers(0, 40, 10_000)
+    packed = language_model._pack(numbers)
+    assert len(packed) < 9_000 and (language_model._unpack(pa.scalar(packed)) == numbers).all()
+
+
 def test_fitting_grades_holds_little_beside_the_texts():
     texts = pa.chunked_array([[" ".join(words(seed, 1500)) for seed in range(2000)]])
     tracemalloc.start()
