@@ -34,7 +34,8 @@ class Segmenter:
     """Encodes and decodes with the pieces and scores of a serialized SentencePiece model.
 
     Texts are cut where no piece can cross: before each run of blanks, which goes with the word
-    behind it.  Characters that no piece covers, and the sign that stands for a blank, are
+    behind it, and between letters or digits and other marks, unless a text has one of the few
+    pieces that join these.  Characters that no piece covers, and the sign that stands for a blank, are
     written as bytes.
     """
 
@@ -51,6 +52,9 @@ class Segmenter:
         self.written = {i: text.encode() for i, text in texts.items()} | {i: bytes([value]) for value, i in self.bytes.items()}
         crossing = any(" " in text.lstrip(" ") for text in texts.values())
         self.words = re.compile("(?s:.+)" if crossing else " *[^ ]+| +").findall
+        self.parts = re.compile(r" *[^\W_]+| *(?:[^\w ]|_)+| +").findall
+        mixed = [re.escape(text) for text in texts.values() if len(self.parts(text)) > 1]
+        self.mixed = re.compile("|".join(mixed) or r"(?!)").search
         self.best = best
         self.top = lru_cache(maxsize=_KNOWN_WORDS)(self._top)
         self.paths = lru_cache(maxsize=_KNOWN_WORDS // 10)(self._paths)
@@ -128,7 +132,8 @@ class Segmenter:
         """
         if not text:
             return [(0.0, b"")]
-        words = self.words(" " + text)
+        text = " " + text
+        words = self.words(text) if self.mixed(text) else self.parts(text)
         scores, ids, losses = map(list, zip(*map(self.top, words)))
         places = [k for loss, k in heapq.nsmallest(self.best - 1, zip(losses, range(len(words)))) if loss < inf]
         paths = [self.paths(words[k]) for k in places]
@@ -146,6 +151,12 @@ class Segmenter:
         return b"".join(map(self.written.__getitem__, np.frombuffer(ids, "<i4").tolist())).decode("utf-8", "replace")[1:]
 
 
+@lru_cache(maxsize=1)
+def segmenter(model: bytes, best: int) -> Segmenter:
+    """One per Python worker, shared by its tasks."""
+    return Segmenter(model, best)
+
+
 def segment(docs: DataFrame, model: bytes, best: int = 4, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The ``best`` highest-scoring segmentations of each whole text.
 
@@ -155,13 +166,13 @@ def segment(docs: DataFrame, model: bytes, best: int = 4, id: str = "doc_id", te
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(model, best)
+        shared = segmenter(model, best)
         for batch in batches:
             for part in (s.slice(k, 500) for s in slices(batch, "text") for k in range(0, s.num_rows, 500)):
                 rows = [
-                    (id, rank, score, ids, segmenter.decode(ids) == (text or "") if rank == 1 else None)
+                    (id, rank, score, ids, shared.decode(ids) == (text or "") if rank == 1 else None)
                     for id, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist())
-                    for rank, (score, ids) in enumerate(segmenter.encode(text or ""), 1)
+                    for rank, (score, ids) in enumerate(shared.encode(text or ""), 1)
                 ]
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], names=["id", "rank", "score", "ids", "exact"])
 

@@ -264,6 +264,13 @@ def test_empty_table(docs, run):
     assert run(docs.limit(0)).count() == 0
 
 
+def test_words_are_segmented_once_whatever_marks_follow(piece_model):
+    found = segmentation.Segmenter(piece_model)
+    found.encode("the house, the house. the house! the house?")
+    assert found.top.cache_info().misses == 6
+    assert segmentation.segmenter(piece_model, 4) is segmentation.segmenter(piece_model, 4)
+
+
 def test_tasks_of_a_worker_share_the_word_encoder():
     assert packing.word_encoder(tokenizer_file()) is packing.word_encoder(tokenizer_file())
 
