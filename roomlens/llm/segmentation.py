@@ -11,9 +11,10 @@ from __future__ import annotations
 import heapq
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import product
+from itertools import count, islice, product
 from math import inf
 
 import numpy as np
@@ -22,10 +23,13 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomlens.llm.words import slices
+from roomlens.llm.lattices import Lattices, Top
+from roomlens.llm.words import slices, value_offsets
 
 _BLANK = "▁"  # the sign that stands for a blank in pieces
 _KNOWN_WORDS = 200_000
+_FEW_WORDS = 100  # searched one by one
+_ROWS = 500
 
 Path = tuple[float, bytes]
 
@@ -46,10 +50,12 @@ class Segmenter:
         texts = {i: vocabulary.id_to_piece(i).replace(_BLANK, " ") for i in usual}
         self.pieces: dict[str, tuple | None] = {text[:k]: None for text in texts.values() for k in range(1, len(text))}
         self.pieces |= {text: (vocabulary.get_score(i), array("i", [i]).tobytes()) for i, text in texts.items()}
+        self.lattices = Lattices({text: (vocabulary.get_score(i), i) for i, text in texts.items()})
         self.covered: set[str] = set()
         self.bytes = {int(vocabulary.id_to_piece(i)[3:5], 16): i for i in ids if vocabulary.is_byte(i)}
         self.worst = -2.0 * len(texts)  # below any usual piece, so that bytes are the last resort
-        self.written = {i: text.encode() for i, text in texts.items()} | {i: bytes([value]) for value, i in self.bytes.items()}
+        written = {i: text.encode() for i, text in texts.items()} | {i: bytes([value]) for value, i in self.bytes.items()}
+        self.written = pa.array(map(written.get, ids), pa.large_binary())
         crossing = any(" " in text.lstrip(" ") for text in texts.values())
         self.words = re.compile("(?s:.+)" if crossing else " *[^ ]+| +").findall
         self.parts = re.compile(r" *[^\W_]+| *(?:[^\w ]|_)+| +").findall
@@ -68,7 +74,7 @@ class Segmenter:
                     self.pieces[character] = self.worst * len(raw), array("i", [self.bytes[b] for b in raw]).tobytes()
                 self.covered.add(character)
 
-    def _top(self, word: str) -> tuple[float, bytes, float]:
+    def _top(self, word: str) -> Top:
         """Score and ids of the best path, and how much worse the next one is."""
         self._cover(word)
         size, piece_of = len(word), self.pieces.get
@@ -125,30 +131,52 @@ class Segmenter:
         return tuple(found)
 
     def encode(self, text: str) -> list[Path]:
-        """The best segmentations of a whole text.  An empty text has one, without pieces.
+        """The best segmentations of a whole text.  An empty text has one, without pieces."""
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: list[str]) -> Iterator[list[Path]]:
+        """The best segmentations of each text.  Each different word is searched once for all texts."""
+        numbers: dict[str, int] = defaultdict(count().__next__)
+        rows = []
+        for text in texts:
+            text = " " + text if text else ""
+            words = self.words(text) if self.mixed(text) else self.parts(text)
+            rows.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+        words = list(numbers)
+        tops = self.lattices.tops(words) if len(words) > _FEW_WORDS else {}
+        scores, ids, losses = zip(*(tops.get(word) or self.top(word) for word in words)) if words else ((), (), ())
+        scores, ids, losses = np.array(scores), pa.array(ids, pa.large_binary()), np.array(losses)
+        for row in rows:
+            yield self._combine(words, row, scores[row].sum(), ids.take(pa.array(row)), losses[row]) if len(row) else [(0.0, b"")]
+
+    def _combine(self, words: list[str], row: np.ndarray, top: float, ids: pa.Array, losses: np.ndarray) -> list[Path]:
+        """The best segmentations of a text, given the best one of each of its words.
 
         All but the best differ from it in few words: those where another path costs least.
         Only these are searched for more paths.
         """
-        if not text:
-            return [(0.0, b"")]
-        text = " " + text
-        words = self.words(text) if self.mixed(text) else self.parts(text)
-        scores, ids, losses = map(list, zip(*map(self.top, words)))
-        places = [k for loss, k in heapq.nsmallest(self.best - 1, zip(losses, range(len(words)))) if loss < inf]
-        paths = [self.paths(words[k]) for k in places]
+        least = np.argsort(losses, kind="stable")[: self.best - 1]
+        places = least[losses[least] < inf].tolist()
+        paths = [self.paths(words[row[k]]) for k in places]
         costs = [[found[0][0] - score for score, _ in found] for found in paths]
         choices = ((sum(map(list.__getitem__, costs, chosen)), chosen) for chosen in product(*(range(len(found)) for found in paths)))
-        top, out = sum(scores), []
+        order = sorted(range(len(places)), key=places.__getitem__)
+        stops = [places[k] for k in order]
+        between, out = [_joined(ids[start:stop]) for start, stop in zip([0, *(k + 1 for k in stops)], [*stops, len(ids)])], []
         for loss, chosen in heapq.nsmallest(self.best, choices):
-            for k, found, c in zip(places, paths, chosen):
-                ids[k] = found[c][1]
-            out.append((top - loss, b"".join(ids)))
+            changed = [paths[k][chosen[k]][1] for k in order]
+            out.append((float(top - loss), b"".join(part for pair in zip(between, [*changed, b""]) for part in pair)))
         return out
 
     def decode(self, ids: bytes) -> str:
         """The text of any segmentation."""
-        return b"".join(map(self.written.__getitem__, np.frombuffer(ids, "<i4").tolist())).decode("utf-8", "replace")[1:]
+        return _joined(self.written.take(pa.array(np.frombuffer(ids, "<i4")))).decode("utf-8", "replace")[1:]
+
+
+def _joined(values: pa.Array) -> bytes:
+    """All values of a large binary column in one."""
+    offsets = value_offsets(values)
+    return values.buffers()[2][offsets[0] : offsets[-1]].to_pybytes() if offsets[-1] > offsets[0] else b""
 
 
 @lru_cache(maxsize=1)
@@ -168,13 +196,15 @@ def segment(docs: DataFrame, model: bytes, best: int = 4, id: str = "doc_id", te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = segmenter(model, best)
         for batch in batches:
-            for part in (s.slice(k, 500) for s in slices(batch, "text") for k in range(0, s.num_rows, 500)):
-                rows = [
-                    (id, rank, score, ids, shared.decode(ids) == (text or "") if rank == 1 else None)
-                    for id, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist())
-                    for rank, (score, ids) in enumerate(shared.encode(text or ""), 1)
-                ]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], names=["id", "rank", "score", "ids", "exact"])
+            for part in slices(batch, "text"):
+                texts = part.column("text").fill_null("").to_pylist()
+                found = zip(part.column("id").to_pylist(), texts, shared.encode_all(texts))
+                while rows := [
+                    (id, rank, score, ids, shared.decode(ids) == text if rank == 1 else None)
+                    for id, text, paths in islice(found, _ROWS)
+                    for rank, (score, ids) in enumerate(paths, 1)
+                ]:
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)], names=["id", "rank", "score", "ids", "exact"])
 
     rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     return rows.mapInArrow(run, "id long, rank int, score double, ids binary, exact boolean").withColumnRenamed("id", id)

@@ -271,6 +271,14 @@ def test_words_are_segmented_once_whatever_marks_follow(piece_model):
     assert segmentation.segmenter(piece_model, 4) is segmentation.segmenter(piece_model, 4)
 
 
+def test_many_words_are_segmented_at_once_with_the_paths_of_each(piece_model):
+    found = segmentation.Segmenter(piece_model)
+    texts = [" ".join(words(seed, 60)) for seed in range(5)] + ["", "the  house", "\x00 " + "x" * 100]  # made up for the test
+    together = list(found.encode_all(texts))
+    assert found.top.cache_info().misses == 2  # a character without a piece, and a long word
+    assert together == [found.encode(text) for text in texts]
+
+
 def test_tasks_of_a_worker_share_the_word_encoder():
     assert packing.word_encoder(tokenizer_file()) is packing.word_encoder(tokenizer_file())
 
