@@ -12,8 +12,10 @@ import json
 import string
 import unicodedata
 from array import array
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from tokenizers import Tokenizer
 
 from roomlens.llm.hilbert import hilbert_keys
 from roomlens.llm.scratch import Scratch
-from roomlens.llm.words import slices
+from roomlens.llm.words import joined, slices
 
 _DIMENSIONS = 3
 _BITS = 16
@@ -75,38 +77,50 @@ class WordEncoder:
             self._remember(line, [ids[start:stop] for start, stop in zip([0, *stops], stops)])
         return left
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: Collection[str]) -> None:
         if self._used > _KNOWN_BYTES:
             self._known, self._used = {}, 0
-        new, made_of = set(), {}
-        for word in words.difference(self._known):
-            if word.isascii() and word.isalpha() and word.islower():
-                new.add(word)
-                continue
+        known, new, others = self._known, [], []
+        for word in words:
+            if word not in known:
+                (new if word.isascii() and word.isalpha() and word.islower() else others).append(word)
+        made, before, cores, after = [], [], [], []  # words in parts: the marks before each, the word in small letters and the marks after it
+        for word in others:
             core = word.strip(self._marks)
             if core and core[0].isalnum() and core[-1].isalnum():
-                start, small = word.index(core), core.lower()
-                if not small.isalpha() or "Σ" in core:  # the small form of this letter depends on its place
+                small = core.lower()
+                if small != core and (not small.isalpha() or "Σ" in core):  # the small form of this letter depends on its place
                     small = core
                 if small != word:
-                    made_of[word] = word[:start], small, word[start + len(core) :]
-                    new.update(made_of[word])
+                    start = word.index(core)
+                    made.append(word)
+                    before.append(word[:start])
+                    cores.append(small)
+                    after.append(word[start + len(core) :])
                     continue
-            new.add(word)
-        new.difference_update(self._known)
-        plain = [w for w in new if w.isalpha() and w == w.lower() and unicodedata.is_normalized("NFC", w)]
-        others = [*new.difference(plain), *self._learn_lines(plain)]
+            new.append(word)
+        new += [part for part in {*before, *cores, *after} if part not in known]
+        plain, others = [], []
+        for word in dict.fromkeys(new):
+            small = word.isalpha() and (word.islower() if word.isascii() else word == word.lower() and unicodedata.is_normalized("NFC", word))
+            (plain if small else others).append(word)
+        others += self._learn_lines(plain)
         for start in range(0, len(others), 10_000):
             some = others[start : start + 10_000]
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             self._remember(some, [array("H", encoding.ids).tobytes() for encoding in encodings])
-        known = self._known  # a word in parts: the marks before it, the word in small letters and the marks after it
-        self._remember(made_of, [known[before] + known[core] + known[after] for before, core, after in made_of.values()])
+        parts = (map(known.__getitem__, part) for part in (before, cores, after))
+        self._remember(made, [first + core + last for first, core, last in zip(*parts)])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        self._learn(set().union(*split))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        numbers: dict[str, int] = defaultdict(count().__next__)
+        rows = []
+        for text in texts:
+            words = text.replace("\n", " ").split(" ")
+            rows.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+        self._learn(numbers.keys())
+        ids = pa.array(map(self._known.__getitem__, numbers), pa.large_binary())
+        return [joined(ids.take(pa.array(row))) for row in rows]
 
 
 @lru_cache(maxsize=1)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomlens.llm.lattices import Lattices, Top
-from roomlens.llm.words import slices, value_offsets
+from roomlens.llm.words import joined, slices
 
 _BLANK = "▁"  # the sign that stands for a blank in pieces
 _KNOWN_WORDS = 200_000
@@ -162,7 +162,7 @@ class Segmenter:
         choices = ((sum(map(list.__getitem__, costs, chosen)), chosen) for chosen in product(*(range(len(found)) for found in paths)))
         order = sorted(range(len(places)), key=places.__getitem__)
         stops = [places[k] for k in order]
-        between, out = [_joined(ids[start:stop]) for start, stop in zip([0, *(k + 1 for k in stops)], [*stops, len(ids)])], []
+        between, out = [joined(ids[start:stop]) for start, stop in zip([0, *(k + 1 for k in stops)], [*stops, len(ids)])], []
         for loss, chosen in heapq.nsmallest(self.best, choices):
             changed = [paths[k][chosen[k]][1] for k in order]
             out.append((float(top - loss), b"".join(part for pair in zip(between, [*changed, b""]) for part in pair)))
@@ -170,13 +170,7 @@ class Segmenter:
 
     def decode(self, ids: bytes) -> str:
         """The text of any segmentation."""
-        return _joined(self.written.take(pa.array(np.frombuffer(ids, "<i4")))).decode("utf-8", "replace")[1:]
-
-
-def _joined(values: pa.Array) -> bytes:
-    """All values of a large binary column in one."""
-    offsets = value_offsets(values)
-    return values.buffers()[2][offsets[0] : offsets[-1]].to_pybytes() if offsets[-1] > offsets[0] else b""
+        return joined(self.written.take(pa.array(np.frombuffer(ids, "<i4")))).decode("utf-8", "replace")[1:]
 
 
 @lru_cache(maxsize=1)

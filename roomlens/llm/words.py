@@ -60,6 +60,12 @@ def value_offsets(values: pa.Array) -> np.ndarray:
     return np.frombuffer(wide.buffers()[1], np.int64)[wide.offset : wide.offset + len(wide) + 1]
 
 
+def joined(values: pa.Array) -> bytes:
+    """All values of a large binary column in one."""
+    offsets = value_offsets(values)
+    return values.buffers()[2][offsets[0] : offsets[-1]].to_pybytes() if offsets[-1] > offsets[0] else b""
+
+
 def hash_words(
     texts: pa.Array, separators: bytes = WHITE_SPACE, prefix: int | None = None, suffix: int | None = None
 ) -> tuple[np.ndarray, np.ndarray]:

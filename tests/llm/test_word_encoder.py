@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from roomlens.llm import packing
+from roomlens.llm.queries import tokenizer_file
 
 ODD = [
     "", "  ", "Hello, World!", "It's (really) \"so\"... isn't it?!", "<|endoftext|>, a<|endoftext|>b. x<|startoftext|>", "ΣΑΣ ΑΣ, σας",
@@ -27,3 +29,16 @@ def test_ids_of_words_are_those_of_the_text(data_root, spark, monkeypatch, limit
     found = [ids for start in range(0, len(texts), 100) for ids in encoder.encode(texts[start : start + 100])]
     for text, ids in zip(texts, found):
         assert np.frombuffer(ids, np.uint16).tolist() == library.encode(text, add_special_tokens=False).ids, text[:80]
+
+
+def test_new_words_are_learned_without_going_through_the_known_ones():
+    encoder = packing.WordEncoder(tokenizer_file())
+    encoder._known = dict.fromkeys(map(str, range(2_000_000)), b"")
+
+    def seconds(run) -> float:
+        start = time.perf_counter()
+        run()
+        return time.perf_counter() - start
+
+    through_all = min(seconds(lambda: set().difference_update(encoder._known)) for _ in range(5))
+    assert min(seconds(lambda: encoder.encode([f"word{k}, another"])) for k in range(5)) < through_all / 2
