@@ -12,10 +12,8 @@ import json
 import string
 import unicodedata
 from array import array
-from collections import defaultdict
 from collections.abc import Collection, Iterator
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -26,14 +24,21 @@ from tokenizers import Tokenizer
 
 from roomlens.llm.hilbert import hilbert_keys
 from roomlens.llm.scratch import Scratch
-from roomlens.llm.words import joined, slices
+from roomlens.llm.words import joined, slices, text_buffers, value_offsets
 
 _DIMENSIONS = 3
 _BITS = 16
 _KNOWN_BYTES = 96 << 20
 _ENTRY_BYTES = 150
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 2 << 20
 _LINE_WORDS = 200
+_BLANK, _WORD, _MARK, _ODD = 0, 1, 2, 4
+
+
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """Which characters of at most two bytes in UTF-8 are letters, and letters alone when put small (İ gets a dot of its own)."""
+    return np.array([chr(code).isalpha() and chr(code).lower().isalpha() for code in range(0x800)])
 
 
 class WordEncoder:
@@ -49,7 +54,10 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer)
         parts = json.loads(tokenizer)
         special = "".join(t["content"] for t in parts["added_tokens"])
-        self._marks = "".join(set(string.punctuation) - {"'", *special})
+        self._kinds = np.full(256, _ODD, np.uint8)
+        self._kinds[list(b" \n")] = _BLANK
+        self._kinds[list((string.ascii_letters + string.digits).encode())] = _WORD
+        self._kinds[list("".join(set(string.punctuation) - {"'", *special}).encode())] = _MARK
         suffix = parts["model"].get("end_of_word_suffix")
         self._closes = np.zeros(1 << 16, bool)
         self._closes[[i for piece, i in parts["model"]["vocab"].items() if suffix and piece.endswith(suffix)]] = True
@@ -77,31 +85,9 @@ class WordEncoder:
             self._remember(line, [ids[start:stop] for start, stop in zip([0, *stops], stops)])
         return left
 
-    def _learn(self, words: Collection[str]) -> None:
-        if self._used > _KNOWN_BYTES:
-            self._known, self._used = {}, 0
-        known, new, others = self._known, [], []
-        for word in words:
-            if word not in known:
-                (new if word.isascii() and word.isalpha() and word.islower() else others).append(word)
-        made, before, cores, after = [], [], [], []  # words in parts: the marks before each, the word in small letters and the marks after it
-        for word in others:
-            core = word.strip(self._marks)
-            if core and core[0].isalnum() and core[-1].isalnum():
-                small = core.lower()
-                if small != core and (not small.isalpha() or "Σ" in core):  # the small form of this letter depends on its place
-                    small = core
-                if small != word:
-                    start = word.index(core)
-                    made.append(word)
-                    before.append(word[:start])
-                    cores.append(small)
-                    after.append(word[start + len(core) :])
-                    continue
-            new.append(word)
-        new += [part for part in {*before, *cores, *after} if part not in known]
+    def _learn(self, words: list[str]) -> None:
         plain, others = [], []
-        for word in dict.fromkeys(new):
+        for word in words:
             small = word.isalpha() and (word.islower() if word.isascii() else word == word.lower() and unicodedata.is_normalized("NFC", word))
             (plain if small else others).append(word)
         others += self._learn_lines(plain)
@@ -109,18 +95,45 @@ class WordEncoder:
             some = others[start : start + 10_000]
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             self._remember(some, [array("H", encoding.ids).tobytes() for encoding in encodings])
-        parts = (map(known.__getitem__, part) for part in (before, cores, after))
-        self._remember(made, [first + core + last for first, core, last in zip(*parts)])
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        numbers: dict[str, int] = defaultdict(count().__next__)
-        rows = []
-        for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            rows.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-        self._learn(numbers.keys())
-        ids = pa.array(map(self._known.__getitem__, numbers), pa.large_binary())
-        return [joined(ids.take(pa.array(row))) for row in rows]
+    def _words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """All runs of letters and digits, in small letters, and of marks, in order; and the bounds of each text's among them.
+
+        Characters that may belong to both sides, such as apostrophes and accents of their own, stay with both.
+        """
+        kinds = self._kinds[data]
+        leads = np.flatnonzero((data[:-1] >= 0xC2) & (data[:-1] < 0xE0))
+        leads = leads[_letters()[(data[leads] & 0x1F).astype(np.int64) << 6 | data[leads + 1] & 0x3F]]
+        kinds[leads] = kinds[leads + 1] = _WORD
+        opens = np.ones(len(data), bool)
+        opens[1:] = (kinds[:-1] == _BLANK) | ((kinds[:-1] | kinds[1:]) == _WORD | _MARK)
+        opens[offsets[offsets < len(data)]] = True
+        solid = kinds != _BLANK
+        opens &= solid
+        places, data = np.flatnonzero(opens), data[solid]
+        stops = np.append(np.flatnonzero(opens[solid]), len(data))
+        if len(places):
+            plain = np.bitwise_or.reduceat(kinds, places) == _WORD
+            capitals = (data >= ord("A")) & (data <= ord("Z")) & np.repeat(plain, np.diff(stops))
+            data = data + (capitals.view(np.uint8) << 5)
+        return pa.LargeStringArray.from_buffers(len(places), pa.py_buffer(stops), pa.py_buffer(data)), np.searchsorted(places, offsets)
+
+    def encode(self, texts: pa.Array | list[str]) -> list[bytes]:
+        data, offsets = text_buffers(pa.array(texts, pa.large_string()) if isinstance(texts, list) else texts)
+        words, bounds = self._words(data[offsets[0] : offsets[-1]], offsets - offsets[0])
+        words = words.dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if self._used > _KNOWN_BYTES:
+            self._known, self._used = {}, 0
+        found = list(map(self._known.get, different))
+        new = [k for k, ids in enumerate(found) if ids is None]
+        self._learn([different[k] for k in new])
+        for k in new:
+            found[k] = self._known[different[k]]
+        ids = pa.array(found, pa.large_binary()).take(words.indices)
+        stops = value_offsets(ids)[bounds].tolist()
+        ids = joined(ids)
+        return [ids[start:stop] for start, stop in zip(stops, stops[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -136,10 +149,10 @@ def _encode(tokenizer: str, end: int):
         closing = array("H", [end]).tobytes()
         for batch in batches:
             for part in slices(batch, "text", _SLICE_BYTES):
-                tokens = [ids + closing for ids in encoder.encode(part.column("text").fill_null("").to_pylist())]
+                tokens = [ids + closing for ids in encoder.encode(part.column("text"))]
                 sizes = np.array([len(ids) // 2 for ids in tokens])
                 starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-                vectors = directions[np.frombuffer(b"".join(tokens), np.uint16)]
+                vectors = directions.take(np.frombuffer(b"".join(tokens), np.uint16), axis=0)
                 places = np.add.reduceat(vectors, starts, axis=0, dtype=np.float64) / sizes[:, None]
                 columns = {"row": part.column("row"), "id": part.column("id"), "tokens": pa.array(tokens, pa.binary())}
                 columns["size"] = pa.array(sizes)

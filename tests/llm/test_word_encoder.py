@@ -42,3 +42,21 @@ def test_new_words_are_learned_without_going_through_the_known_ones():
 
     through_all = min(seconds(lambda: set().difference_update(encoder._known)) for _ in range(5))
     assert min(seconds(lambda: encoder.encode([f"word{k}, another"])) for k in range(5)) < through_all / 2
+
+
+def test_a_word_is_learned_once_whatever_its_capitals_and_marks():
+    encoder = packing.WordEncoder(tokenizer_file())
+    encoder.encode(["Harbour harbour, (HARBOUR)\n\"harbour\"...", "harbour... été, été"])
+    assert set(encoder._known) == {"harbour", ",", "(", ")", '"', '"...', "...", "été"}
+
+
+def test_ids_of_letters_beside_marks_are_those_of_the_text():
+    encoder, library = packing.WordEncoder(tokenizer_file()), Tokenizer.from_str(tokenizer_file())
+    texts = [form.format(chr(code)) for code in range(0x800) for form in ("{}", "A{}.", "#{}#", "<{}>B", "e{}\u0323,")]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, np.uint16).tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+def test_texts_without_words_have_no_ids():
+    encoder = packing.WordEncoder(tokenizer_file())
+    assert [encoder.encode(texts) for texts in ([], [""], [" ", "\n", ""])] == [[], [b""], [b""] * 3]
