@@ -20,7 +20,7 @@ from roomlens.llm.words import NOT_WORD_ASCII, WHITE_SPACE, hash_words, mix, sli
 _BUCKET_BITS = 22
 _SHAPES = 8
 _LEAST_TEXTS = 10
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 18
 _FORMS = (
     {"separators": NOT_WORD_ASCII},
     {"separators": NOT_WORD_ASCII, "prefix": 4},
@@ -71,23 +71,41 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(buckets), np.concatenate(values)
 
 
-def _fit(texts: pa.ChunkedArray, grades: np.ndarray, levels: int, rounds: int, penalty: float) -> GradeModel:
-    """Adam on the whole sample's penalised log-likelihood; thresholds are kept in order by positive gaps.
+def _common_features(texts: pa.ChunkedArray, least: int) -> tuple[np.ndarray, np.ndarray, list[tuple[slice, slice]]]:
+    """The buckets that occur at least so often, and their features in all texts.
 
-    The texts' features are found twice, to count them and then to keep the common ones, and
-    every sum runs over one part of the texts at a time.
+    A feature has its row in its part of the texts and its place among the common buckets.  The
+    last value has each part's rows and features.  Features are found twice, to count them and
+    then to keep the common ones, which lie in one array of just their number.
     """
     parts = [s.column("text") for batch in pa.table({"text": texts}).to_batches() for s in slices(batch, "text", _SLICE_BYTES)]
     times = np.zeros((1 << _BUCKET_BITS) + _SHAPES, np.int32)
     for part in parts:
         np.add.at(times, features(part)[1], 1)
-    common = times >= min(_LEAST_TEXTS, len(grades) // 20 + 1)
-    used, column_of = np.flatnonzero(common), np.cumsum(common) - 1
-    found, bounds = [], np.cumsum([0, *map(len, parts)])
+    used = np.flatnonzero(times >= least)
+    found = np.empty(times[used].sum(), [("row", np.int32), ("column", np.int32), ("value", np.float32)])
+    column_of = times
+    column_of.fill(-1)
+    column_of[used] = np.arange(len(used))
+    bounds, first, start = [], 0, 0
     for part in parts:
         row, bucket, value = features(part)
-        kept = common[bucket]
-        found.append((row[kept], column_of[bucket[kept]], value[kept].astype(np.float32)))
+        column = column_of[bucket]
+        kept = column >= 0
+        stop = start + np.count_nonzero(kept)
+        for name, values in (("row", row), ("column", column), ("value", value)):
+            found[name][start:stop] = values[kept]
+        bounds.append((slice(first, first + len(part)), slice(start, stop)))
+        first, start = first + len(part), stop
+    return used, found, bounds
+
+
+def _fit(texts: pa.ChunkedArray, grades: np.ndarray, levels: int, rounds: int, penalty: float) -> GradeModel:
+    """Adam on the whole sample's penalised log-likelihood; thresholds are kept in order by positive gaps.
+
+    Every sum runs over one part of the texts at a time.
+    """
+    used, found, bounds = _common_features(texts, min(_LEAST_TEXTS, len(grades) // 20 + 1))
     count = len(grades)
     above = np.array([(grades > k).mean() for k in range(levels - 1)]).clip(1e-3, 1 - 1e-3)
     first = -np.log(above / (1 - above))
@@ -98,7 +116,10 @@ def _fit(texts: pa.ChunkedArray, grades: np.ndarray, levels: int, rounds: int, p
     for step in range(1, rounds + 1):
         weights, start, gaps = state[: len(used)], state[len(used)], np.exp(state[len(used) + 1 :])
         thresholds = start + np.concatenate([[0], np.cumsum(gaps)])
-        scores = np.concatenate([np.bincount(row, weights[column] * value, size) for (row, column, value), size in zip(found, np.diff(bounds))])
+        scores = np.empty(count)
+        for rows, places in bounds:
+            part = found[places]
+            scores[rows] = np.bincount(part["row"], weights[part["column"]] * part["value"], rows.stop - rows.start)
         tail = 1 / (1 + np.exp(np.clip(thresholds[None, :] - scores[:, None], -40, 40)))
         full = np.hstack([np.ones((count, 1)), tail, np.zeros((count, 1))])
         chance = np.maximum(full[index, grades] - full[index, grades + 1], 1e-12)
@@ -110,8 +131,9 @@ def _fit(texts: pa.ChunkedArray, grades: np.ndarray, levels: int, rounds: int, p
         by_threshold = d_threshold[:, 1:-1].mean(axis=0)
         from_end = np.cumsum(by_threshold[::-1])[::-1]
         by_weight = np.zeros(len(used))
-        for (row, column, value), first_row in zip(found, bounds):
-            np.add.at(by_weight, column, value * d_score[first_row + row])
+        for rows, places in bounds:
+            part = found[places]
+            np.add.at(by_weight, part["column"].astype(np.intp), part["value"] * d_score[rows][part["row"]])
         rise = np.concatenate(
             [
                 by_weight / count - penalty * weights,

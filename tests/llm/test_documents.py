@@ -295,4 +295,14 @@ def test_fitting_grades_holds_little_beside_the_texts():
     quality._fit(texts, np.arange(2000) % 3, 3, 2, 1e-4)
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
-    assert peak < 300e6
+    assert peak < 200e6
+
+
+def test_common_features_are_those_of_the_whole_texts():
+    texts = pa.chunked_array([[" ".join(words(seed % 40, 1500)) for seed in range(50)], ["", "a b", "a b a"]])
+    used, found, bounds = quality._common_features(texts, 2)
+    assert len(bounds) > 2 and found.dtype.itemsize == 12
+    held = [(rows.start + f["row"], used[f["column"]], f["value"]) for rows, places in bounds for f in found[places]]
+    whole = list(zip(*quality.features(texts.combine_chunks())))
+    times = Counter(bucket for _, bucket, _ in whole)
+    assert sorted(held) == sorted((row, bucket, np.float32(value)) for row, bucket, value in whole if times[bucket] >= 2)
