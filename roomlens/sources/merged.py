stream_current_listings: each batch is merged in one pass over the table

Symptom: Every batch of stream_current_listings read the table of current listings twice and shuffled it twice.
Evidence: On 64,000 feed rows the job read 872,884 rows, shuffled 572 MB and planned 21 exchanges. Null-safe join keys also shuffled each batch again, and changed rows were written apart, then read back twice.
Fix: One full join on the key decides which rows stay. The new version of the table keeps each replaced row beside the one in its place, so changes need no files of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 918 -> 756 s, shuffle 4.52 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 9.12 -> 6.72 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 2633 -> 2092 s, shuffle 39.99 -> 21.07 GB, spill 0.00 -> 0.00 GB, read 55.54 -> 40.82 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 1 GB of input CPU 899 -> 700 s, shuffle 4.53 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 9.14 -> 6.72 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,8 +25,8 @@ class MergedTable:
         self.spark, self.path, self.schema, self.key, self.order = spark, path.rstrip("/"), schema, list(key), order
         self._written: list[int] = []
 
-    def _folder(self, version: int, part: str) -> str:
-        return f"{self.path}/{part}/{version:09d}"
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/rows/{version:09d}"
 
     def _hadoop(self, path: str):
         found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,7 +42,7 @@ class MergedTable:
         if not files.exists(path):
             return []
         numbers = sorted(int(s.getPath().getName()) for s in files.listStatus(path))
-        return [n for n in numbers if self._complete(self._folder(n, "rows"))]
+        return [n for n in numbers if self._complete(self._folder(n))]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The newest version, or a given one; without any, an empty table."""
@@ -50,20 +50,17 @@ class MergedTable:
             version = max(self.versions(), default=None)
         if version is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._folder(version, "rows"))
+        return self.spark.read.schema(self.schema).parquet(self._folder(version))
 
-    def _same_key(self, a: str, b: str) -> Column:
-        match = F.lit(True)
-        for c in self.key:
-            match = match & F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}"))
-        return match
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        """Whole ``rows`` beside their order and their key as one value, in which nulls are equal."""
+        return rows.select(F.struct(*self.key).alias("_key"), F.col(self.order).alias("_order"), F.struct(*self.schema.names).alias("row"))
 
     def merge(self, batch: DataFrame, version: int | None = None) -> int:
         """Takes in the rows of ``batch`` and returns the version that holds them.
 
         With a ``version``, such as the number of a stream's batch, a batch that was merged
-        before is not merged again.  Each merge reads and writes the table once; the table
-        is shuffled only where the changed rows are too many to send to every task.
+        before is not merged again.  Each merge reads, shuffles and writes the table once.
         """
         done = self.versions()
         if version is None:
@@ -71,44 +68,36 @@ class MergedTable:
         if version in done:
             return version
         before = max((v for v in done if v < version), default=None)
-        newest = latest_rows(batch.select(*self.schema.names), self.key, self.order)
-        if before is None:
-            rows = newest
-        else:
-            self._write_changes(newest, before, version)
-            changes = self.changes(version)
-            old = changes.where("sign = -1").select(*self.key)
-            kept = self.read(before).alias("kept").join(old.alias("old"), self._same_key("kept", "old"), "left_anti")
-            rows = kept.unionByName(changes.where("sign = 1").drop("sign"))
-        rows.write.mode("overwrite").parquet(self._folder(version, "rows"))
+        self._merged(batch, before).write.mode("overwrite").parquet(self._folder(version))
         self._written.append(version)
         self._drop_superseded()
         return version
 
-    def _write_changes(self, newest: DataFrame, before: int, version: int) -> None:
-        newer = F.col(f"old.{self.order}").isNull() | (F.col(f"new.{self.order}") > F.col(f"old.{self.order}"))
-        known = F.col("_known").isNotNull()
-        pairs = newest.alias("new").join(
-            self.read(before).withColumn("_known", F.lit(1)).alias("old"), self._same_key("new", "old"), "left"
-        ).where(~known | newer)
-        sides = [
-            F.when(shown, F.struct(F.lit(sign).alias("sign"), *(F.col(f"{side}.{c}").alias(c) for c in self.schema.names)))
-            for sign, side, shown in ((-1, "old", known), (1, "new", F.lit(True)))
-        ]
-        changes = pairs.select(F.inline(F.filter(F.array(*sides), lambda row: row.isNotNull())))
-        changes.write.mode("overwrite").parquet(self._folder(version, "changes"))
+    def _merged(self, batch: DataFrame, before: int | None) -> DataFrame:
+        """One row for each key: ``_kept`` from version ``before``, or new with the row that it ``_replaced``, if any."""
+        if before is None:
+            return latest_rows(batch.select(*self.schema.names), self.key, self.order).withColumn("_kept", F.lit(False))
+        newest, current = latest_rows(self._keyed(batch), "_key", "_order"), self._keyed(self.read(before))
+        known, old, new = F.col("old._key").isNotNull(), F.col("old._order"), F.col("new._order")
+        taken = F.col("new._key").isNotNull() & (~known | old.isNull() | F.coalesce(new > old, F.lit(False)))
+        pairs = newest.alias("new").join(current.alias("old"), F.col("new._key") == F.col("old._key"), "full")
+        return pairs.select(
+            F.when(taken, F.col("new.row")).otherwise(F.col("old.row")).alias("row"),
+            (~taken).alias("_kept"),
+            F.when(taken & known, F.col("old.row")).alias("_replaced"),
+        ).select("row.*", "_kept", "_replaced")
 
     def changes(self, version: int) -> DataFrame:
         """What a version changed: replaced rows with ``sign`` -1, new ones with 1."""
-        if self._complete(self._folder(version, "changes")):
-            schema = T.StructType([T.StructField("sign", T.IntegerType()), *self.schema.fields])
-            return self.spark.read.schema(schema).parquet(self._folder(version, "changes"))
-        return self.read(version).select(F.lit(1).alias("sign"), "*")
+        schema = T.StructType([*self.schema.fields, T.StructField("_kept", T.BooleanType()), T.StructField("_replaced", self.schema)])
+        rows = self.spark.read.schema(schema).parquet(self._folder(version)).where("NOT _kept")
+        new = F.struct(F.lit(1).alias("sign"), *self.schema.names)
+        old = F.struct(F.lit(-1).alias("sign"), *(f"_replaced.{c}" for c in self.schema.names))
+        return rows.select(F.inline(F.when(F.col("_replaced").isNull(), F.array(new)).otherwise(F.array(old, new))))
 
     def _drop_superseded(self) -> None:
         """Deletes versions that this object wrote, but for its last two."""
         while len(self._written) > 2:
             version = self._written.pop(0)
-            for part in ("rows", "changes"):
-                files, path = self._hadoop(self._folder(version, part))
-                files.delete(path, True)
+            files, path = self._hadoop(self._folder(version))
+            files.delete(path, True)

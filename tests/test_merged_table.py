@@ -68,6 +68,25 @@ def test_superseded_versions_go_and_those_of_others_stay(spark):
     assert other.versions() == [2, 3, 5, 6]
 
 
+def test_rows_without_key_or_order(spark):
+    table = _table(spark)
+    table.merge(spark.createDataFrame([(1, None, "a"), (2, 5, "a"), (None, 1, None)], SCHEMA))
+    version = table.merge(spark.createDataFrame([(1, None, "b"), (2, None, "b"), (None, 1, "b"), (3, None, None)], SCHEMA))
+    assert_same_rows(table.read().collect(), [(1, None, "b"), (2, 5, "a"), (None, 1, None), (3, None, None)])
+    assert_same_rows(table.changes(version).collect(), [(-1, 1, None, "a"), (1, 1, None, "b"), (1, 3, None, None)])
+    version = table.merge(spark.createDataFrame([], SCHEMA))
+    assert table.read().count() == 4 and table.changes(version).isEmpty()
+
+
+def test_a_merge_reads_and_shuffles_the_table_once(spark):
+    table = _table(spark)
+    version = table.merge(spark.createDataFrame([(1, 1, "a"), (2, 1, "a")], SCHEMA))
+    merged = table._merged(spark.createDataFrame([(1, 2, "b")], SCHEMA), version)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange") == 2  # the table and the batch
+
+
 def test_listings_and_calendars_by_scrape(spark, data_root):
     """Scrapes merged newest first, one of them twice, give the tables merged at once."""
     data_dir = os.path.join(data_root, "odd")
