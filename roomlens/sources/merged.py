stream_word_counts: only listings whose texts changed are counted again

Symptom: Each new scrape made stream_word_counts clean and count the words of a listing twice, once to take them back and once to add them, even when no text had changed.
Evidence: On 64,000 feed rows the executors took 140 and 119 CPU seconds in two runs, without cutting the feed into files; most of it went into cleaning the texts of replaced and new versions. In sf0.1, 2,911 of 3,371 new versions have the same summary, description and neighbourhood as the last.
Fix: The changes of a merge can leave out rows that stay the same in given columns. The word counts and the area supply ask for the columns that they count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1610 -> 1402 s, shuffle 2.91 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 7.11 GB, longest task 21 -> 30 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4715 -> 3399 s, shuffle 15.63 -> 8.66 GB, spill 0.00 -> 0.00 GB, read 45.84 -> 42.96 GB, longest task 46 -> 41 s, peak JVM execution memory of a task 171 -> 171 MB; with hot keys, at 1 GB of input CPU 1551 -> 801 s, shuffle 2.93 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 7.59 -> 7.08 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -10,6 +10,8 @@ were split into batches, on their order or on repeats.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,10 +89,16 @@ class MergedTable:
             F.when(taken & known, F.col("old.row")).alias("_replaced"),
         ).select("row.*", "_kept", "_replaced")
 
-    def changes(self, version: int) -> DataFrame:
-        """What a version changed: replaced rows with ``sign`` -1, new ones with 1."""
+    def changes(self, version: int, columns: Sequence[str] | None = None) -> DataFrame:
+        """What a version changed: replaced rows with ``sign`` -1, new ones with 1.
+
+        With ``columns``, rows replaced by one with the same values there are left out, as is the one in their place.
+        """
         schema = T.StructType([*self.schema.fields, T.StructField("_kept", T.BooleanType()), T.StructField("_replaced", self.schema)])
         rows = self.spark.read.schema(schema).parquet(self._folder(version)).where("NOT _kept")
+        if columns is not None:
+            same = (F.col(c).eqNullSafe(F.col(f"_replaced.{c}")) for c in columns)
+            rows = rows.where(F.col("_replaced").isNull() | ~reduce(and_, same))
         new = F.struct(F.lit(1).alias("sign"), *self.schema.names)
         old = F.struct(F.lit(-1).alias("sign"), *(f"_replaced.{c}" for c in self.schema.names))
         return rows.select(F.inline(F.when(F.col("_replaced").isNull(), F.array(new)).otherwise(F.array(old, new))))

@@ -80,7 +80,8 @@ def _follow_changes(
 ) -> DataFrame:
     """Merges the stream into a table of ``columns`` and keeps what ``per_batch`` makes of each merge's changes.
 
-    Changes hold a ``sign``: -1 for a row that was replaced, 1 for the one in its place.
+    Changes hold a ``sign``: -1 for a row that was replaced, 1 for the one in its place.  A new
+    version that is the same in all ``columns`` changes nothing.
     """
     written, checkpoint = _dirs(spark, name, output)
     schema = T.StructType([LISTINGS_SCHEMA[c] for c in ("id", "scrape_id", *columns)])
@@ -88,7 +89,7 @@ def _follow_changes(
     keep = _append(written, per_batch)
 
     def take(batch: DataFrame, number: int) -> None:
-        keep(table.changes(table.merge(batch, number)), number)
+        keep(table.changes(table.merge(batch, number), columns), number)
 
     _run(read_feed_stream(spark, feed_dir, files_per_batch), checkpoint, take)
     return spark.read.parquet(written)

@@ -78,6 +78,16 @@ def test_rows_without_key_or_order(spark):
     assert table.read().count() == 4 and table.changes(version).isEmpty()
 
 
+def test_changes_of_some_columns(spark):
+    table = _table(spark)
+    version = table.merge(spark.createDataFrame([(1, 1, "a"), (2, 1, None), (3, 1, None), (4, 1, "a")], SCHEMA))
+    assert table.changes(version, ["name"]).count() == 4
+    version = table.merge(spark.createDataFrame([(1, 2, "a"), (2, 2, None), (3, 2, "b"), (4, 2, "b"), (5, 2, None)], SCHEMA))
+    expected = [(-1, 3, 1, None), (1, 3, 2, "b"), (-1, 4, 1, "a"), (1, 4, 2, "b"), (1, 5, 2, None)]
+    assert_same_rows(table.changes(version, ["name"]).collect(), expected)
+    assert table.changes(version).count() == 9
+
+
 def test_a_merge_reads_and_shuffles_the_table_once(spark):
     table = _table(spark)
     version = table.merge(spark.createDataFrame([(1, 1, "a"), (2, 1, "a")], SCHEMA))
